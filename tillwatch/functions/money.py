@@ -29,6 +29,11 @@ def fraction(percentage: Column) -> Column:
     return percentage * F.lit(Decimal("0.01"))
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """``dividend / divisor`` without its fraction. Unlike ``/`` on integers, this is exact."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def quotient(dividend: Column, divisor: Column) -> Column:
     """``dividend / divisor`` rounded once to two decimals, and null if the divisor is zero.
 

@@ -1,13 +1,14 @@
 """Score orders by how rare their amounts, lines and customer context are.
 
-Each order gets several signals, all zero or more and larger when stranger. A signal's surprise is
-minus the logarithm of the share of orders that are at least as strange in it, and the score adds
-the surprises up, as in Li et al., "ECOD" (2022). This needs no labels, weights or thresholds.
+Each order gets several signals that are larger when it is stranger. An order's rarity in a signal
+is n if only one order in n is at least as strange in it. The score is the logarithm of its mean
+rarity, which is the harmonic mean rule of Wilson, "The harmonic mean p-value" (2019): one striking
+signal counts in full, and signals that rise together, such as size and line count, do not pile up.
+This needs no labels, weights or thresholds.
 """
 
 from collections import Counter, defaultdict
 from itertools import accumulate
-from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,22 +78,23 @@ def score_anomalies(signals: DataFrame) -> DataFrame:
     ):
         histograms[name][number] = orders
 
-    surprised = binned.withColumns(
-        {name: F.get(_surprises(histograms[name]), F.col(name)) for name in names}
+    rated = binned.withColumns(
+        {name: F.get(_rarities(histograms[name]), F.col(name)) for name in names}
     )
-    strongest = F.greatest(*names)
-    main_signal = F.coalesce(*(F.when(F.col(name) == strongest, name) for name in names))
-    return surprised.select(
+    rarest = F.greatest(*names)
+    main_signal = F.coalesce(*(F.when(F.col(name) == F.col("rarest"), name) for name in names))
+    return rated.withColumn("rarest", rarest).select(
         *_IDENTITY,
-        sum(F.col(name) for name in names).alias("anomaly_score"),
-        F.when(strongest > 0, main_signal).alias("main_signal"),
+        F.log(sum(F.col(name) for name in names) / len(names)).alias("anomaly_score"),
+        F.when(F.col("rarest") > 1, main_signal).alias("main_signal"),
     )
 
 
 def _line_facts(items: DataFrame) -> DataFrame:
     """Per order, its lines as billed and as they would be at each product's usual price."""
     price = F.col("unit_price_usd")
-    usual = items.where(price > 0).groupBy("product_id").agg(F.exp(F.avg(F.log(price))).alias("usual"))
+    geometric_mean = F.exp(F.avg(F.log(price)))
+    usual = items.where(price > 0).groupBy("product_id").agg(geometric_mean.alias("usual"))
     return (
         join_lookup(items.where(F.col("order_id").isNotNull()), usual, ["product_id"])
         .groupBy("order_id")
@@ -122,11 +124,11 @@ def _departure(measure: str) -> Column:
 
 
 def _bin(signal: str) -> Column:
-    """Null and negative signals share the lowest bin, which surprises no one."""
+    """Null and negative signals share the lowest bin, which is not rare at all."""
     scaled = F.log1p(F.greatest(F.col(signal), F.lit(0.0))) * _BINS_PER_LOG_UNIT
     return F.least(F.floor(scaled), F.lit(_BINS - 1)).cast("int")
 
 
-def _surprises(histogram: Counter) -> Column:
+def _rarities(histogram: Counter) -> Column:
     at_least = list(accumulate(histogram[number] for number in reversed(range(_BINS))))[::-1]
-    return F.lit([log(at_least[0] / orders) for orders in at_least if orders] or [0.0])
+    return F.lit([at_least[0] / orders for orders in at_least if orders] or [1.0])

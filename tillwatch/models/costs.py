@@ -1,11 +1,11 @@
 """Estimate a product's unit cost from its price and from what other products cost."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import ignoring_case_and_padding
 from tillwatch.scale.joins import join_lookup
-from tillwatch.scale.lineage import materialize
+from tillwatch.scale.lineage import materialize_and_measure
 
 _FOLDS = 10
 # The log of cost over price is counted in steps this small, which bounds every histogram.
@@ -18,36 +18,34 @@ def estimate_costs(products: DataFrame) -> DataFrame:
     """Each priced catalog row with ``estimated_cost_usd``: its price times the usual cost ratio.
 
     The ratio is the category's median, drawn toward that of the catalog if the category is small.
-    Products are dealt into folds by id and estimated only from the other folds. A recorded cost thus
+    Products are dealt into folds by id and estimated only from the other folds. So a recorded cost
     never vouches for itself, and a wide gap between the two is worth a look.
     """
     priced = products.where(F.col("price_usd") > 0).select(
         "product_id", "category", "price_usd", "cost_usd"
     )
-    labelled = F.col("cost_usd") > 0
-    # One labelled product is a fold of its own, so that no fold holds all of two or more.
-    loner = priced.where(labelled).agg(F.min("product_id")).first()[0]
-    dealt = F.pmod(F.hash("product_id"), F.lit(_FOLDS))
     rows = priced.withColumns(
         {
             "kind": F.coalesce(ignoring_case_and_padding("category"), F.lit("")),
-            "fold": F.when(F.col("product_id") == loner, _FOLDS).otherwise(dealt),
+            "fold": F.pmod(F.hash("product_id"), F.lit(_FOLDS)),
         }
     )
-
     log_ratio = F.log(F.col("cost_usd").cast("double") / F.col("price_usd").cast("double"))
-    histogram = materialize(
-        rows.where(labelled)
-        .groupBy("kind", "fold", F.round(log_ratio * _STEPS_PER_UNIT).cast("int").alias("step"))
-        .count()
+    labelled = rows.where(F.col("cost_usd") > 0).withColumn(
+        "step", F.rint(log_ratio * _STEPS_PER_UNIT).cast("int")
+    )
+    histogram, seen = materialize_and_measure(
+        labelled.groupBy("kind", "fold", "step").count(), one_fold=F.min("fold") == F.max("fold")
     )
-    folds = F.sequence(F.lit(0), F.lit(_FOLDS))
+    folds = F.sequence(F.lit(0), F.lit(_FOLDS - 1))
     others = histogram.withColumn("fold", F.explode(F.array_remove(folds, F.col("fold"))))
     by_kind = _medians(others, "kind", "fold")
     overall = _medians(others, "fold").select("fold", F.col("median").alias("overall"))
 
     trust = F.col("rows") / (F.col("rows") + _PRIOR_ROWS)
     steps = F.coalesce(trust * F.col("median") + (1 - trust) * F.col("overall"), "overall")
+    if seen["one_fold"]:
+        steps = F.coalesce(steps, _step_of_another_product(labelled))
     estimate = F.col("price_usd") * F.exp(steps / _STEPS_PER_UNIT)
     # The broadcast is one row per fold.
     return (
@@ -57,6 +55,12 @@ def estimate_costs(products: DataFrame) -> DataFrame:
     )
 
 
+def _step_of_another_product(labelled: DataFrame) -> Column:
+    """For a catalog with so few costs that they all fall into the same fold."""
+    first_two = labelled.groupBy("product_id").min("step").orderBy("product_id").take(2)
+    return F.coalesce(*(F.when(F.col("product_id") != other, step) for other, step in first_two))
+
+
 def _medians(histogram: DataFrame, *keys: str) -> DataFrame:
     counts = histogram.groupBy(*keys, "step").agg(F.sum("count").alias("count"))
     group = Window.partitionBy(*keys)

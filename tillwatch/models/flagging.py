@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.money import or_zero
 from tillwatch.functions.rules import breaks_discount_rules, is_flagged
 from tillwatch.functions.text import ignoring_case_and_padding
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
@@ -18,6 +19,7 @@ _TRAITS = ("source", "device", "payment_method")
 _FEATURES = (*(f"{trait}_kind" for trait in _TRAITS), "discount_band", "customer_excess")
 _HASH_SIZE = 2**13
 _DISCOUNT_BAND_POINTS = 10
+_EXCESS_STEP = 0.2
 _FOLDS = 5
 # A customer's record starts from as many ordinary orders as hold this number of flags.
 _PRIOR_FLAGS = 1.5
@@ -115,12 +117,12 @@ def _excess(flags: Column, orders: Column, rate: float) -> Column:
 
 
 def _with_features(orders: DataFrame) -> DataFrame:
-    band = F.floor(F.col("discount_pct") / _DISCOUNT_BAND_POINTS).cast("string")
+    band = F.floor(F.col("discount_pct").cast("int") / _DISCOUNT_BAND_POINTS).cast("string")
     return orders.withColumns(
         {
             **{f"{trait}_kind": ignoring_case_and_padding(trait) for trait in _TRAITS},
             "discount_band": F.coalesce(band, F.lit("unknown")),
-            "customer_excess": F.round(F.coalesce("customer_excess", F.lit(0.0)), 1),
+            "customer_excess": F.rint(or_zero("customer_excess") / _EXCESS_STEP) * _EXCESS_STEP,
         }
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.totals import order_totals
@@ -23,10 +23,11 @@ def discount_behaviour(audited_orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(behaviour: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(behaviour: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     """Add a ``segment`` to ``discount_behaviour``, by k-means on its standardized measures.
 
     The number of orders enters as its logarithm, so that a few huge accounts do not decide all.
+    Segments are numbered from the one with the fewest orders upward.
     """
     measures = {
         "size": F.log("total_orders"),
@@ -46,6 +47,38 @@ def segment_customers(behaviour: DataFrame, segments: int = 5, seed: int = 0) ->
         (measure - seen[f"{name}_mean"]) / (seen[f"{name}_spread"] or 1.0)
         for name, measure in measures.items()
     )
-    points = customers.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01).fit(points)
-    return model.transform(points).drop("features")
+    points = customers.withColumn("point", F.array(*standardized))
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.001).fit(vectors)
+    centers = _fill_segments(points, [vector.tolist() for vector in model.clusterCenters()], count)
+    return points.select(*customers.columns, _nearest(centers)["segment"].alias("segment"))
+
+
+def _fill_segments(points: DataFrame, centers: list[list[float]], count: int) -> list[list[float]]:
+    """K-means can leave a segment empty. Its center then moves to the point served worst."""
+    while True:
+        distance = F.col("nearest.distance")
+        occupied = (
+            points.withColumn("nearest", _nearest(centers))
+            .groupBy("nearest.segment")
+            .agg(F.max(distance).alias("radius"))
+            .collect()
+        )
+        centers = sorted(centers[row.segment] for row in occupied)
+        if len(centers) == count or not any(row.radius for row in occupied):
+            return centers
+        farthest = points.orderBy(_nearest(centers)["distance"].desc(), "point").first()
+        centers.append(farthest.point)
+
+
+def _nearest(centers: list[list[float]]) -> Column:
+    """A struct of the squared ``distance`` to the nearest center and that center's ``segment``."""
+
+    def distance(center: list[float]) -> Column:
+        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(center))
+
+    options = (
+        F.struct(distance(center).alias("distance"), F.lit(segment).alias("segment"))
+        for segment, center in enumerate(centers)
+    )
+    return F.array_min(F.array(*options))

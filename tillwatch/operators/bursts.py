@@ -51,11 +51,11 @@ def trace_runs(
     in_time_order = Window.partitionBy("customer_id").orderBy("slot")
     continues = F.lag("closes").over(in_time_order) >= F.col("opens") - rule.gap
     whole_run = Window.partitionBy(*BURST_KEY)
-    may_qualify = (F.sum("rows").over(whole_run) >= rule.min_orders) & F.max("wanted").over(whole_run)
+    long_enough = F.sum("rows").over(whole_run) >= rule.min_orders
     runs = (
         slots.withColumn("starts", F.when(continues, None).otherwise(F.col("opens")))
         .withColumn("first_order_time", F.max("starts").over(in_time_order))
-        .withColumn("may_qualify", may_qualify)
+        .withColumn("may_qualify", long_enough & F.max("wanted").over(whole_run))
         .where("may_qualify")
         .select(*keys, "first_order_time")
     )

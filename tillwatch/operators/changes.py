@@ -36,7 +36,7 @@ def audit_versions(changes: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) ->
 
 
 def number_versions(versions: DataFrame) -> DataFrame:
-    """Drop redeliveries from ``audit_versions``, then number each order's versions and date them."""
+    """Drop redeliveries from ``audit_versions``, then number and date each order's versions."""
     order = ["valid_from", "change_id"]
     history = window_in_parts(
         cut_by_range(versions.distinct(), ["order_id", *order]),

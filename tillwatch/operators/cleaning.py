@@ -31,8 +31,12 @@ def judge_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     hot = find_hot_keys(rows, [key])
     repeated = materialize(repeated_keys(rows, key, "rows").select(key))
-    single = join_lookup(rows, repeated, [key], "left_anti", hot=hot)
-    variants = materialize(fold_copies(join_lookup(rows, repeated, [key], "left_semi", hot=hot)))
+    # Null-safe joins add no filter of their own, which lets these two share one shuffle.
+    single, several = (
+        join_lookup(rows, repeated, [key], how, null_safe=True, hot=hot)
+        for how in ("left_anti", "left_semi")
+    )
+    variants = fold_copies(several)
 
     def share(outcome: str, copies: Column) -> Column:
         return F.struct(F.lit(outcome).alias("outcome"), copies.cast("long").alias(COPIES))

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import quotient, total
+from tillwatch.functions.money import or_zero, quotient, total, whole_quotient
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.joins import find_hot_keys, join_lookup
 from tillwatch.scale.lineage import materialize, materialize_and_measure
@@ -23,22 +23,24 @@ def list_price_deviations(
     items: DataFrame, products: DataFrame, policy: AuditPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Per product, the lines sold below and above list price and the money lost or gained."""
-    sold = items.where(
-        (F.col("quantity") > 0)
-        & F.col("unit_price_usd").isNotNull()
-        & F.col("product_id").isNotNull()
-    ).select("product_id", "unit_price_usd", "quantity")
+    sold = (
+        items.dropna(subset=["product_id", "unit_price_usd"])
+        .where(F.col("quantity") > 0)
+        .groupBy("product_id", "unit_price_usd")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    )
+    key, lines, units = ["product_id"], F.col("lines"), F.col("units")
     markdown = F.col("list_price_usd") - F.col("unit_price_usd")
     below, above = markdown > policy.tolerance_usd, -markdown > policy.tolerance_usd
     return (
-        join_lookup(sold, list_prices(products), ["product_id"], "inner")
+        join_lookup(sold, list_prices(products), key, "inner", hot=find_hot_keys(items, key))
         .groupBy("product_id", "list_price_usd")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(below).alias("lines_below"),
-            F.count_if(above).alias("lines_above"),
-            total(F.when(below, markdown * F.col("quantity"))).alias("below_list_usd"),
-            total(F.when(above, -markdown * F.col("quantity"))).alias("above_list_usd"),
+            F.sum(lines).alias("line_count"),
+            or_zero(F.sum(F.when(below, lines))).alias("lines_below"),
+            or_zero(F.sum(F.when(above, lines))).alias("lines_above"),
+            total(F.when(below, markdown * units)).alias("below_list_usd"),
+            total(F.when(above, -markdown * units)).alias("above_list_usd"),
         )
     )
 
@@ -104,7 +106,11 @@ def _price_moments(prices: DataFrame, deviations: int) -> DataFrame:
         F.max(cents).alias("highest"),
     )
     centered = sums.withColumns(
-        {"center": center, "excess": excess, "spread": F.col("squares") - center * (cent_sum + excess)}
+        {
+            "center": center,
+            "excess": excess,
+            "spread": F.col("squares") - center * (cent_sum + excess),
+        }
     )
     return centered.drop("squares").withColumn(
         "has_outliers",
@@ -122,4 +128,4 @@ def _is_outlier(cents: Column, deviations: int) -> Column:
     n, excess, k = F.col("n"), F.col("excess"), deviations**2
     distance = cents - F.col("center")
     slack = k * F.col("spread") - n * (distance * distance) + 2 * distance * excess
-    return slack < F.call_function("div", (k + 1) * excess * excess + n - 1, n)
+    return slack < whole_quotient((k + 1) * excess * excess + n - 1, n)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import rounded
+from tillwatch.functions.money import rounded, whole_quotient
 from tillwatch.scale.joins import join_null_safe
 from tillwatch.scale.windows import cut_by_range, window_in_parts
 
@@ -12,7 +12,7 @@ def stratified_sample(audited_orders: DataFrame, per_stratum: int = 20, seed: in
     """Order ids drawn without replacement from each channel and discount status.
 
     The draw takes the smallest hashes, so it depends on the seed and not on the order of the rows.
-    Spark keeps each task's best ``per_stratum`` before the shuffle, so no stratum meets in one task.
+    Each task passes on only its best ``per_stratum``, so no stratum meets in one task.
     """
     stratum = ["source", "discount_status"]
     members = audited_orders.select(*stratum, "order_id").distinct()
@@ -35,7 +35,7 @@ def monetary_unit_sample(
         raise ValueError("the first selection point must lie within the first interval")
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount + (interval_usd - start_usd), F.lit(interval_usd))
+        return whole_quotient(amount.cast("long") + (interval_usd - start_usd), interval_usd)
 
     billed, reached = F.col("billed_usd"), F.col("cumulative_usd")
     values = (

@@ -115,15 +115,19 @@ def leakage_percentiles(customers: DataFrame, policy: AuditPolicy = DEFAULT_POLI
     binary search. ``customers`` is read more than once.
     """
     mark_count = 2**_LOG_QUANTILE_MARKS - 1
-    level = F.coalesce(F.col("total_leakage").cast("double"), F.lit(float("-inf")))
     shares = [(number + 0.5) / mark_count for number in range(mark_count)]
-    countries = customers.groupBy("country").agg(
+    as_double = F.coalesce(F.col("total_leakage").cast("double"), F.lit(float("-inf")))
+    levels, level = customers.withColumn("level", as_double), F.col("level")
+    countries = levels.groupBy("country").agg(
         F.count("*").alias("peers"),
         F.percentile_approx(level, shares, _RANK_ACCURACY).alias("marks"),
     )
     placed = join_lookup(
-        customers.select(*ACCOUNT_KEY, "total_leakage"), countries, ["country"], null_safe=True
-    ).withColumn("passed", F.lit(0))
+        levels.select(*ACCOUNT_KEY, "total_leakage", level, F.lit(0).alias("passed")),
+        countries,
+        ["country"],
+        null_safe=True,
+    )
     passed = F.col("passed")
     for step in (2**power for power in reversed(range(_LOG_QUANTILE_MARKS))):
         reaches = F.get("marks", passed + step - 1) <= level
@@ -131,7 +135,7 @@ def leakage_percentiles(customers: DataFrame, policy: AuditPolicy = DEFAULT_POLI
 
     # Rounding to whole customers makes the estimate exact in countries smaller than the summary.
     others = F.col("peers") - 1
-    ahead = F.least(F.round(F.col("peers") * (mark_count - passed) / mark_count), others)
+    ahead = F.least(F.rint(F.col("peers") * (mark_count - passed) / mark_count), others)
     scale = F.greatest(others, F.lit(1))
     return placed.select(
         *ACCOUNT_KEY,

@@ -41,22 +41,16 @@ def run_audit(
     Loading, checking and reporting are one commit each, and each replaces what an earlier run left.
     After a stop, the audit is simply run again.
     """
-    spark = store.spark
+    spark, catalog = store.spark, Database(store, database, policy, analysis_date)
     with store.commit() as commit:
-        loads = (
+        loads = [
             partial(load_table, commit, read_lines(spark, input_dir, table), table)
             for table in BRONZE_TABLES
-        )
+        ]
         run_together(spark, loads)
 
     bronze = Bronze(lambda table: store.read(table.bronze_name))
-    verdicts, _ = run_together(
-        spark,
-        [
-            partial(run_checks, store, bronze, policy),
-            Database(store, database, policy, analysis_date).attach,
-        ],
-    )
+    verdicts, _ = run_together(spark, [partial(run_checks, store, bronze, policy), catalog.attach])
 
     layers = Layers(bronze, policy, analysis_date)
     with store.commit() as commit:

@@ -87,7 +87,8 @@ def build_clean_layer(
 
     with store.commit() as commit:
         orders, products = run_together(
-            store.spark, (partial(step, commit) for step in (clean_customers_and_orders, clean_products))
+            store.spark,
+            [partial(clean_customers_and_orders, commit), partial(clean_products, commit)],
         )
         keep(commit, ORDER_ITEMS, cleaning.judge_order_items(bronze.order_items, orders, products))
 

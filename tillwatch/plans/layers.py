@@ -28,7 +28,7 @@ class Layers:
     """The silver and gold tables over a bronze layer, as attributes named in ``VIEW_NAMES``.
 
     The ranking reads its customer totals more than once, so they are computed and stored on first
-    use. With ``live`` nothing is stored, and every read reflects the bronze tables as they are then.
+    use. With ``live`` nothing is stored, and every read sees the bronze tables as they are then.
     """
 
     def __init__(

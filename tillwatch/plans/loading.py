@@ -55,7 +55,7 @@ def sort_records(
 
 
 def load_table(commit: Commit, lines: DataFrame, table: Table) -> None:
-    """Make a delivery the whole content of a bronze table, parsing it once and without a shuffle."""
+    """Make a delivery the whole content of a bronze table, in one pass and without a shuffle."""
     commit.forget(table.bronze_name, quarantine_name(table))
     sort_records(commit, parse_records(lines, table), table, table.bronze_name, table.columns)
 

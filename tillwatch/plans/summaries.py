@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,15 +46,17 @@ class Summary:
         return f"{self.name}_opening"
 
     def adjust(self, commit: Commit, added: DataFrame, removed: DataFrame | None = None) -> None:
-        """Count in the ``added`` orders and take back the ``removed``. Other keys are not written."""
+        """Count in the ``added`` orders and take back the ``removed``, writing only their keys."""
         keys, totals_name = list(self.keys), f"{self.name}_totals"
         parts = self._totals(added)
         if removed is not None:
             parts = parts.unionByName(scale_order_totals(self._totals(removed), -1))
         if totals_name in commit:
-            touched = join_null_safe(commit.read(totals_name), parts.select(keys), keys, "left_semi")
+            stored = commit.read(totals_name)
+            touched = join_null_safe(stored, parts.select(keys), keys, "left_semi")
             parts = parts.unionByName(touched)
-        totals = commit.upsert(totals_name, parts.groupBy(keys).agg(*combined_order_measures()), keys)
+        combined = parts.groupBy(keys).agg(*combined_order_measures())
+        totals = commit.upsert(totals_name, combined, keys)
         has_orders = F.col("total_orders") > 0
         published = self.publish(totals.where(has_orders))
         commit.upsert(self.name, published, keys, removed=totals.where(~has_orders))
@@ -111,7 +114,7 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _abuse(name: str, keys: Mapping[str, Column], policy: AuditPolicy) -> Summary:
-    return Summary(name, keys, lambda totals: gold.discount_abuse(totals, list(keys), policy), policy)
+    return Summary(name, keys, partial(gold.discount_abuse, keys=list(keys), policy=policy), policy)
 
 
 def _side_by_side(

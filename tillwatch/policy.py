@@ -1,6 +1,7 @@
 """The thresholds by which billing is judged."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
 from decimal import Decimal
 
 
@@ -36,5 +37,17 @@ class AuditPolicy:
     medium_band_percentile: int = 70
     low_margin_pct: Decimal = Decimal(10)
 
+    @classmethod
+    def from_file(cls, path: str) -> "AuditPolicy":
+        """The default policy with the thresholds that a TOML file sets by name."""
+        with open(path, "rb") as file:
+            thresholds = tomllib.load(file, parse_float=Decimal)
+        for name, value in thresholds.items():
+            if name not in {field.name for field in fields(cls)}:
+                raise ValueError(f"{path}: there is no threshold {name}")
+            if type(value) not in (int, Decimal):
+                raise ValueError(f"{path}: {name} must be a number")
+        return cls(**thresholds)
+
 
 DEFAULT_POLICY = AuditPolicy()

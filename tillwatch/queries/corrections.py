@@ -10,7 +10,6 @@ from tillwatch.schemas import CUSTOMERS, ORDER_CHANGES, ORDERS
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.corrections import correct_orders, keep_history
-from tillwatch.streaming.sink import drain
 
 
 def _corrected(
@@ -18,7 +17,7 @@ def _corrected(
 ) -> Store:
     store = open_store(spark, store_dir)
     store.seed(ORDERS.bronze_name, read_table(spark, data_dir, ORDERS))
-    drain(correct_orders(stream_table(spark, data_dir, ORDER_CHANGES), store, kept))
+    correct_orders(stream_table(spark, data_dir, ORDER_CHANGES), store, kept).catch_up()
     return store
 
 
@@ -94,7 +93,7 @@ def order_version_history(
 ) -> DataFrame:
     """The stored audit trail of corrected orders: each version, when it held and its verdict."""
     store = open_store(spark, store_dir)
-    drain(keep_history(stream_table(spark, data_dir, ORDER_CHANGES), store))
+    keep_history(stream_table(spark, data_dir, ORDER_CHANGES), store).catch_up()
     return store.read(ORDER_HISTORY)
 
 

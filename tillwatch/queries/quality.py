@@ -146,7 +146,8 @@ BRONZE_QUALITY_REPORT_SQL = " UNION ALL ".join(
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank and distinct counts of every bronze column, as nulls pass the other checks."""
-    profiles = (column_profile(rows, table.bronze_name) for table, rows in read_bronze(spark, data_dir))
+    bronze = read_bronze(spark, data_dir)
+    profiles = (column_profile(rows, table.bronze_name) for table, rows in bronze)
     return reduce(DataFrame.unionByName, profiles)
 
 

@@ -56,7 +56,7 @@ def total(term: str) -> str:
 
 
 def quotient(dividend: str, divisor: str) -> str:
-    """A quotient rounded once to cents. DuckDB divides decimals as doubles, so this uses integers."""
+    """A quotient rounded once to cents, in integers since DuckDB divides decimals as doubles."""
     top, bottom = (f"(({side})::DECIMAL(38,6) * 1000000)::HUGEINT" for side in (dividend, divisor))
     hundredths = f"(200 * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     return f"((sign({top}) * sign({bottom}) * ({hundredths}))::DECIMAL(36,0) * 0.01)::DECIMAL(38,2)"
@@ -116,7 +116,7 @@ def leakage_ranking(direction: str) -> str:
 
 
 def csv_records(table: Table) -> str:
-    """A line archive's records, with each column's value and ``<column>_text``, and ``is_valid``."""
+    """A line archive's records: each column's value and ``<column>_text``, and ``is_valid``."""
     field = '("(?:[^"]|"")*"|[^",]*),'
     texts = ", ".join(
         f"texts[{number}] AS {column}_text" for number, column in enumerate(table.columns, 1)

@@ -10,7 +10,6 @@ from tillwatch.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwatch.sources.delivery import stream_lines
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming import order_items, orders
-from tillwatch.streaming.sink import drain
 
 
 def stream_order_items_csv(
@@ -18,7 +17,7 @@ def stream_order_items_csv(
 ) -> DataFrame:
     """Ingest order line files as they land, audit their prices and log each file."""
     store = open_store(spark, store_dir)
-    drain(order_items.ingest_item_files(stream_lines(spark, data_dir, ORDER_ITEMS), store))
+    order_items.ingest_item_files(stream_lines(spark, data_dir, ORDER_ITEMS), store).catch_up()
     return store.read(order_items.ITEM_FILE_LOG)
 
 
@@ -36,7 +35,7 @@ def stream_discount_alerts(
 ) -> DataFrame:
     """Raise one alert for each arriving order with an invalid discount or too low a total."""
     store = open_store(spark, store_dir)
-    drain(orders.raise_discount_alerts(stream_table(spark, data_dir, ORDERS), store))
+    orders.raise_discount_alerts(stream_table(spark, data_dir, ORDERS), store).catch_up()
     return store.read(orders.DISCOUNT_ALERTS)
 
 
@@ -53,7 +52,7 @@ def stream_product_leakage(
     """Keep expected against realized revenue per product current as lines arrive."""
     store = open_store(spark, store_dir)
     items = stream_table(spark, data_dir, ORDER_ITEMS)
-    drain(order_items.keep_product_leakage(items, read_table(spark, data_dir, PRODUCTS), store))
+    order_items.keep_product_leakage(items, read_table(spark, data_dir, PRODUCTS), store).catch_up()
     return store.read(order_items.LIVE_PRODUCT_LEAKAGE)
 
 
@@ -65,7 +64,7 @@ def stream_daily_discount_abuse(
 ) -> DataFrame:
     """Keep each channel's daily discount figures current, counting a redelivered order once."""
     store = open_store(spark, store_dir)
-    drain(orders.keep_daily_abuse(stream_table(spark, data_dir, ORDERS), store))
+    orders.keep_daily_abuse(stream_table(spark, data_dir, ORDERS), store).catch_up()
     return store.read(DAILY_ABUSE)
 
 
@@ -81,7 +80,7 @@ def stream_customer_risk(
     """Keep each customer's fixed-threshold risk tier current as orders arrive."""
     store = open_store(spark, store_dir)
     arriving = stream_table(spark, data_dir, ORDERS)
-    drain(orders.keep_customer_risk(arriving, read_table(spark, data_dir, CUSTOMERS), store))
+    orders.keep_customer_risk(arriving, read_table(spark, data_dir, CUSTOMERS), store).catch_up()
     return store.read(orders.LIVE_CUSTOMER_RISK).select(
         "customer_id",
         "country",
@@ -104,7 +103,7 @@ def stream_unmatched_orders(
     """Keep the list of order ids that so far have only an order or only lines."""
     store = open_store(spark, store_dir)
     sides = (stream_table(spark, data_dir, table) for table in (ORDERS, ORDER_ITEMS))
-    drain(order_items.keep_unmatched_orders(*sides, store))
+    order_items.keep_unmatched_orders(*sides, store).catch_up()
     return store.read(order_items.UNMATCHED_ORDERS)
 
 
@@ -122,7 +121,7 @@ def stream_discount_bursts(
 ) -> DataFrame:
     """Keep the bursts in which a customer placed three or more discounted orders in a row."""
     store = open_store(spark, store_dir)
-    drain(orders.keep_discount_bursts(stream_table(spark, data_dir, ORDERS), store))
+    orders.keep_discount_bursts(stream_table(spark, data_dir, ORDERS), store).catch_up()
     return store.read(orders.DISCOUNT_BURSTS)
 
 

@@ -9,7 +9,8 @@ from tillwatch.session import shuffle_partitions
 
 HOT_KEY_ROWS = 20_000
 _MOST_HOT_KEYS = 1_000
-_SAMPLE_SHARE = 0.002
+SAMPLE_SHARE = 0.002
+_SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -22,6 +23,11 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Enough salts to load all shuffle partitions evenly, although some hash to the same one."""
+    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys, going by a sample of the key columns.
 
@@ -30,10 +36,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     frequent = (
         rows.select(*keys)
-        .sample(_SAMPLE_SHARE, seed=0)
+        .sample(SAMPLE_SHARE, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
+        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
         .orderBy(F.desc("count"))
         .limit(_MOST_HOT_KEYS)
     )
@@ -51,8 +57,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, without sending a hot key to one task.
 
-    The rows of a hot key are salted over all shuffle partitions and its lookup row is copied to
-    each of them. Spark's own skew handling does not cover this case, since it leaves a join alone
+    The rows of a hot key are salted over all shuffle partitions and its lookup row is copied for
+    each salt. Spark's own skew handling does not cover this case, since it leaves a join alone
     if one side comes straight from an aggregation on the join key. Whether the lookup is small
     enough to broadcast is left to Spark's size check.
 
@@ -69,7 +75,7 @@ def join_lookup(
     if not hot:
         return join(rows, lookup, list(keys), how)
 
-    ways = shuffle_partitions(rows.sparkSession)
+    ways = salt_count(rows)
     is_hot = _key_hash(rows, keys).isin(*hot)
     # Content spreads different rows and the partition spreads identical ones. Unlike a random
     # number, neither changes when a lost task is run again.

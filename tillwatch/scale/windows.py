@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.scale.joins import join_null_safe
+from tillwatch.scale.joins import join_null_safe, salt_count
 from tillwatch.scale.lineage import materialize
 from tillwatch.session import shuffle_partitions
 
@@ -83,9 +83,9 @@ def count_peers(rows: DataFrame, group: str, amount: str, identity: str) -> Data
 
     Only distinct amounts are windowed. They are whole cents, so a part holds 10,000 at most.
     Rows that tie, as most customers do at zero, fetch their counts under a salt made from
-    ``identity``; an amount has at most one salt for each shuffle partition.
+    ``identity``; an amount has no more salts than ``salt_count``.
     """
-    salt = F.pmod(F.xxhash64(identity), F.lit(shuffle_partitions(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(identity), F.lit(salt_count(rows)))
     salted = rows.withColumn("_salt", salt)
     amounts = (
         salted.groupBy(group, amount)

@@ -21,44 +21,57 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.schemas import Table
 from tillwatch.sources.files import Folder
-from tillwatch.sources.tables import as_pattern
+from tillwatch.sources.tables import FILES_PER_BATCH, as_pattern
 
 _ARCHIVE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 
 
 def read_lines(spark: SparkSession, folder: str, table: Table, line_end: str = "\n") -> DataFrame:
-    """Every line of a table's files in the delivery folder, headers and empty lines included."""
-    return _lines(spark.read, Folder(spark, folder), table, line_end)
+    """Every line of a table's files in the delivery folder, headers and empty lines included.
+
+    Raises:
+        FileNotFoundError: If there is no such file. A lost delivery must not pass for an empty one.
+    """
+    delivery, pattern = Folder(spark, folder), _text_files(table)
+    if delivery.has(_archive(table)):
+        return _archived_lines(spark.read, f"{folder}/{_archive(table)}")
+    if not delivery.has_match(pattern):
+        raise FileNotFoundError(f"no file like {pattern} in {delivery.path}")
+    return _with_origin(spark.read.text(folder, lineSep=line_end, pathGlobFilter=pattern))
 
 
 def stream_lines(
     spark: SparkSession,
     folder: str,
     table: Table,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     line_end: str = "\n",
 ) -> DataFrame:
     """``read_lines`` as a stream that picks up files as they land."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader, Folder(spark, folder), table, line_end)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if Folder(spark, folder).has(_archive(table)):
+        return _archived_lines(reader, as_pattern(folder, _archive(table)))
+    return _with_origin(reader.text(f"{folder}/{_text_files(table)}", lineSep=line_end))
 
 
-def _lines(
-    reader: DataFrameReader | DataStreamReader, folder: Folder, table: Table, line_end: str
-) -> DataFrame:
-    archive = f"{table.name}_csv.parquet"
-    if folder.has(archive):
-        lines = reader.schema(_ARCHIVE_SCHEMA).parquet(as_pattern(folder.path, archive))
-        return lines.withColumnRenamed("line_no", "position")
+def _archive(table: Table) -> str:
+    return f"{table.name}_csv.parquet"
+
+
+def _text_files(table: Table) -> str:
+    return f"{{{table.name},{table.name}_*}}.{{csv,csv.gz}}"
+
+
+def _archived_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.schema(_ARCHIVE_SCHEMA).parquet(path).withColumnRenamed("line_no", "position")
+
 
-    files = f"{folder.path}/{{{table.name},{table.name}_*}}.{{csv,csv.gz}}"
+def _with_origin(text: DataFrame) -> DataFrame:
     split_start = F.col("_metadata.file_block_start")
     place_in_split = _count_within_runs(F.xxhash64("_metadata.file_path", split_start))
     # Spark reports the name in URL form, but leaves a plus sign as it is.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return reader.text(files, lineSep=line_end).select(
+    return text.select(
         name.alias("file_name"),
         # A split of n bytes starts at most n + 1 lines, so twice its offset clears earlier ones.
         (split_start * 2 + place_in_split).alias("position"),

@@ -20,6 +20,10 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._to_path(self._root, name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether the folder holds anything whose name matches a glob pattern."""
+        return bool(self._files.globStatus(self._to_path(self._root, pattern)))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._to_path(self._root, name))

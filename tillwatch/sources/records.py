@@ -4,6 +4,9 @@ Spark's CSV reader repairs broken quoting and turns unfit values into nulls, eit
 let bad money through unnoticed. The rules are therefore spelled out as column expressions.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -23,6 +26,8 @@ ORIGIN = ("file_name", "position", "raw_line")
 # for one quote, and these two texts stand for null.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _NULL_TEXTS = ("", r"\N")
+# A field without commas or quotes inside, whose enclosing quotes can simply be dropped.
+_SIMPLE_FIELD = r'"[^",]*+"|[^",]*+'
 
 # How a value of each type must be written. A cast then checks its range and the calendar.
 _WHOLE_NUMBER = "[+-]?[0-9]+"
@@ -54,18 +59,14 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     of fields is wrong, and otherwise lists each fault as "rule:column", separated by commas. A
     value that does not fit is null, as are all values of a malformed record.
     """
-    texts = {field: F.col(f"_text_{field.name}") for field in table.fields}
-    split = lines.where(is_record()).withColumn("_fields", _split(len(table.fields)))
-    unquoted = split.withColumns(
-        {
-            f"_text_{field.name}": _unquote(F.get("_fields", index))
-            for index, field in enumerate(table.fields)
-        }
+    texts = {field: F.get("_fields", index) for index, field in enumerate(table.fields)}
+    typed = (
+        lines.where(is_record())
+        .withColumn("_fields", _split(F.col("raw_line")))
+        .withColumn("_fields", F.when(F.size("_fields") == len(texts), F.col("_fields")))
+        .withColumns({field.name: _value(field, text) for field, text in texts.items()})
     )
-    typed = unquoted.withColumns({field.name: _value(field, text) for field, text in texts.items()})
-    faults = F.concat_ws(",", *(_fault(table, field, text) for field, text in texts.items()))
-    reason = F.when(F.col("_fields").isNull(), MALFORMED).otherwise(F.nullif(faults, F.lit("")))
-    return typed.select(*ORIGIN, *table.columns, reason.alias("reason"))
+    return typed.select(*ORIGIN, *table.columns, _reason(table, texts).alias("reason"))
 
 
 def list_faults(records: DataFrame) -> DataFrame:
@@ -75,13 +76,17 @@ def list_faults(records: DataFrame) -> DataFrame:
     return faults.select(F.get(parts, 1).alias("column_name"), parts[0].alias("rule"), *ORIGIN)
 
 
-def _split(field_count: int) -> Column:
-    """A line's fields, still enclosed, or null if the line is malformed."""
-    line = F.col("raw_line")
-    well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{field_count - 1}}}\z")
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(
-        well_formed, F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def _split(line: Column) -> Column:
+    """The texts of a line's fields, or null if its quoting is broken. Cheap cases come first."""
+
+    def consists_of(field: str) -> Column:
+        return line.rlike(rf"\A(?:{field})(?:,(?:{field}))*+\z")
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(consists_of(_SIMPLE_FIELD), F.split(F.replace(line, F.lit('"')), ","))
+        .when(consists_of(_FIELD), F.transform(fields, _unquote))
     )
 
 
@@ -97,6 +102,15 @@ def _value(field: Field, text: Column) -> Column:
     return F.when(written_right, text.try_cast(field.data_type))
 
 
+def _reason(table: Table, texts: dict[Field, Column]) -> Column:
+    lacks_a_value = reduce(or_, (F.col(column).isNull() for column in table.columns))
+    faults = F.array(*(_fault(table, field, text) for field, text in texts.items()))
+    # concat_ws would skip the nulls by itself. The filter ends Spark's generated method here, which
+    # would otherwise grow too long for the JVM to compile, and run at half the speed.
+    listed = F.nullif(F.concat_ws(",", F.filter(faults, F.isnotnull)), F.lit(""))
+    return F.when(F.col("_fields").isNull(), MALFORMED).when(lacks_a_value, listed)
+
+
 def _fault(table: Table, field: Field, text: Column) -> Column:
     rule = TOO_LONG if field.data_type == StringType() else BAD_VALUE
     if_absent = f"{NULL_KEY}:{field.name}" if field.name == table.key else None

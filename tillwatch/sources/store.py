@@ -25,7 +25,11 @@ from tillwatch.sources.files import Folder
 
 _REMOVED = "_removed"
 _ROUTE = "destination"
-_MOST_PATCHES = 16
+MOST_PATCHES = 16
+
+
+class MissingTableError(LookupError):
+    """A store has no table of the name that was asked for."""
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,7 @@ class _Tables:
 
     def _layout(self, name: str) -> _Layout:
         if name not in self:
-            raise KeyError(f"no table {name} in {self.path}")
+            raise MissingTableError(f"no table {name} in {self.path}")
         return self._layouts[name]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
@@ -154,7 +158,7 @@ class Commit(_Tables):
             markers = removed.select(*key, F.lit(True).alias(_REMOVED))
             patch = patch.unionByName(markers, allowMissingColumns=True)
         earlier = layout.patches
-        if len(earlier) >= _MOST_PATCHES:
+        if len(earlier) >= MOST_PATCHES:
             earlier = [self._write(name, self._newest_patch_rows(layout))]
         folder = self._write(name, patch)
         self._layouts[name] = replace(layout, key=key, patches=[*earlier, folder])

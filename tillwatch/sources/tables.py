@@ -4,9 +4,13 @@ from collections.abc import Callable, Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.schemas import BRONZE_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Table
 
+# A stream works off a backlog in steps of this many files, so that a stop costs one step at most.
+FILES_PER_BATCH = 5_000
+
 
 class Bronze:
     """The four tables as they were loaded: typed, but neither cleaned nor deduplicated.
@@ -20,6 +24,19 @@ class Bronze:
     def __iter__(self) -> Iterator[tuple[Table, DataFrame]]:
         return ((table, self._read(table)) for table in BRONZE_TABLES)
 
+    def collated(self, collation: str = "UNICODE_CI_AI") -> "Bronze":
+        """The same tables with text that compares by a Spark collation and not by code point.
+
+        With the default, everything built on them groups text regardless of case and accents.
+        """
+
+        def read(table: Table) -> DataFrame:
+            texts = [field.name for field in table.fields if field.max_length]
+            collated = {name: F.collate(name, collation) for name in texts}
+            return self._read(table).withColumns(collated)
+
+        return Bronze(read)
+
     @property
     def orders(self) -> DataFrame:
         return self._read(ORDERS)
@@ -48,12 +65,10 @@ def read_bronze(spark: SparkSession, folder: str) -> Bronze:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One table as a stream: first the files that it holds now, then those that are added."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(table.schema)
     return reader.parquet(as_pattern(folder, _file_name(table)))
 
 

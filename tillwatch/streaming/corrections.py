@@ -4,28 +4,27 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.plans.corrections import ORDER_HISTORY, apply_changes, extend_history, open_summaries
 from tillwatch.plans.summaries import Summary
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.sources.store import Store
-from tillwatch.streaming.sink import into_store
+from tillwatch.streaming.sink import StreamJob
 
 
 def correct_orders(
     changes: DataFrame, store: Store, summaries: Sequence[Summary] = ()
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep the store's ``bronze_orders`` and the given summaries in step with the changes.
 
     Pass the same summaries on every run against a store, as one that is left out falls behind.
     """
     open_summaries(store, summaries)
-    return into_store(changes, store, "order_changes", partial(apply_changes, summaries=summaries))
+    return StreamJob(changes, store, "order_changes", partial(apply_changes, summaries=summaries))
 
 
 def keep_history(
     changes: DataFrame, store: Store, policy: AuditPolicy = DEFAULT_POLICY
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep every version of every corrected order in ``ORDER_HISTORY``."""
-    return into_store(changes, store, ORDER_HISTORY, partial(extend_history, policy=policy))
+    return StreamJob(changes, store, ORDER_HISTORY, partial(extend_history, policy=policy))

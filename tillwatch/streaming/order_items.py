@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.money import rounded, total
 from tillwatch.functions.rules import PRICE_MISMATCH, first_label
@@ -14,7 +13,7 @@ from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.schemas import ORDER_ITEMS
 from tillwatch.sources.records import is_valid, parse_records
 from tillwatch.sources.store import Commit, Store
-from tillwatch.streaming.sink import into_store
+from tillwatch.streaming.sink import StreamJob
 
 ITEM_FILE_LOG = "item_file_log"
 LIVE_PRODUCT_LEAKAGE = "live_product_leakage"
@@ -23,7 +22,7 @@ UNMATCHED_ORDERS = "unmatched_orders"
 
 def ingest_item_files(
     lines: DataFrame, store: Store, policy: AuditPolicy = DEFAULT_POLICY
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append valid CSV records to ``bronze_order_items``, quarantine the rest and log each file."""
 
     def ingest(commit: Commit, records: DataFrame) -> None:
@@ -46,10 +45,10 @@ def ingest_item_files(
             log = log.unionByName(begun).groupBy("file_name").agg(*sums)
         commit.upsert(ITEM_FILE_LOG, log, ["file_name"])
 
-    return into_store(parse_records(lines, ORDER_ITEMS), store, ITEM_FILE_LOG, ingest)
+    return StreamJob(parse_records(lines, ORDER_ITEMS), store, ITEM_FILE_LOG, ingest)
 
 
-def keep_product_leakage(items: DataFrame, products: DataFrame, store: Store) -> DataStreamWriter:
+def keep_product_leakage(items: DataFrame, products: DataFrame, store: Store) -> StreamJob:
     """Upsert the leakage of each product that sells into ``LIVE_PRODUCT_LEAKAGE``."""
 
     def upsert(commit: Commit, changed_totals: DataFrame) -> None:
@@ -57,10 +56,10 @@ def keep_product_leakage(items: DataFrame, products: DataFrame, store: Store) ->
         commit.upsert(LIVE_PRODUCT_LEAKAGE, leakage, ["product_id"])
 
     totals = line_totals(audit_order_items(items), "product_id")
-    return into_store(totals, store, LIVE_PRODUCT_LEAKAGE, upsert)
+    return StreamJob(totals, store, LIVE_PRODUCT_LEAKAGE, upsert)
 
 
-def keep_unmatched_orders(orders: DataFrame, items: DataFrame, store: Store) -> DataStreamWriter:
+def keep_unmatched_orders(orders: DataFrame, items: DataFrame, store: Store) -> StreamJob:
     """Keep in ``UNMATCHED_ORDERS`` the ids seen on only one of the two streams so far.
 
     The streams are counted together instead of joined, so the state is one row per id and not
@@ -87,4 +86,4 @@ def keep_unmatched_orders(orders: DataFrame, items: DataFrame, store: Store) ->
             UNMATCHED_ORDERS, changed.where(~matched), ["order_id"], removed=changed.where(matched)
         )
 
-    return into_store(seen, store, UNMATCHED_ORDERS, update)
+    return StreamJob(seen, store, UNMATCHED_ORDERS, update)

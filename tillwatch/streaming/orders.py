@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.rules import is_flagged
 from tillwatch.operators import gold
@@ -19,7 +18,7 @@ from tillwatch.plans.summaries import DAILY_ABUSE, daily_abuse
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.joins import join_lookup
 from tillwatch.sources.store import Commit, Store
-from tillwatch.streaming.sink import first_arrivals, into_store
+from tillwatch.streaming.sink import StreamJob, first_arrivals
 
 DISCOUNT_ALERTS = "discount_alerts"
 LIVE_CUSTOMER_RISK = "live_customer_risk"
@@ -29,7 +28,7 @@ DISCOUNTED_ORDERS = "discounted_orders"
 
 def raise_discount_alerts(
     orders: DataFrame, store: Store, policy: AuditPolicy = DEFAULT_POLICY
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append one row to ``DISCOUNT_ALERTS`` for each flagged order, however often it is sent."""
     alerts = (
         audit_orders(orders, policy)
@@ -40,20 +39,20 @@ def raise_discount_alerts(
     def append(commit: Commit, new_alerts: DataFrame) -> None:
         commit.append(DISCOUNT_ALERTS, new_alerts)
 
-    return into_store(first_arrivals(alerts), store, DISCOUNT_ALERTS, append)
+    return StreamJob(first_arrivals(alerts), store, DISCOUNT_ALERTS, append)
 
 
 def keep_daily_abuse(
     orders: DataFrame, store: Store, policy: AuditPolicy = DEFAULT_POLICY
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``DAILY_ABUSE`` current. A late order corrects its own day; a repeat counts once."""
     dated = orders.where(F.col("order_time").isNotNull())
-    return into_store(first_arrivals(dated), store, DAILY_ABUSE, daily_abuse(policy).adjust)
+    return StreamJob(first_arrivals(dated), store, DAILY_ABUSE, daily_abuse(policy).adjust)
 
 
 def keep_customer_risk(
     orders: DataFrame, customers: DataFrame, store: Store, policy: AuditPolicy = DEFAULT_POLICY
-) -> DataStreamWriter:
+) -> StreamJob:
     """Upsert the risk profile of each customer who orders into ``LIVE_CUSTOMER_RISK``."""
 
     def upsert(commit: Commit, changed_totals: DataFrame) -> None:
@@ -61,12 +60,12 @@ def keep_customer_risk(
         commit.upsert(LIVE_CUSTOMER_RISK, profiles, ["customer_id"])
 
     totals = order_totals(audit_orders(orders, policy), "customer_id")
-    return into_store(totals, store, LIVE_CUSTOMER_RISK, upsert)
+    return StreamJob(totals, store, LIVE_CUSTOMER_RISK, upsert)
 
 
 def keep_discount_bursts(
     orders: DataFrame, store: Store, rule: BurstRule = BurstRule()
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``DISCOUNT_BURSTS`` current, rewriting only the bursts that a new order falls into.
 
     Spark's session windows either drop late rows or hold a whole customer in one task, so the
@@ -87,4 +86,4 @@ def keep_discount_bursts(
         bursts = summarize_bursts(runs, rule)
         commit.upsert(DISCOUNT_BURSTS, bursts, BURST_KEY, removed=outgrown.toDF(*BURST_KEY))
 
-    return into_store(discounted_orders(orders), store, DISCOUNT_BURSTS, update)
+    return StreamJob(discounted_orders(orders), store, DISCOUNT_BURSTS, update)

@@ -1,55 +1,87 @@
 """Write a stream to a store exactly once.
 
-The jobs in this package return a ``DataStreamWriter``. Pass it to ``drain`` to catch up and stop,
-or give it a trigger and start it to keep running. None uses a watermark: billing rows arrive weeks
-late and must still count.
+No job in this package uses a watermark: billing rows arrive weeks late and must still count.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.sources.store import Commit, Store
 
+# Without a watermark the state grows with the keys, so it belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def into_store(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[Commit, DataFrame], object]
-) -> DataStreamWriter:
-    """A writer that calls ``apply`` with one commit for each micro-batch of new or updated rows.
+
+@dataclass(frozen=True)
+class StreamJob:
+    """Calls ``apply`` with one commit for each micro-batch of a stream's new or updated rows.
 
     The commit records the batch's number. If a stop falls between the commit and Spark's own
     checkpoint, Spark delivers the batch again and it is recognized and skipped.
     """
 
-    def write(batch: DataFrame, number: int) -> None:
+    stream: DataFrame
+    store: Store
+    name: str
+    apply: Callable[[Commit, DataFrame], object]
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the job with a trigger such as ``processingTime="1 minute"``.
+
+        State is kept in RocksDB, unless the session chooses otherwise.
+        """
+        writer = (
+            self.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.store.path}/_checkpoints/{self.name}")
+            .foreachBatch(self._write)
+            .trigger(**trigger)
+        )
+        settings = self.stream.sparkSession.conf
+        unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, _STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                settings.unset(name)
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived since the last run, then stop.
+
+        If nothing has ever arrived, the job's tables are created empty.
+        """
+        query = self.start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if self.store.last_batch(self.name) < 0:
+            with self.store.commit() as commit:
+                self.apply(commit, self.store.spark.createDataFrame([], self.stream.schema))
+
+    def _write(self, batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
             # Spark saves a batch's state as the batch is read, so a skipped one is read too.
             batch.count()
-            store.refresh()
-            if number > store.last_batch(name):
-                with store.commit({name: number}) as commit:
-                    apply(commit, batch)
+            self.store.refresh()
+            if number > self.store.last_batch(self.name):
+                with self.store.commit({self.name: number}) as commit:
+                    self.apply(commit, batch)
         finally:
             batch.unpersist()
 
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
-        .foreachBatch(write)
-    )
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first arrives.
