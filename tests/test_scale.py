@@ -15,7 +15,7 @@ from tillwatch.scale import components
 from tillwatch.scale.copies import fold_copies, unfold_copies
 from tillwatch.scale.joins import find_hot_keys, join_lookup
 from tillwatch.scale.lineage import materialize
-from tillwatch.scale.windows import count_peers, cut_by_range, window_in_parts
+from tillwatch.scale.windows import count_peers, window_in_parts
 from tillwatch.session import run_together, shared_folder
 
 
@@ -69,7 +69,7 @@ def test_a_window_in_parts_equals_a_plain_window(spark, shuffled):
         F.lead("id").over(plain).alias("next_id"),
     )
     actual = window_in_parts(
-        cut_by_range(rows, ["key", "id"]),
+        rows,
         ["key"],
         ["id"],
         running={"so_far": F.col("amount")},

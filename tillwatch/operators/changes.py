@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.silver import audit_orders
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
-from tillwatch.scale.windows import cut_by_range, window_in_parts
+from tillwatch.scale.windows import window_in_parts
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -37,11 +37,10 @@ def audit_versions(changes: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) ->
 
 def number_versions(versions: DataFrame) -> DataFrame:
     """Drop redeliveries from ``audit_versions``, then number and date each order's versions."""
-    order = ["valid_from", "change_id"]
     history = window_in_parts(
-        cut_by_range(versions.distinct(), ["order_id", *order]),
-        ["order_id"],
-        order,
+        versions.distinct(),
+        group=["order_id"],
+        order=["valid_from", "change_id"],
         running={"version_no": F.lit(1)},
         following={"valid_to": "valid_from"},
     )

@@ -13,7 +13,7 @@ from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.components import connected_components
 from tillwatch.scale.joins import join_lookup
 from tillwatch.scale.lineage import materialize
-from tillwatch.scale.windows import cut_by_range, window_in_parts
+from tillwatch.scale.windows import window_in_parts
 
 
 def tier_agreement(profile: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -38,11 +38,10 @@ def leakage_concentration(audited_orders: DataFrame) -> DataFrame:
         .select("customer_id", rounded("leakage").alias("total_leakage"))
         .where(leakage > 0)
     )
-    order = [leakage.desc(), "customer_id"]
     listed = window_in_parts(
-        cut_by_range(under_billed, order),
-        [],
-        order,
+        under_billed,
+        group=[],
+        order=[leakage.desc(), "customer_id"],
         running={"leakage_position": F.lit(1), "cumulative_leakage": leakage},
         overall={"all_leakage": leakage},
     )

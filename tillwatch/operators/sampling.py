@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import rounded, whole_quotient
 from tillwatch.scale.joins import join_null_safe
-from tillwatch.scale.windows import cut_by_range, window_in_parts
+from tillwatch.scale.windows import window_in_parts
 
 
 def stratified_sample(audited_orders: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
@@ -43,10 +43,7 @@ def monetary_unit_sample(
         .groupBy("order_id")
         .agg(F.max("total_usd").alias("billed_usd"))
     )
-    order = ["order_id"]
-    laid_out = window_in_parts(
-        cut_by_range(values, order), [], order, running={"cumulative_usd": billed}
-    )
+    laid_out = window_in_parts(values, [], ["order_id"], running={"cumulative_usd": billed})
     return laid_out.select(
         "order_id",
         billed,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import fraction
 from tillwatch.functions.rules import is_flagged
+from tillwatch.scale.joins import find_hot_keys, join_lookup
 
 _ORDER_SUMS = ("billed", "discount_points", "discount_value", "leakage")
 _ORDER_COUNTS = ("total_orders", "flagged_orders", *(f"{name}_terms" for name in _ORDER_SUMS))
@@ -75,7 +76,8 @@ def match_catalog(product_totals: DataFrame, products: DataFrame) -> DataFrame:
         F.col("name").alias("product_name"),
         F.col("category").alias("product_category"),
     ).agg(F.count("*").alias("copies"), F.sum("cost_usd").alias("unit_costs"))
-    return entries.join(product_totals, "product_id").select(
+    hot = find_hot_keys(products, ["product_id"])
+    return join_lookup(entries, product_totals, ["product_id"], "inner", hot=hot).select(
         "product_id",
         "product_name",
         "product_category",

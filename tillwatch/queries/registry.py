@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillwatch.queries import (
+    causes,
     channels,
     corrections,
     customers,
@@ -27,6 +28,7 @@ _TOPICS = (
     layers,
     reports,
     reconciliation,
+    causes,
     products,
     channels,
     customers,

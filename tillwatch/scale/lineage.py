@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, Observation
 
 from tillwatch.session import new_folder
+from tillwatch.sources.files import Folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a new folder below ``spark.checkpoint.dir`` and read them back.
 
     This cuts lineage as ``checkpoint()`` does. Being Parquet, it also lets readers skip columns
-    and gives Spark a true size on which to base its choice of join.
+    and gives Spark a true size on which to base its choice of join. The folder lasts as long as
+    the application.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, "step"))
+    folder.create_for_this_run()
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -12,21 +12,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.scale.joins import join_null_safe, salt_count
 from tillwatch.scale.lineage import materialize
-from tillwatch.session import shuffle_partitions
 
-PART = "_part"
+_PART = "_part"
 _RANKED_PART_USD = 100
 
 
-def cut_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add a ``PART`` column that cuts the rows, taken in ``order``, into parts of similar size.
-
-    Spark picks the cuts from a sample, so the result is stored to make every reader see the same.
-    """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranges.withColumn(PART, F.spark_partition_id()))
-
-
 def window_in_parts(
     rows: DataFrame,
     group: Sequence[str],
@@ -36,43 +26,20 @@ def window_in_parts(
     overall: Mapping[str, Column] | None = None,
     following: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add window columns to rows that have a ``PART`` column, which never falls along ``order``.
+    """Add window columns, working in parts of similar size however the groups are distributed.
 
     Args:
         group: Columns that separate independent sequences. With none, all rows form one.
         order: The order within a group. It must leave no ties.
-        running: New columns that sum an expression up to and including the row.
-        overall: New columns that sum an expression over the whole group.
+        running: New columns that sum a non-null expression up to and including the row.
+        overall: New columns that sum a non-null expression over the whole group.
         following: New columns with the next row's value of a column that rises along ``order``.
     """
-    overall, following = overall or {}, following or {}
-    keys = [*group, PART]
-    within = Window.partitionBy(*keys).orderBy(*order)
-    across = Window.partitionBy(*group).orderBy(PART)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_parts = across.rowsBetween(Window.unboundedPreceding, -1)
-    all_parts = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    summaries = rows.groupBy(*keys).agg(
-        *(F.sum(term).alias(name) for name, term in {**running, **overall}.items()),
-        *(F.min(column).alias(name) for name, column in following.items()),
-    )
-    outside = summaries.select(
-        *keys,
-        *(F.sum(name).over(earlier_parts).alias(f"_outside_{name}") for name in running),
-        *(F.sum(name).over(all_parts).alias(name) for name in overall),
-        *(F.lead(name).over(across).alias(f"_outside_{name}") for name in following),
-    )
-    inside = rows.select(
-        "*",
-        *(F.sum(term).over(so_far).alias(name) for name, term in running.items()),
-        *(F.lead(column).over(within).alias(name) for name, column in following.items()),
-    )
-    return join_null_safe(inside, outside, keys).select(
-        *(column for column in rows.columns if column != PART),
-        *((F.col(name) + F.coalesce(f"_outside_{name}", F.lit(0))).alias(name) for name in running),
-        *overall,
-        *(F.coalesce(name, f"_outside_{name}").alias(name) for name in following),
+    # Spark picks the cuts from a sample, so they are stored to make every reader see the same.
+    ranges = rows.repartitionByRange(salt_count(rows), *group, *order)
+    parts = materialize(ranges.withColumn(_PART, F.spark_partition_id()))
+    return _window_over_parts(
+        parts, group, order, running, overall or {}, following or {}, few_cuts=True
     )
 
 
@@ -90,11 +57,11 @@ def count_peers(rows: DataFrame, group: str, amount: str, identity: str) -> Data
     amounts = (
         salted.groupBy(group, amount)
         .agg(F.count("*").alias("ties"), F.collect_set("_salt").alias("salts"))
-        .withColumn(PART, F.floor(F.col(amount) / _RANKED_PART_USD))
+        .withColumn(_PART, F.floor(F.col(amount) / _RANKED_PART_USD))
     )
     ties = F.col("ties")
-    counts = window_in_parts(
-        amounts, [group], [amount], running={"up_to": ties}, overall={"peers": ties}
+    counts = _window_over_parts(
+        amounts, [group], [amount], running={"up_to": ties}, overall={"peers": ties}, following={}
     ).select(
         group,
         amount,
@@ -104,3 +71,51 @@ def count_peers(rows: DataFrame, group: str, amount: str, identity: str) -> Data
         F.explode("salts").alias("_salt"),
     )
     return join_null_safe(salted, counts, [group, amount, "_salt"]).drop("_salt")
+
+
+def _window_over_parts(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    running: Mapping[str, Column],
+    overall: Mapping[str, Column],
+    following: Mapping[str, str],
+    few_cuts: bool = False,
+) -> DataFrame:
+    """``rows`` has a ``_PART`` column that never falls along ``order``.
+
+    Only a part next to a cut needs anything from outside itself. If there are ``few_cuts``, as
+    when their number is a setting, those two rows per cut are broadcast.
+    """
+    keys, sums = [*group, _PART], {**running, **overall}
+    own_part, own_group = Window.partitionBy(*keys), Window.partitionBy(*group)
+    within, across = own_part.orderBy(*order), own_group.orderBy(_PART)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    inside = rows.select(
+        "*",
+        *(F.sum(term).over(so_far).alias(name) for name, term in running.items()),
+        *(F.sum(term).over(own_part).alias(name) for name, term in overall.items()),
+        *(F.lead(column).over(within).alias(name) for name, column in following.items()),
+    )
+    summaries = rows.groupBy(*keys).agg(
+        *(F.sum(term).alias(name) for name, term in sums.items()),
+        *(F.min(column).alias(name) for name, column in following.items()),
+    )
+    from_other_parts = {
+        **{name: F.sum(name).over(across) - F.col(name) for name in running},
+        **{name: F.sum(name).over(own_group) - F.col(name) for name in overall},
+        **{name: F.lead(name).over(across) for name in following},
+    }
+    outside = summaries.select(
+        *keys,
+        F.count("*").over(own_group).alias("_parts"),
+        *(value.alias(f"_outside_{name}") for name, value in from_other_parts.items()),
+    ).where(F.col("_parts") > 1)
+
+    joined = join_null_safe(inside, F.broadcast(outside) if few_cuts else outside, keys, "left")
+    return joined.select(
+        *(column for column in rows.columns if column != _PART),
+        *((F.col(name) + F.coalesce(f"_outside_{name}", F.lit(0))).alias(name) for name in sums),
+        *(F.coalesce(name, f"_outside_{name}").alias(name) for name in following),
+    )

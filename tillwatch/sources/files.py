@@ -24,6 +24,13 @@ class Folder:
         """Whether the folder holds anything whose name matches a glob pattern."""
         return bool(self._files.globStatus(self._to_path(self._root, pattern)))
 
+    def create_for_this_run(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._root):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._to_path(self._root, name))

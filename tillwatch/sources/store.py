@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.scale.joins import join_null_safe
+from tillwatch.scale.joins import join_lookup
 from tillwatch.session import run_together
 from tillwatch.sources.files import Folder
 
@@ -63,9 +63,8 @@ class _Tables:
         rows = self._scan(StructType.fromJson(layout.schema), layout.folders)
         if not layout.patches:
             return rows
-        unchanged = join_null_safe(
-            rows, self._patch_rows(layout).select(*layout.key), layout.key, "left_anti"
-        )
+        patched = self._patch_rows(layout).select(*layout.key).distinct()
+        unchanged = join_lookup(rows, patched, layout.key, "left_anti", null_safe=True)
         changed = self._newest_patch_rows(layout).where(~F.col(_REMOVED)).drop(_REMOVED)
         return unchanged.unionByName(changed)
 
@@ -90,7 +89,7 @@ class _Tables:
         rows = self._patch_rows(layout)
         if len(layout.patches) > 1:
             newest = rows.groupBy(*layout.key).agg(F.max("_patch").alias("_patch"))
-            rows = join_null_safe(rows, newest, [*layout.key, "_patch"], "left_semi")
+            rows = join_lookup(rows, newest, [*layout.key, "_patch"], "left_semi", null_safe=True)
         return rows.drop("_patch")
 
 
