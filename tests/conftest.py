@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any arithmetic that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -54,6 +54,14 @@ def test_salting_changes_no_row_even_if_the_key_types_differ(spark, as_if_large,
     assert_same_table(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_a_hot_key_under_a_collation_still_finds_its_other_spelling(spark, as_if_large):
+    def spelled(text, rows):
+        return spark.range(rows).withColumn("key", F.collate(F.lit(text), "UNICODE_CI_AI"))
+
+    rows, lookup = materialize(spelled("PERU", 100)), materialize(spelled("peru", 1).drop("id"))
+    assert join_lookup(rows, lookup, ["key"], "inner").count() == 100
+
+
 def test_a_lookup_refuses_joins_that_would_show_its_copies(spark):
     with pytest.raises(ValueError):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")

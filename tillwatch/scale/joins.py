@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 from tillwatch.session import shuffle_partitions
 
@@ -72,7 +73,7 @@ def join_lookup(
         raise ValueError(f"a {how} join would return the copies of a lookup row")
     join = join_null_safe if null_safe else DataFrame.join
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    if not hot or any(_is_collated(rows.schema[key].dataType) for key in keys):
         return join(rows, lookup, list(keys), how)
 
     ways = salt_count(rows)
@@ -89,3 +90,8 @@ def join_lookup(
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Equal numbers of different types hash differently, so both sides use the types of one."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def _is_collated(key_type: DataType) -> bool:
+    """Spellings that a collation holds equal hash differently, so such a key cannot be salted."""
+    return isinstance(key_type, StringType) and key_type != StringType()

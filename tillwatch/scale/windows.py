@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.scale.joins import join_null_safe, salt_count
 from tillwatch.scale.lineage import materialize
+from tillwatch.session import shuffle_partitions
 
 _PART = "_part"
 _RANKED_PART_USD = 100
@@ -36,10 +37,10 @@ def window_in_parts(
         following: New columns with the next row's value of a column that rises along ``order``.
     """
     # Spark picks the cuts from a sample, so they are stored to make every reader see the same.
-    ranges = rows.repartitionByRange(salt_count(rows), *group, *order)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
     parts = materialize(ranges.withColumn(_PART, F.spark_partition_id()))
     return _window_over_parts(
-        parts, group, order, running, overall or {}, following or {}, few_cuts=True
+        parts, group, order, running, overall or {}, following or {}, part_per_task=True
     )
 
 
@@ -80,19 +81,21 @@ def _window_over_parts(
     running: Mapping[str, Column],
     overall: Mapping[str, Column],
     following: Mapping[str, str],
-    few_cuts: bool = False,
+    part_per_task: bool = False,
 ) -> DataFrame:
     """``rows`` has a ``_PART`` column that never falls along ``order``.
 
-    Only a part next to a cut needs anything from outside itself. If there are ``few_cuts``, as
-    when their number is a setting, those two rows per cut are broadcast.
+    Only a part next to a cut needs anything from outside itself. With ``part_per_task`` the parts
+    are numbered like the shuffle partitions. Each then gets a task of its own, and the two rows
+    per cut are few enough to broadcast.
     """
     keys, sums = [*group, _PART], {**running, **overall}
     own_part, own_group = Window.partitionBy(*keys), Window.partitionBy(*group)
     within, across = own_part.orderBy(*order), own_group.orderBy(_PART)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    inside = rows.select(
+    tasks = shuffle_partitions(rows.sparkSession)
+    inside = (rows.repartitionById(tasks, _PART) if part_per_task else rows).select(
         "*",
         *(F.sum(term).over(so_far).alias(name) for name, term in running.items()),
         *(F.sum(term).over(own_part).alias(name) for name, term in overall.items()),
@@ -112,9 +115,10 @@ def _window_over_parts(
         F.count("*").over(own_group).alias("_parts"),
         *(value.alias(f"_outside_{name}") for name, value in from_other_parts.items()),
     ).where(F.col("_parts") > 1)
+    if part_per_task:
+        outside = F.broadcast(outside)
 
-    joined = join_null_safe(inside, F.broadcast(outside) if few_cuts else outside, keys, "left")
-    return joined.select(
+    return join_null_safe(inside, outside, keys, "left").select(
         *(column for column in rows.columns if column != _PART),
         *((F.col(name) + F.coalesce(f"_outside_{name}", F.lit(0))).alias(name) for name in sums),
         *(F.coalesce(name, f"_outside_{name}").alias(name) for name in following),
