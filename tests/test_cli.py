@@ -47,6 +47,11 @@ def test_an_audit_can_be_queried_afterwards_under_another_policy(
     assert shown(spark.read.parquet(output)) == [("Medium",)]
 
 
+def test_a_query_takes_its_date_from_the_command_line(spark, shop_dir, capsys):
+    main(["run", "gold_revenue_leakage_summary", "--data", shop_dir, "--date", "2026-07-04"])
+    assert "2026-07-04" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

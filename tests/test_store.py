@@ -27,14 +27,15 @@ def content(store, name):
 
 def test_a_failed_commit_leaves_no_trace(store, pairs):
     store.seed("kept", pairs((1, 1)))
-    with pytest.raises(RuntimeError), store.commit({"stream": 0}) as commit:
+    with pytest.raises(RuntimeError), store.commit() as commit:
+        commit.marks["progress"] = 1
         commit.replace("kept", pairs((2, 2)))
         commit.append("added", pairs((3, 3)))
         assert tuples(commit.read("kept")) == [(2, 2)]
         assert content(store, "kept") == {(1, 1): 1}
         raise RuntimeError
     assert content(store, "kept") == {(1, 1): 1}
-    assert store.last_batch("stream") == -1
+    assert store.marks == {}
     with pytest.raises(MissingTableError):
         store.read("added")
 
@@ -56,7 +57,7 @@ def test_the_slower_of_two_writers_fails(spark, store, pairs):
     assert content(store, "table") == {(2, 2): 1}
 
 
-def test_upserts_agree_with_a_list_through_folding_and_compaction(store, pairs, monkeypatch):
+def test_upserts_and_appends_agree_with_a_list_through_compaction(store, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "MOST_PATCHES", 3)
     chance, keys = random.Random(0), [None, *range(7)]
     expected = [(key, 0) for key in keys * 2]
@@ -64,9 +65,11 @@ def test_upserts_agree_with_a_list_through_folding_and_compaction(store, pairs,
     for step in range(1, 9):
         rows = [(key, step) for key in chance.choices(keys, k=3)]
         removed = [(key, None) for key in chance.choices(keys, k=2)]
+        appended = [(key, -step) for key in chance.choices(keys, k=2)]
         with store.commit() as commit:
             commit.upsert("table", pairs(*rows), ["key"], removed=pairs(*removed))
-        expected = [row for row in expected if row[0] not in dict(rows + removed)] + rows
+            commit.append("table", pairs(*appended))
+        expected = [row for row in expected if row[0] not in dict(rows + removed)] + rows + appended
         assert content(store, "table") == Counter(expected)
         assert len(store.live_folders()) <= 4
 
@@ -93,5 +96,3 @@ def test_writes_that_would_corrupt_a_table_are_refused(store, pairs):
         commit.upsert("table", rows, ["key"])
         with pytest.raises(ValueError, match="keyed"):
             commit.upsert("table", rows, ["value"])
-        with pytest.raises(ValueError, match="compact"):
-            commit.append("table", rows)

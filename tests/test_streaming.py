@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the order of arrival, and wherever they are stopped."""
 
 from datetime import date
+from shutil import copytree, ignore_patterns
 
 import pytest
 
@@ -59,9 +60,10 @@ def test_one_stream_keeps_orders_and_summaries_equal_to_a_rebuild(spark, data_di
     customers = read_table(spark, data_dir, CUSTOMERS)
     kept = [summaries.customer_risk(customers), summaries.monthly_billing()]
     arriving = stream_table(spark, data_dir, ORDER_CHANGES, files_per_batch=1)
-    correct_orders(arriving, store, kept).catch_up()
+    job = correct_orders(arriving, store, kept)
+    job.catch_up()
 
-    assert store.last_batch("order_changes") == 2
+    assert job.last_batch() == 2
     rebuilt = duck(data_dir, f"SELECT * FROM {sql.risk_profiles(sql.CORRECTED_ORDERS)}")
     assert_same_table(store.read(summaries.CUSTOMER_RISK), rebuilt)
     for name in ("merge_order_changes", "refresh_customer_risk", "restate_monthly_leakage"):
@@ -78,6 +80,23 @@ def test_a_late_older_change_does_not_undo_a_withdrawal(spark, data_dir, store):
         assert shown(merged, "total_usd") == expected
 
 
+def test_a_summary_that_missed_some_changes_is_brought_up_to_date(spark, data_dir, store):
+    write_tables(data_dir, {"bronze_orders": [dict(order_id=1, total_usd=10)], "order_changes": []})
+    corrections.restate_monthly_leakage(spark, data_dir, store.path)
+    change = dict(change_id=1, changed_at="2025-01-01", is_deleted=False, order_id=1, total_usd=7)
+    write_tables(data_dir, {"order_changes": [change]})
+    corrections.merge_order_changes(spark, data_dir, store.path)
+    restated = corrections.restate_monthly_leakage(spark, data_dir, store.path)
+    assert shown(restated, "billed_before", "billed_after") == [("10.00", "7.00")]
+
+
+def test_a_store_copied_without_its_checkpoint_is_not_resumed(spark, odd_dir, tmp_path):
+    streams.stream_discount_alerts(spark, odd_dir, str(tmp_path / "whole"))
+    copytree(tmp_path / "whole", tmp_path / "partial", ignore=ignore_patterns("_checkpoints"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streams.stream_discount_alerts(spark, odd_dir, str(tmp_path / "partial"))
+
+
 def test_a_restatement_writes_only_the_months_that_changed(spark, store):
     def orders(*months):
         return bronze_of(spark, orders=[dict(order_time=f"2024-0{m}-15") for m in months]).orders

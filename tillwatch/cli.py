@@ -41,9 +41,16 @@ def _run(options: argparse.Namespace) -> None:
     if options.query not in QUERIES:
         raise SystemExit(f"tillwatch: no query {options.query}; 'tillwatch list' names them")
     query = QUERIES[options.query].run
-    extras = {name: value for name in ("store_dir", "strict") if (value := getattr(options, name))}
-    for name in extras.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"tillwatch: {options.query} takes no --{name.removesuffix('_dir')}")
+    accepted, extras = inspect.signature(query).parameters, {}
+    for flag, value, parameters in (
+        ("--store", options.store_dir, {"store_dir", "model_dir"}),
+        ("--date", options.date, {"analysis_date", "cutoff"}),
+        ("--strict", options.strict, {"strict"}),
+    ):
+        if value and parameters.isdisjoint(accepted):
+            raise SystemExit(f"tillwatch: {options.query} takes no {flag}")
+        if value:
+            extras.update(dict.fromkeys(parameters.intersection(accepted), value))
     _deliver(query(build_session(), options.data, **extras), options)
 
 
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query")
     run.add_argument("--data", required=True, help="folder of input tables or CSV files")
     run.add_argument("--store", dest="store_dir", help="folder in which the query stores tables")
+    run.add_argument("--date", type=date.fromisoformat, help="analysis date, or a model's cutoff")
     run.add_argument("--strict", action="store_true", help="fail on any schema violation")
     audit = add("audit", _audit, stored, published)
     audit.add_argument("--input", required=True, help="folder of CSV files")

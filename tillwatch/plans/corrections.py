@@ -25,12 +25,18 @@ _KEY = [ORDERS.key]
 
 
 def open_summaries(store: Store, summaries: Sequence[Summary]) -> None:
-    """Build the summaries that the store lacks from its orders, and keep their opening state."""
+    """Make sure that each summary reflects the stored orders, and keep its very first state.
+
+    A summary is rebuilt if it is new, or if the orders were written without it.
+    """
+    store.refresh()
     for summary in summaries:
-        if summary.name not in store:
+        if store.marks.get(_reflects(summary)) != store.revision(ORDERS.bronze_name):
             with store.commit() as commit:
-                summary.adjust(commit, commit.read(ORDERS.bronze_name))
-                commit.keep_as(summary.name, summary.opening_name)
+                summary.rebuild(commit, commit.read(ORDERS.bronze_name))
+                commit.marks[_reflects(summary)] = commit.revision(ORDERS.bronze_name)
+                if summary.opening_name not in commit:
+                    commit.keep_as(summary.name, summary.opening_name)
 
 
 def apply_changes(commit: Commit, changes: DataFrame, summaries: Sequence[Summary] = ()) -> None:
@@ -55,6 +61,8 @@ def apply_changes(commit: Commit, changes: DataFrame, summaries: Sequence[Summar
         ],
     )
     run_together(commit.spark, (partial(each.adjust, commit, added, removed) for each in summaries))
+    for summary in summaries:
+        commit.marks[_reflects(summary)] = commit.revision(ORDERS.bronze_name)
 
 
 def extend_history(
@@ -67,3 +75,8 @@ def extend_history(
         stored = join_lookup(commit.read(ORDER_HISTORY), touched, _KEY, "left_semi")
         versions = versions.unionByName(stored.select(*versions.columns))
     commit.upsert(ORDER_HISTORY, number_versions(versions), ["change_id"])
+
+
+def _reflects(summary: Summary) -> str:
+    """The mark that names the revision of the orders with which a summary agrees."""
+    return f"{summary.name}.orders_revision"

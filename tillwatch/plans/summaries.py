@@ -45,22 +45,31 @@ class Summary:
         """The stored table that keeps the summary as it was before any correction."""
         return f"{self.name}_opening"
 
+    def rebuild(self, commit: Commit, orders: DataFrame) -> None:
+        """Compute the summary from all orders, in place of whatever is stored."""
+        commit.forget(self.name, self._totals_name)
+        self.adjust(commit, orders)
+
     def adjust(self, commit: Commit, added: DataFrame, removed: DataFrame | None = None) -> None:
         """Count in the ``added`` orders and take back the ``removed``, writing only their keys."""
-        keys, totals_name = list(self.keys), f"{self.name}_totals"
+        keys = list(self.keys)
         parts = self._totals(added)
         if removed is not None:
             parts = parts.unionByName(scale_order_totals(self._totals(removed), -1))
-        if totals_name in commit:
-            stored = commit.read(totals_name)
+        if self._totals_name in commit:
+            stored = commit.read(self._totals_name)
             touched = join_null_safe(stored, parts.select(keys), keys, "left_semi")
             parts = parts.unionByName(touched)
         combined = parts.groupBy(keys).agg(*combined_order_measures())
-        totals = commit.upsert(totals_name, combined, keys)
+        totals = commit.upsert(self._totals_name, combined, keys)
         has_orders = F.col("total_orders") > 0
         published = self.publish(totals.where(has_orders))
         commit.upsert(self.name, published, keys, removed=totals.where(~has_orders))
 
+    @property
+    def _totals_name(self) -> str:
+        return f"{self.name}_totals"
+
     def _totals(self, orders: DataFrame) -> DataFrame:
         keys = (value.alias(name) for name, value in self.keys.items())
         return order_totals(audit_orders(orders, self.policy), *keys)

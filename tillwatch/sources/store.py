@@ -8,11 +8,11 @@ An upsert costs as much as the rows that it changes. It is kept as a patch besid
 applied by a join when the table is read, until ``Store.compact`` rewrites the table.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,18 +23,21 @@ from tillwatch.scale.joins import join_lookup
 from tillwatch.session import run_together
 from tillwatch.sources.files import Folder
 
-_REMOVED = "_removed"
-_ROUTE = "destination"
 MOST_PATCHES = 16
 
+# What a row of a patch does to earlier rows with its key. An appended row has no action.
+_ACTION = "_action"
+_REPLACE, _REMOVE = "replace", "remove"
+_ROUTE = "destination"
+
 
 class MissingTableError(LookupError):
     """A store has no table of the name that was asked for."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Layout:
-    """Where a table's rows are: ``folders``, overridden by ``patches`` from oldest to newest."""
+    """Where a table's rows are: ``folders``, followed by ``patches`` from oldest to newest."""
 
     schema: dict
     folders: Sequence[str] = ()
@@ -43,12 +46,19 @@ class _Layout:
 
 
 class _Tables:
-    """Read access to the tables that one manifest describes."""
+    """Read access to what one manifest describes.
 
-    def __init__(self, spark: SparkSession, path: str, layouts: dict[str, _Layout]):
+    Attributes:
+        marks: Small notes that jobs commit along with their tables, such as how far they have got.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layouts: Mapping[str, _Layout], marks: Mapping
+    ):
         self.spark = spark
         self.path = path
-        self._layouts = layouts
+        self.marks: dict[str, int | str] = dict(marks)
+        self._layouts = dict(layouts)
 
     def __contains__(self, name: str) -> bool:
         return name in self._layouts
@@ -57,16 +67,20 @@ class _Tables:
         """The names of all tables."""
         return sorted(self._layouts)
 
+    def revision(self, name: str) -> str:
+        """A text that changes whenever the table is written."""
+        layout = self._layout(name)
+        return (layout.patches or layout.folders)[-1]
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned frame."""
         layout = self._layout(name)
         rows = self._scan(StructType.fromJson(layout.schema), layout.folders)
         if not layout.patches:
             return rows
-        patched = self._patch_rows(layout).select(*layout.key).distinct()
-        unchanged = join_lookup(rows, patched, layout.key, "left_anti", null_safe=True)
-        changed = self._newest_patch_rows(layout).where(~F.col(_REMOVED)).drop(_REMOVED)
-        return unchanged.unionByName(changed)
+        overridden = self._overridden_keys(layout)
+        unchanged = join_lookup(rows, overridden, layout.key, "left_anti", null_safe=True)
+        return unchanged.unionByName(_without_removals(self._merged_patches(layout)))
 
     def _layout(self, name: str) -> _Layout:
         if name not in self:
@@ -78,19 +92,24 @@ class _Tables:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _patch_rows(self, layout: _Layout) -> DataFrame:
-        schema = StructType.fromJson(layout.schema).add(_REMOVED, "boolean")
+        schema = StructType.fromJson(layout.schema).add(_ACTION, "string")
         patches = (
             self._scan(schema, [folder]).withColumn("_patch", F.lit(number))
             for number, folder in enumerate(layout.patches)
         )
         return reduce(DataFrame.unionByName, patches)
 
-    def _newest_patch_rows(self, layout: _Layout) -> DataFrame:
+    def _overridden_keys(self, layout: _Layout) -> DataFrame:
+        overriding = self._patch_rows(layout).where(F.col(_ACTION).isNotNull())
+        return overriding.groupBy(*layout.key).agg(F.max("_patch").alias("_last_override"))
+
+    def _merged_patches(self, layout: _Layout) -> DataFrame:
+        """One patch with the effect of all."""
         rows = self._patch_rows(layout)
         if len(layout.patches) > 1:
-            newest = rows.groupBy(*layout.key).agg(F.max("_patch").alias("_patch"))
-            rows = join_lookup(rows, newest, [*layout.key, "_patch"], "left_semi", null_safe=True)
-        return rows.drop("_patch")
+            rows = join_lookup(rows, self._overridden_keys(layout), layout.key, null_safe=True)
+            rows = rows.where(F.col("_patch") >= F.coalesce("_last_override", F.lit(0)))
+        return rows.drop("_patch", "_last_override")
 
 
 class Commit(_Tables):
@@ -131,14 +150,14 @@ class Commit(_Tables):
         )
         routed = rows.withColumn(_ROUTE, route).select(_ROUTE, *taken)
         folder = self._write(next(iter(tables)), routed, partition_by=_ROUTE)
-        root, added = Folder(self.spark, self.path), []
-        for name, columns in tables.items():
-            part = f"{folder}/{_ROUTE}={name}"
-            none = rows.select(*columns).limit(0)
-            added.append(
-                self._add(name, none.schema, part) if root.has(part) else self.append(name, none)
-            )
-        return added
+
+        def add(name: str) -> DataFrame:
+            part, no_rows = f"{folder}/{_ROUTE}={name}", rows.select(*tables[name]).limit(0)
+            if Folder(self.spark, self.path).has(part):
+                return self._add(name, no_rows.schema, part)
+            return self.append(name, no_rows)
+
+        return [add(name) for name in tables]
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
@@ -152,16 +171,13 @@ class Commit(_Tables):
         layout = self._matching_layout(name, rows.schema)
         if layout.patches and list(layout.key) != list(key):
             raise ValueError(f"{name} is keyed by {layout.key}, not by {key}")
-        patch = rows.withColumn(_REMOVED, F.lit(False))
+        patch = rows.withColumn(_ACTION, F.lit(_REPLACE))
         if removed is not None:
-            markers = removed.select(*key, F.lit(True).alias(_REMOVED))
-            patch = patch.unionByName(markers, allowMissingColumns=True)
-        earlier = layout.patches
-        if len(earlier) >= MOST_PATCHES:
-            earlier = [self._write(name, self._newest_patch_rows(layout))]
+            removals = removed.select(*key, F.lit(_REMOVE).alias(_ACTION))
+            patch = patch.unionByName(removals, allowMissingColumns=True)
         folder = self._write(name, patch)
-        self._layouts[name] = replace(layout, key=key, patches=[*earlier, folder])
-        return self._scan(patch.schema, [folder]).where(~F.col(_REMOVED)).drop(_REMOVED)
+        self._add_patch(name, dataclasses.replace(layout, key=key), folder)
+        return _without_removals(self._scan(patch.schema, [folder]))
 
     def keep_as(self, name: str, snapshot: str) -> None:
         """Keep a table's present content under another name, without copying it."""
@@ -172,13 +188,25 @@ class Commit(_Tables):
         for name in names:
             self._layouts.pop(name, None)
 
+    def to_manifest(self) -> str:
+        """The JSON text that describes the store with these changes."""
+        tables = {name: dataclasses.asdict(layout) for name, layout in self._layouts.items()}
+        return json.dumps({"marks": self.marks, "tables": tables})
+
     def _add(self, name: str, schema: StructType, folder: str) -> DataFrame:
         layout = self._matching_layout(name, schema)
         if layout.patches:
-            raise ValueError(f"compact {name} before appending, or its upserts would hide new rows")
-        self._layouts[name] = replace(layout, folders=[*layout.folders, folder])
+            self._add_patch(name, layout, folder)
+        else:
+            self._layouts[name] = dataclasses.replace(layout, folders=[*layout.folders, folder])
         return self._scan(schema, [folder])
 
+    def _add_patch(self, name: str, layout: _Layout, folder: str) -> None:
+        earlier = layout.patches
+        if len(earlier) >= MOST_PATCHES:
+            earlier = [self._write(name, self._merged_patches(layout))]
+        self._layouts[name] = dataclasses.replace(layout, patches=[*earlier, folder])
+
     def _matching_layout(self, name: str, schema: StructType) -> _Layout:
         layout = self._layouts.get(name) or _Layout(schema.jsonValue())
         stored = StructType.fromJson(layout.schema)
@@ -196,51 +224,41 @@ class Store(_Tables):
     """The tables in one folder, as of the last commit that this object made or has seen."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, Folder(spark, path).path, {})
+        super().__init__(spark, Folder(spark, path).path, layouts={}, marks={})
         self._manifests = Folder(spark, f"{self.path}/_manifests")
-        self._progress: dict[str, int] = {}
-        self.version = 0
+        self._version = 0
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
         # Manifests are numbered without gaps, so a search finds the last without listing them all.
-        newest, step = self.version, 1
+        newest, step = self._version, 1
         while step:
             if self._manifests.has(_manifest_name(newest + step)):
                 newest, step = newest + step, step * 2
             else:
                 step //= 2
-        if newest > self.version:
+        if newest > self._version:
             manifest = json.loads(self._manifests.read_text(_manifest_name(newest)))
             self._layouts = {name: _Layout(**at) for name, at in manifest["tables"].items()}
-            self._progress, self.version = manifest["progress"], newest
-
-    def last_batch(self, stream: str) -> int:
-        """The number of a stream's last committed micro-batch, or -1."""
-        return self._progress.get(stream, -1)
+            self.marks, self._version = manifest["marks"], newest
 
     @contextmanager
-    def commit(self, progress: Mapping[str, int] | None = None) -> Iterator[Commit]:
-        """Make everything that the block writes visible at once, unless the block raises.
-
-        ``progress`` records which micro-batch of which stream the changes come from.
-        """
+    def commit(self) -> Iterator[Commit]:
+        """Make everything that the block writes visible at once, unless the block raises."""
         self.refresh()
-        version, layouts = self.version + 1, dict(self._layouts)
-        yield Commit(self.spark, self.path, layouts)
-        manifest = {
-            "progress": {**self._progress, **(progress or {})},
-            "tables": {name: asdict(layout) for name, layout in layouts.items()},
-        }
-        self._manifests.create_text(_manifest_name(version), json.dumps(manifest))
+        version = self._version + 1
+        commit = Commit(self.spark, self.path, self._layouts, self.marks)
+        yield commit
+        self._manifests.create_text(_manifest_name(version), commit.to_manifest())
         self.refresh()
 
     def seed(self, name: str, rows: DataFrame) -> None:
         """Store the rows as a table's starting point, unless an earlier run has done so."""
+        self.refresh()
         if name not in self:
             with self.commit() as commit:
-                commit.append(name, rows)
+                commit.replace(name, rows)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain Parquet folder, with its appends and upserts folded in."""
@@ -254,13 +272,17 @@ class Store(_Tables):
             raise ValueError(f"{name} is spread over several folders; compact it first")
         return f"{self.path}/{layout.folders[0]}"
 
-    def live_folders(self) -> list[str]:
+    def live_folders(self) -> set[str]:
         """The data folders that current tables need, for a retention job to leave alone."""
-        return sorted(
+        return {
             f"{self.path}/{folder}"
             for layout in self._layouts.values()
             for folder in (*layout.folders, *layout.patches)
-        )
+        }
+
+
+def _without_removals(patch: DataFrame) -> DataFrame:
+    return patch.where(~F.col(_ACTION).eqNullSafe(_REMOVE)).drop(_ACTION)
 
 
 def _manifest_name(version: int) -> str:

@@ -15,10 +15,7 @@ from tillwatch.streaming.sink import StreamJob
 def correct_orders(
     changes: DataFrame, store: Store, summaries: Sequence[Summary] = ()
 ) -> StreamJob:
-    """Keep the store's ``bronze_orders`` and the given summaries in step with the changes.
-
-    Pass the same summaries on every run against a store, as one that is left out falls behind.
-    """
+    """Keep the store's ``bronze_orders`` and the given summaries in step with the changes."""
     open_summaries(store, summaries)
     return StreamJob(changes, store, "order_changes", partial(apply_changes, summaries=summaries))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.sources.files import Folder
 from tillwatch.sources.store import Commit, Store
 
 # Without a watermark the state grows with the keys, so it belongs on disk and not on the heap.
@@ -40,9 +41,13 @@ class StreamJob:
 
         State is kept in RocksDB, unless the session chooses otherwise.
         """
+        checkpoints = Folder(self.store.spark, f"{self.store.path}/_checkpoints")
+        if self.last_batch() >= 0 and not checkpoints.has(self.name):
+            # Spark would number its batches from zero again, and new rows would be skipped.
+            raise FileNotFoundError(f"{checkpoints.path} has lost the checkpoint of {self.name}")
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.path}/_checkpoints/{self.name}")
+            .option("checkpointLocation", f"{checkpoints.path}/{self.name}")
             .foreachBatch(self._write)
             .trigger(**trigger)
         )
@@ -66,19 +71,28 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if self.store.last_batch(self.name) < 0:
+        if self.last_batch() < 0:
             with self.store.commit() as commit:
                 self.apply(commit, self.store.spark.createDataFrame([], self.stream.schema))
 
+    def last_batch(self) -> int:
+        """The number of the last micro-batch that was committed, or -1."""
+        self.store.refresh()
+        return self.store.marks.get(self._mark, -1)
+
+    @property
+    def _mark(self) -> str:
+        return f"{self.name}.last_batch"
+
     def _write(self, batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
             # Spark saves a batch's state as the batch is read, so a skipped one is read too.
             batch.count()
-            self.store.refresh()
-            if number > self.store.last_batch(self.name):
-                with self.store.commit({self.name: number}) as commit:
+            if number > self.last_batch():
+                with self.store.commit() as commit:
                     self.apply(commit, batch)
+                    commit.marks[self._mark] = number
         finally:
             batch.unpersist()
 
