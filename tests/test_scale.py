@@ -47,6 +47,12 @@ def test_a_lookup_spreads_a_hot_key(spark, shuffled, hot_key):
     assert largest_task_share(join_lookup(rows, lookup, ["key"]).checkpoint()) < 0.2
 
 
+def test_many_frequent_keys_do_not_inflate_the_lookup(spark, as_if_large):
+    evenly = spark.range(10_000).select((F.col("id") % 100).alias("key"))
+    assert find_hot_keys(evenly, ["key"]) == {}
+    assert sum(find_hot_keys(skewed(spark, 10_000), ["key"]).values()) == 32
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row_even_if_the_key_types_differ(spark, as_if_large, how):
     rows = skewed(spark, 3000).unionByName(skewed(spark, 20, hot_key=None))
@@ -98,11 +104,19 @@ def test_peers_are_counted_exactly_and_a_mass_tie_is_spread(spark, shuffled):
         (F.rank().over(home.orderBy(F.desc("amount"))) - 1).cast("long").alias("peers_above"),
         (F.rank().over(home.orderBy("amount")) - 1).cast("long").alias("peers_below"),
     )
-    actual = count_peers(rows, "country", "amount", "id")
+    actual = count_peers(rows, "country", "amount")
     assert_same_table(actual, expected)
     assert largest_task_share(actual) < 0.3
 
 
+def test_spark_splits_the_mass_tie_of_a_lazy_ranking(spark, shuffled, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = skewed(spark, 100_000).select(F.md5(F.col("id").cast("string")), "key")
+    ranked = count_peers(rows.withColumn("country", F.lit("Peru")), "country", "key", lazy=True)
+    assert "skew=true" in final_plan(ranked)
+
+
 def test_copies_unfold_to_the_rows_they_came_from_over_many_tasks(spark):
     rows = skewed(spark, 20_001, hot_key=None).drop("id")
     unfolded = unfold_copies(fold_copies(rows), chunk_rows=100)

@@ -107,7 +107,11 @@ def customer_leakage(account_totals: DataFrame) -> DataFrame:
 
 
 def leakage_ranking(
-    customers: DataFrame, policy: AuditPolicy = DEFAULT_POLICY, *, worst_is_high: bool = False
+    customers: DataFrame,
+    policy: AuditPolicy = DEFAULT_POLICY,
+    *,
+    worst_is_high: bool = False,
+    lazy: bool = False,
 ) -> DataFrame:
     """Add a rank, a percentile and a band by ``total_leakage`` within each ``country``.
 
@@ -115,11 +119,12 @@ def leakage_ranking(
     follows the rank, so that the High band holds the *smallest* leakages: that is how the published
     table is defined. With ``worst_is_high`` the percentile runs the other way and the rank stays.
 
-    ``customers`` is read more than once, so materialize it if it is costly to compute.
+    ``customers`` is read more than once, so materialize it if it is costly to compute. With
+    ``lazy`` it is not read at all until the result is, as a view requires.
     """
     ahead = F.col("peers_below" if worst_is_high else "peers_above")
     others = F.greatest(F.col("peers") - 1, F.lit(1))
-    return count_peers(customers, "country", "total_leakage", "customer_id").select(
+    return count_peers(customers, "country", "total_leakage", lazy=lazy).select(
         *customers.columns,
         (F.col("peers_above") + 1).alias("leakage_rank_in_country"),
         percent(ahead, others).cast("double").alias("leakage_percentile"),

@@ -54,13 +54,13 @@ def clip_price_outliers(items: DataFrame, deviations: int = 3) -> DataFrame:
     """
     if deviations < 1:
         raise ValueError("less than one standard deviation could remove every price")
-    remaining = materialize(
+    prices = materialize(
         items.where(F.col("product_id").isNotNull() & (F.col("unit_price_usd") > 0))
         .groupBy("product_id", (F.col("unit_price_usd") * 100).cast("decimal(10,0)").alias("cents"))
         .agg(F.count("*").alias("lines"))
     )
-    hot = find_hot_keys(remaining, ["product_id"])
-    passes = []
+    hot = find_hot_keys(prices, ["product_id"])
+    remaining, passes, cents = prices, [], F.col("cents")
     for number in count():
         moments, seen = materialize_and_measure(
             _price_moments(remaining, deviations), unsettled=F.count_if("has_outliers")
@@ -68,10 +68,11 @@ def clip_price_outliers(items: DataFrame, deviations: int = 3) -> DataFrame:
         passes.append(moments.withColumn("passes_before", F.lit(number)))
         if not seen["unsettled"]:
             break
-        remaining = materialize(
-            join_lookup(remaining, moments.where("has_outliers"), ["product_id"], "inner", hot=hot)
-            .where(~_is_outlier(F.col("cents"), deviations))
-            .select(*remaining.columns)
+        remaining = (
+            join_lookup(prices, moments.where("has_outliers"), ["product_id"], "inner", hot=hot)
+            .where(cents.between(F.col("lowest"), F.col("highest")))
+            .where(~_is_outlier(cents, deviations))
+            .select(*prices.columns)
         )
 
     # Every pass shrinks a product's count, sum and range, so the extremes are its last pass.

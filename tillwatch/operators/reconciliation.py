@@ -11,6 +11,7 @@ from tillwatch.functions.money import fraction, or_zero, percent, rounded, total
 from tillwatch.functions.rules import first_label
 from tillwatch.functions.text import ignoring_case_and_padding
 from tillwatch.operators.pricing import list_prices
+from tillwatch.operators.silver import audit_order_items
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.joins import find_hot_keys, join_lookup
 
@@ -61,7 +62,7 @@ def revenue_gap_by_product(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def revenue_waterfall(
-    audited_orders: DataFrame, audited_items: DataFrame, products: DataFrame
+    audited_orders: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each month's revenue at six stages, from catalog value down to the amount billed.
 
@@ -70,11 +71,8 @@ def revenue_waterfall(
     """
     dated = audited_orders.withColumn("order_month", month_of("order_time"))
     months = dated.groupBy("order_id").agg(F.min("order_month").alias("order_month"))
-    lines = audited_items.select(
-        "order_id", "product_id", "quantity", "expected_linetotal_usd", "line_total_usd"
-    )
     sales = (
-        join_lookup(lines, months, ["order_id"])
+        audit_order_items(join_lookup(items, months, ["order_id"]))
         .groupBy("order_month", "product_id")
         .agg(
             F.sum("quantity").alias("units"),

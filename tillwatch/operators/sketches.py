@@ -1,4 +1,8 @@
-"""Estimates from summaries of bounded size, which each task builds and Spark then merges."""
+"""Estimates from summaries of bounded size, which each task builds and Spark then merges.
+
+Sketches of orders and lines are merged in two steps. In one, the last task of a large group would
+receive a sketch from every task that read the table.
+"""
 
 from collections.abc import Sequence
 
@@ -10,15 +14,18 @@ from tillwatch.functions.clock import month_of
 from tillwatch.operators.gold import ACCOUNT_KEY
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.joins import join_lookup
+from tillwatch.scale.lineage import materialize
 
-_RANK_ACCURACY = 10_000
+_SKETCH_MERGERS = 256
 _MICROS = 1_000_000
-# 2**14 entries count exactly up to that many, and with a standard error of 0.8% beyond.
+# With 2**14 entries, quantiles and distinct counts are exact up to that many values. Beyond, ranks
+# are within 0.02% and counts have a standard error of 0.8%.
 _LOG_SKETCH_ENTRIES = 14
-# Counts are too high by at most 3.5 / 2**14 of all lines.
+# Counts of frequent products are too high by at most 0.03% of all lines.
 _PRODUCTS_TRACKED = 10_000
-_SKETCH_MERGERS = 256
+# A country is summarized by 2**8 - 1 quantiles, each within 1 / 2,000 in rank.
 _LOG_QUANTILE_MARKS = 8
+_MARK_ACCURACY = 2_000
 
 
 def leakage_quantiles(
@@ -26,16 +33,19 @@ def leakage_quantiles(
     percentiles: Sequence[int] = (50, 90, 99),
     policy: AuditPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Per channel, quantiles of the leakage of under-billed orders, within 0.01% in rank."""
-    # The sketch holds doubles. Whole millionths of a dollar pass through it unchanged.
+    """Per channel, quantiles of the leakage of under-billed orders. Each is an actual leakage."""
     micros = (F.col("discount_diff_usd") * _MICROS).cast("long")
-    shares = [percentile / 100 for percentile in percentiles]
+    entries = 2**_LOG_SKETCH_ENTRIES
+    merged = F.kll_merge_agg_bigint("sketch", entries)
+    shares = F.lit([percentile / 100 for percentile in percentiles])
     sketched = (
-        audited_orders.where(rules.is_under_billed(policy))
+        _with_merger(audited_orders.where(rules.is_under_billed(policy)))
+        .groupBy("source", "merger")
+        .agg(F.count("*").alias("orders"), F.kll_sketch_agg_bigint(micros, entries).alias("sketch"))
         .groupBy("source")
         .agg(
-            F.count("*").alias("under_billed_orders"),
-            F.percentile_approx(micros, shares, _RANK_ACCURACY).alias("quantiles"),
+            F.sum("orders").alias("under_billed_orders"),
+            F.kll_sketch_get_quantile_bigint(merged, shares).alias("quantiles"),
         )
     )
     in_dollars = {
@@ -52,13 +62,18 @@ def affected_customer_sketches(audited_orders: DataFrame) -> DataFrame:
 
     A merged theta sketch depends only on the set of ids, not on their order or their repeats.
     """
+    flagged = audited_orders.dropna(subset=["customer_id", "order_time"]).where(rules.is_flagged())
     return (
-        audited_orders.dropna(subset=["customer_id", "order_time"])
-        .where(rules.is_flagged())
-        .groupBy(month_of("order_time").alias("order_month"), "source")
+        _with_merger(flagged)
+        .groupBy(month_of("order_time").alias("order_month"), "source", "merger")
         .agg(
-            F.count("*").alias("flagged_orders"),
-            F.theta_sketch_agg("customer_id", _LOG_SKETCH_ENTRIES).alias("customers"),
+            F.count("*").alias("orders"),
+            F.theta_sketch_agg("customer_id", _LOG_SKETCH_ENTRIES).alias("sketch"),
+        )
+        .groupBy("order_month", "source")
+        .agg(
+            F.sum("orders").alias("flagged_orders"),
+            F.theta_union_agg("sketch", _LOG_SKETCH_ENTRIES).alias("customers"),
         )
     )
 
@@ -81,16 +96,14 @@ def affected_customers(sketches: DataFrame) -> DataFrame:
 def frequent_mismatch_products(audited_items: DataFrame, share: float = 0.005) -> DataFrame:
     """The products that have at least ``share`` of all mispriced lines, with estimated counts.
 
-    The sketch never counts too low, so no such product is missed. Sketches are merged in two
-    steps, which keeps the last task from receiving one for every task that read the lines.
+    The sketch never counts too low, so no such product is missed.
     """
     if not 10 / _PRODUCTS_TRACKED <= share <= 1:
         raise ValueError(f"a share of {share} is outside what the sketch can resolve")
     most_returned = int(2 / share)
+    mispriced = audited_items.where(F.col("price_status") == rules.PRICE_MISMATCH)
     sketches = (
-        audited_items.where(F.col("price_status") == rules.PRICE_MISMATCH)
-        .where(F.col("product_id").isNotNull())
-        .select("product_id", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        _with_merger(mispriced.where(F.col("product_id").isNotNull()))
         .groupBy("merger")
         .agg(
             F.count("*").alias("lines"),
@@ -120,11 +133,11 @@ def leakage_percentiles(customers: DataFrame, policy: AuditPolicy = DEFAULT_POLI
     levels, level = customers.withColumn("level", as_double), F.col("level")
     countries = levels.groupBy("country").agg(
         F.count("*").alias("peers"),
-        F.percentile_approx(level, shares, _RANK_ACCURACY).alias("marks"),
+        F.percentile_approx(level, shares, _MARK_ACCURACY).alias("marks"),
     )
     placed = join_lookup(
         levels.select(*ACCOUNT_KEY, "total_leakage", level, F.lit(0).alias("passed")),
-        countries,
+        materialize(countries),
         ["country"],
         null_safe=True,
     )
@@ -143,3 +156,7 @@ def leakage_percentiles(customers: DataFrame, policy: AuditPolicy = DEFAULT_POLI
         (100 * ahead / scale).alias("leakage_percentile"),
         rules.percentile_band(ahead, scale, policy).alias("risk_category"),
     )
+
+
+def _with_merger(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)

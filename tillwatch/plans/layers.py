@@ -84,7 +84,7 @@ class Layers:
 
     @cached_property
     def gold_customer_leakage_ranked(self) -> DataFrame:
-        return gold.leakage_ranking(self.customer_leakage, self.policy)
+        return gold.leakage_ranking(self.customer_leakage, self.policy, lazy=self._live)
 
     @cached_property
     def customer_leakage(self) -> DataFrame:

@@ -51,7 +51,7 @@ def list_to_billed_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue at every stage from catalog value to the amount billed."""
     layers = open_layers(spark, data_dir)
     return reconciliation.revenue_waterfall(
-        layers.silver_orders, layers.silver_order_items, layers.bronze.products
+        layers.silver_orders, layers.bronze.order_items, layers.bronze.products
     )
 
 

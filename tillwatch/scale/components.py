@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _pull_together(edges: DataFrame, may_be_hot: bool) -> DataFrame:
     """One pass. No edge is ``moved`` once every component is a star around its smallest id."""
-    hot = {end: find_hot_keys(edges, [end]) if may_be_hot else [] for end in edges.columns}
+    hot = {end: find_hot_keys(edges, [end]) if may_be_hot else {} for end in edges.columns}
 
     # Large star: an edge's low end is replaced by that node's own smallest neighbour.
     onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")

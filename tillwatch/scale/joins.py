@@ -1,6 +1,7 @@
 """Joins that match null with null, and joins that spread a hot key over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from pyspark.sql.types import DataType, StringType
 
 from tillwatch.session import shuffle_partitions
 
+# A key with fewer rows than this is no burden for one task, whatever its share.
 HOT_KEY_ROWS = 20_000
-_MOST_HOT_KEYS = 1_000
 SAMPLE_SHARE = 0.002
-_SALTS_PER_PARTITION = 4
+
+_MOST_HOT_KEYS = 1_000
+# Several slices hash to the same partition, so each is kept well below a partition's fair load.
+_SLICES_PER_PARTITION = 8
 _SALT = "_salt"
 
 
@@ -24,27 +28,30 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def salt_count(rows: DataFrame) -> int:
-    """Enough salts to load all shuffle partitions evenly, although some hash to the same one."""
-    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """``slice_hot_keys`` for a sample of the key columns."""
+    sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
+    return slice_hot_keys(sample, keys, F.lit(1), at_least=HOT_KEY_ROWS * SAMPLE_SHARE)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys, going by a sample of the key columns.
+def slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], weight: Column, at_least: float = 0
+) -> dict[int, int]:
+    """For the hash of each heavy key, the number of slices that its share of the weight needs.
 
-    The list only decides where rows are sent, never what a join returns. Its length is capped,
-    so a frequent key that it leaves out holds under a thousandth of the rows.
+    This only decides where rows are sent, never what a join returns. The number of keys is capped,
+    so a heavy key that is left out holds under a thousandth of the weight.
     """
-    frequent = (
-        rows.select(*keys)
-        .sample(SAMPLE_SHARE, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_KEYS)
+    heaviest = (
+        rows.rollup(F.xxhash64(*keys))
+        .agg(F.sum(weight).alias("weight"))
+        .where(F.col("weight") >= at_least)
+        .orderBy(F.desc("weight"))
     )
-    return [row.key_hash for row in frequent.collect()]
+    weights = dict(heaviest.take(_MOST_HOT_KEYS + 1))
+    overall = weights.pop(None, 0)
+    per_slice = overall / (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return {key: ceil(load / per_slice) for key, load in weights.items() if load > per_slice}
 
 
 def join_lookup(
@@ -54,14 +61,14 @@ def join_lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, without sending a hot key to one task.
 
-    The rows of a hot key are salted over all shuffle partitions and its lookup row is copied for
-    each salt. Spark's own skew handling does not cover this case, since it leaves a join alone
-    if one side comes straight from an aggregation on the join key. Whether the lookup is small
-    enough to broadcast is left to Spark's size check.
+    The rows of a hot key are salted into slices, and its lookup row is copied for each slice.
+    Spark's own skew handling does not cover this case, since it leaves a join alone if one side
+    comes straight from an aggregation on the join key. The copies add at most eight rows for each
+    shuffle partition, so whether to broadcast the lookup is left to Spark's size check.
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
@@ -76,12 +83,13 @@ def join_lookup(
     if not hot or any(_is_collated(rows.schema[key].dataType) for key in keys):
         return join(rows, lookup, list(keys), how)
 
-    ways = salt_count(rows)
-    is_hot = _key_hash(rows, keys).isin(*hot)
+    key_hash = _key_hash(rows, keys)
+    is_hot = key_hash.isin(*hot)
+    slices = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key_hash]
     # Content spreads different rows and the partition spreads identical ones. Unlike a random
     # number, neither changes when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
     salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(all_salts))
     return join(salted, copied, [*keys, _SALT], how).drop(_SALT)

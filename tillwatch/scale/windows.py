@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.scale.joins import join_null_safe, salt_count
+from tillwatch.scale.joins import join_lookup, join_null_safe, slice_hot_keys
 from tillwatch.scale.lineage import materialize
 from tillwatch.session import shuffle_partitions
 
@@ -44,34 +44,28 @@ def window_in_parts(
     )
 
 
-def count_peers(rows: DataFrame, group: str, amount: str, identity: str) -> DataFrame:
+def count_peers(rows: DataFrame, group: str, amount: str, *, lazy: bool = False) -> DataFrame:
     """Add the size of each row's group, and how many of its rows have a larger or smaller amount.
 
     The new columns are ``peers``, ``peers_above`` and ``peers_below``. Null is the smallest amount.
 
-    Only distinct amounts are windowed. They are whole cents, so a part holds 10,000 at most.
-    Rows that tie, as most customers do at zero, fetch their counts under a salt made from
-    ``identity``; an amount has no more salts than ``salt_count``.
+    Only distinct amounts are windowed. They are whole cents, so a part holds 10,000 at most. A mass
+    of rows that tie, as most customers do at zero, is looked for now and then salted.
+    With ``lazy`` nothing runs now, and splitting the tie is left to Spark's adaptive join.
     """
-    salt = F.pmod(F.xxhash64(identity), F.lit(salt_count(rows)))
-    salted = rows.withColumn("_salt", salt)
-    amounts = (
-        salted.groupBy(group, amount)
-        .agg(F.count("*").alias("ties"), F.collect_set("_salt").alias("salts"))
-        .withColumn(_PART, F.floor(F.col(amount) / _RANKED_PART_USD))
-    )
-    ties = F.col("ties")
+    keys, ties = [group, amount], F.col("count")
+    part = F.floor(F.col(amount) / _RANKED_PART_USD)
+    amounts = rows.groupBy(keys).count().withColumn(_PART, part)
     counts = _window_over_parts(
         amounts, [group], [amount], running={"up_to": ties}, overall={"peers": ties}, following={}
     ).select(
-        group,
-        amount,
+        *keys,
         "peers",
         (F.col("peers") - F.col("up_to")).alias("peers_above"),
         (F.col("up_to") - ties).alias("peers_below"),
-        F.explode("salts").alias("_salt"),
     )
-    return join_null_safe(salted, counts, [group, amount, "_salt"]).drop("_salt")
+    hot = {} if lazy else slice_hot_keys(amounts, keys, ties)
+    return join_lookup(rows, counts, keys, null_safe=True, hot=hot)
 
 
 def _window_over_parts(
