@@ -146,6 +146,19 @@ def test_views_follow_the_tables_and_return_in_a_new_session(spark, store):
     assert tuples(later.sql(units)) == [(4,)]
 
 
+def test_a_database_reads_its_own_latest_publication(spark, tmp_path):
+    def publish(session, name, product_id):
+        database = Database(Store(session, str(tmp_path / name)), name)
+        database.publish(bronze_of(session, products=[{"product_id": product_id}]))
+        return database
+
+    first, second = publish(spark, "first_shop", 1), publish(spark, "second_shop", 2)
+    assert tuples(second.read("silver_products"), "product_id") == [(2,)]
+    assert tuples(first.read("silver_products"), "product_id") == [(1,)]
+    publish(spark.newSession(), "first_shop", 3)
+    assert tuples(first.read("silver_products"), "product_id") == [(3,)]
+
+
 def test_a_database_name_cannot_carry_sql(store):
     with pytest.raises(ValueError):
         Database(store, "billing LOCATION 'elsewhere'")

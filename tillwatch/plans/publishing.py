@@ -15,6 +15,9 @@ from tillwatch.sources.tables import Bronze
 TABLE_NAMES = tuple(table.bronze_name for table in BRONZE_TABLES)
 PUBLISHED_NAMES = (*TABLE_NAMES, *VIEW_NAMES)
 
+# A session setting that records what the published names stand for at present.
+_ATTACHED = "tillwatch.attached"
+
 
 class Database:
     """A catalog database whose four bronze tables are kept in a store.
@@ -58,6 +61,7 @@ class Database:
             rows.createOrReplaceTempView(table.bronze_name)
         for view in VIEW_NAMES:
             getattr(layers, view).createOrReplaceTempView(view)
+        self._spark.conf.set(_ATTACHED, self._definition())
 
     def read(self, name: str) -> DataFrame:
         """A published table or view in full, with the latest changes to the stored tables."""
@@ -77,7 +81,15 @@ class Database:
         )
         return reduce(DataFrame.unionByName, counts)
 
+    def _definition(self) -> str:
+        revisions = [self._store.revision(table) for table in TABLE_NAMES]
+        return repr((self.name, self._policy, self._analysis_date, revisions))
+
     def _refresh(self) -> None:
+        """The names may be undefined, taken by another database, or behind a newer publication."""
+        self._store.refresh()
+        if self._spark.conf.get(_ATTACHED, None) != self._definition():
+            self.attach()
         for table in TABLE_NAMES:
             self._spark.catalog.refreshTable(table)
 

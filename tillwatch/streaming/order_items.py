@@ -82,8 +82,10 @@ def keep_unmatched_orders(orders: DataFrame, items: DataFrame, store: Store) ->
 
     def update(commit: Commit, changed: DataFrame) -> None:
         matched = F.col("missing_side").isNull()
-        commit.upsert(
-            UNMATCHED_ORDERS, changed.where(~matched), ["order_id"], removed=changed.where(matched)
-        )
+        key, cleared = ["order_id"], None
+        if UNMATCHED_ORDERS in commit:
+            # Most ids are matched without ever being listed, and need no removal.
+            cleared = changed.where(matched).join(commit.read(UNMATCHED_ORDERS), key, "left_semi")
+        commit.upsert(UNMATCHED_ORDERS, changed.where(~matched), key, removed=cleared)
 
     return StreamJob(seen, store, UNMATCHED_ORDERS, update)
