@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import final_plan, tuples
 from tillwatch.sources import store as store_module
 from tillwatch.sources.store import MissingTableError, Store
 
@@ -79,6 +79,21 @@ def test_upserts_and_appends_agree_with_a_list_through_compaction(store, pairs,
     assert Counter(tuples(store.spark.read.parquet(store.location("table")))) == Counter(expected)
 
 
+def test_reading_by_key_sees_patches_and_nulls_and_narrows_the_scan(store, pairs):
+    store.seed("table", pairs((None, 0), (1, 0), (2, 0), (3, 0), (3, 0), (4, 0)))
+    plan = final_plan(store.read_matching("table", pairs((2, 0), (3, 0)).select("key")))
+    assert "GreaterThanOrEqual(key,2), LessThanOrEqual(key,3)" in plan
+
+    with store.commit() as commit:
+        commit.upsert("table", pairs((1, 1), (2, 1)), ["key"], removed=pairs((4, None)))
+    keys = pairs(*((key, 0) for key in (None, 1, 3, 3, 4))).select("key")
+    matching = tuples(store.read_matching("table", keys))
+    assert Counter(matching) == {(None, 0): 1, (1, 1): 1, (3, 0): 2}
+    assert tuples(store.read_matching("table", keys.limit(0))) == []
+    still_zero = store.read_matching("table", pairs((0, 0)).select("value"))
+    assert Counter(tuples(still_zero)) == {(None, 0): 1, (3, 0): 2}
+
+
 def test_routing_gives_each_table_its_rows_and_columns_even_if_it_gets_none(store, pairs):
     route = F.when(F.col("key") == 1, "ones").otherwise("others")
     tables = {"ones": ["value"], "others": ["key", "value"], "unused": ["key"]}

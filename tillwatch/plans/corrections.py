@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillwatch.operators.changes import audit_versions, latest_changes, newer_than, number_versions
 from tillwatch.plans.summaries import Summary
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
-from tillwatch.scale.joins import join_lookup
 from tillwatch.schemas import ORDERS
 from tillwatch.session import run_together
 from tillwatch.sources.store import Commit, Store
@@ -47,11 +46,11 @@ def apply_changes(commit: Commit, changes: DataFrame, summaries: Sequence[Summar
     """
     latest = latest_changes(changes)
     if APPLIED_CHANGES in commit:
-        latest = newer_than(latest, commit.read(APPLIED_CHANGES))
+        latest = newer_than(latest, commit.read_matching(APPLIED_CHANGES, changes.select(_KEY)))
     effective = commit.upsert(APPLIED_CHANGES, latest, _KEY)
 
     withdrawn = F.col("is_deleted")
-    old = join_lookup(commit.read(ORDERS.bronze_name), effective.select(_KEY), _KEY, "left_semi")
+    old = commit.read_matching(ORDERS.bronze_name, effective.select(_KEY))
     new = effective.where(~withdrawn).select(*ORDERS.columns)
     added, removed = run_together(
         commit.spark,
@@ -71,8 +70,7 @@ def extend_history(
     """Fit the changes between the stored versions of their orders. Other orders are not written."""
     versions = audit_versions(changes, policy)
     if ORDER_HISTORY in commit:
-        touched = changes.select(_KEY).distinct()
-        stored = join_lookup(commit.read(ORDER_HISTORY), touched, _KEY, "left_semi")
+        stored = commit.read_matching(ORDER_HISTORY, changes.select(_KEY))
         versions = versions.unionByName(stored.select(*versions.columns))
     commit.upsert(ORDER_HISTORY, number_versions(versions), ["change_id"])
 

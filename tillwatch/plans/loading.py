@@ -91,6 +91,7 @@ def append_orders(store: Store, lines: DataFrame) -> DataFrame:
     The rest are quarantined with their outcome. Orders, quarantine and log change in one commit,
     so a file is either loaded and logged or will be picked up by the next run.
     """
+    store.refresh()
     if ORDER_LOAD_LOG in store:
         logged = store.read(ORDER_LOAD_LOG).select("file_name")
         lines = join_lookup(lines, logged, ["file_name"], "left_anti")
@@ -171,11 +172,12 @@ def _judge_order_records(store: Store, records: DataFrame) -> DataFrame:
     difference how the files are divided between runs.
     """
     key, place = [ORDERS.key], F.struct(*_PLACE)
-    history = records.where(is_valid()).groupBy(key).agg(F.min(place).alias("first_place"))
+    valid = records.where(is_valid())
+    history = valid.groupBy(key).agg(F.min(place).alias("first_place"))
     for flag, name in (("is_stored", ORDERS.bronze_name), ("was_delivered", DELIVERED_ORDERS)):
         if name in store:
-            found = store.read(name).select(*key, F.lit(True).alias(flag)).distinct()
-            history = history.join(found, key, "left")
+            found = store.read_matching(name, valid.select(key)).select(key).distinct()
+            history = history.join(found.withColumn(flag, F.lit(True)), key, "left")
         else:
             history = history.withColumn(flag, F.lit(None).cast("boolean"))
     outcomes = {

@@ -18,7 +18,6 @@ from tillwatch.operators.totals import (
     scale_order_totals,
 )
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
-from tillwatch.scale.joins import join_null_safe
 from tillwatch.sources.store import Commit
 
 CHANNEL_ABUSE = "channel_abuse"
@@ -57,9 +56,7 @@ class Summary:
         if removed is not None:
             parts = parts.unionByName(scale_order_totals(self._totals(removed), -1))
         if self._totals_name in commit:
-            stored = commit.read(self._totals_name)
-            touched = join_null_safe(stored, parts.select(keys), keys, "left_semi")
-            parts = parts.unionByName(touched)
+            parts = parts.unionByName(commit.read_matching(self._totals_name, parts.select(keys)))
         combined = parts.groupBy(keys).agg(*combined_order_measures())
         totals = commit.upsert(self._totals_name, combined, keys)
         has_orders = F.col("total_orders") > 0

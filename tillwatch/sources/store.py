@@ -11,7 +11,7 @@ applied by a join when the table is read, until ``Store.compact`` rewrites the t
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
@@ -74,13 +74,34 @@ class _Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned frame."""
-        layout = self._layout(name)
-        rows = self._scan(StructType.fromJson(layout.schema), layout.folders)
+        return self._read(self._layout(name), narrow=lambda rows: rows)
+
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that agree with a row of ``keys`` in its columns, nulls included.
+
+        The range of the first column reaches the scan, so a batch that touches only recent ids or
+        days skips the files that hold older ones.
+        """
+        first = F.col(keys.columns[0])
+        bounds = keys.agg(F.min(first), F.max(first), F.bool_or(first.isNull()))
+        low, high, has_null = bounds.first()
+        in_range = first.between(low, high) | (first.isNull() & F.lit(bool(has_null)))
+        wanted = keys.distinct()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            nearby = rows.where(in_range)
+            return join_lookup(nearby, wanted, keys.columns, "left_semi", null_safe=True)
+
+        return self._read(self._layout(name), narrow)
+
+    def _read(self, layout: _Layout, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rows are narrowed before patches are applied, so that only those wanted are joined."""
+        rows = narrow(self._scan(StructType.fromJson(layout.schema), layout.folders))
         if not layout.patches:
             return rows
         overridden = self._overridden_keys(layout)
         unchanged = join_lookup(rows, overridden, layout.key, "left_anti", null_safe=True)
-        return unchanged.unionByName(_without_removals(self._merged_patches(layout)))
+        return unchanged.unionByName(narrow(_without_removals(self._merged_patches(layout))))
 
     def _layout(self, name: str) -> _Layout:
         if name not in self:

@@ -40,7 +40,7 @@ def ingest_item_files(
         )
         if ITEM_FILE_LOG in commit:
             # A line archive may deliver one file's lines over several batches.
-            begun = commit.read(ITEM_FILE_LOG).join(log, "file_name", "left_semi")
+            begun = commit.read_matching(ITEM_FILE_LOG, records.select("file_name"))
             sums = (F.sum(figure).alias(figure) for figure in log.columns[1:])
             log = log.unionByName(begun).groupBy("file_name").agg(*sums)
         commit.upsert(ITEM_FILE_LOG, log, ["file_name"])

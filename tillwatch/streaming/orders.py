@@ -16,7 +16,6 @@ from tillwatch.operators.silver import audit_orders
 from tillwatch.operators.totals import match_customers, order_totals
 from tillwatch.plans.summaries import DAILY_ABUSE, daily_abuse
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
-from tillwatch.scale.joins import join_lookup
 from tillwatch.sources.store import Commit, Store
 from tillwatch.streaming.sink import StreamJob, first_arrivals
 
@@ -73,13 +72,11 @@ def keep_discount_bursts(
     """
 
     def update(commit: Commit, arrived: DataFrame) -> None:
-        earlier = commit.read(DISCOUNTED_ORDERS) if DISCOUNTED_ORDERS in commit else None
-        new = commit.append(DISCOUNTED_ORDERS, arrived)
-        known = new.withColumn("is_new", F.lit(True))
-        if earlier is not None:
-            buyers = new.select("customer_id").distinct()
-            theirs = join_lookup(earlier, buyers, ["customer_id"], "left_semi")
-            known = known.unionByName(theirs.withColumn("is_new", F.lit(False)))
+        known = arrived.withColumn("is_new", F.lit(True))
+        if DISCOUNTED_ORDERS in commit:
+            earlier = commit.read_matching(DISCOUNTED_ORDERS, arrived.select("customer_id"))
+            known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        commit.append(DISCOUNTED_ORDERS, arrived)
         runs = trace_runs(known, rule, containing=F.col("is_new"))
         # A stored burst that has been extended or joined began at one of these earlier orders.
         outgrown = runs.where(~F.col("is_new")).select("customer_id", "order_time").distinct()
