@@ -220,6 +220,18 @@ def test_effects_are_the_same_when_there_are_too_many_to_solve_directly(spark, s
     assert_effects(effects.factor_effects(orders, most_direct_levels=10), shop_dir)
 
 
+def test_a_single_factor_has_its_effects_shrunk_by_the_penalty(spark):
+    orders = [
+        dict(device=device, subtotal_usd=leakage, discount_pct=0, total_usd=0)
+        for device, leakage in (("app", 30), (None, 10))
+    ]
+    audited = audit_orders(bronze_of(spark, orders=orders).orders)
+    result = effects.factor_effects(audited, ["device"], penalty=0.5)
+    found = {(factor, value): effect for factor, value, _, effect in tuples(result)}
+    expected = {("device", "app"): 5, ("device", None): -5, ("intercept", None): 20}
+    assert found == pytest.approx(expected)
+
+
 def test_every_order_row_gets_a_finite_anomaly_score(spark, any_dir):
     result = models.order_anomaly_scores(spark, any_dir).toArrow()
     orders = duck(any_dir, "SELECT order_id, customer_id, order_time, total_usd FROM bronze_orders")

@@ -72,10 +72,10 @@ def score_anomalies(signals: DataFrame) -> DataFrame:
     """Turn ``order_signals`` into an ``anomaly_score`` and the ``main_signal`` behind it."""
     names = [name for name in signals.columns if name not in _IDENTITY]
     binned = materialize(signals.withColumns({name: _bin(name) for name in names}))
+    counts = binned.unpivot([], names, "signal", "bin").groupBy("signal", "bin").count()
     histograms = defaultdict(Counter)
-    for name, number, orders in (
-        binned.unpivot([], names, "signal", "bin").groupBy("signal", "bin").count().collect()
-    ):
+    # There is at most one row for each signal and bin.
+    for name, number, orders in counts.collect():
         histograms[name][number] = orders
 
     rated = binned.withColumns(

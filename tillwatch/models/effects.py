@@ -79,7 +79,10 @@ def _solve_directly(
     orders: int,
     leakage: float,
 ) -> DataFrame:
-    """Spark counts the orders for each two values; the matrix has one row for each value."""
+    """Solve the normal equations, whose size depends on the few ``levels`` and not on the orders.
+
+    Spark counts the orders that have each two values; only that matrix is collected.
+    """
     names = zip(levels["factor"].to_pylist(), levels["factor_value"].to_pylist())
     index = {name: number for number, name in enumerate(names)}
     counts = levels["total_orders"].to_numpy().astype(float)
