@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_same_table, duck, lines_of, shown, to_cents, tuples
 from tillwatch.queries import deliveries
-from tillwatch.schemas import BRONZE_TABLES, ORDER_ITEMS, ORDERS, PRODUCTS, Table
+from tillwatch.schemas import BRONZE_TABLES, ORDERS, PRODUCTS, Table
 from tillwatch.sources.delivery import read_lines
 from tillwatch.sources.records import parse_records
 
@@ -159,10 +159,24 @@ def test_a_missing_file_is_an_error_and_not_an_empty_table(spark, tmp_path):
         read_lines(spark, str(tmp_path), ORDERS)
 
 
-def test_another_line_end_can_be_named(spark, tmp_path):
-    (tmp_path / "order_items.csv").write_bytes(b"header\r\n1,2,3,4,12\r\n")
-    lines = read_lines(spark, str(tmp_path), ORDER_ITEMS, line_end="\r\n")
-    assert shown(parse_records(lines, ORDER_ITEMS), "line_total_usd", "reason") == [("12.00", None)]
+def test_windows_line_ends_are_accepted_and_other_encodings_are_not(spark, tmp_path):
+    lines = [b"header", "1,Décor,Vase,3,2,1".encode(), b"", "2,Décor,Vase,3,2,1".encode("latin-1")]
+    (tmp_path / "products.csv").write_bytes(b"".join(line + b"\r\n" for line in lines))
+    records = parse_records(read_lines(spark, str(tmp_path), PRODUCTS), PRODUCTS)
+    assert shown(records, "raw_line", "category", "margin_usd", "reason") == [
+        ("1,Décor,Vase,3,2,1", "Décor", "1.00", None),
+        ("2,D\ufffdcor,Vase,3,2,1", None, None, "malformed"),
+    ]
+
+
+def test_subfolders_are_ignored_and_names_are_no_patterns(spark, tmp_path):
+    delivery = tmp_path / "delivery [1]"
+    (delivery / "day=1").mkdir(parents=True)
+    (delivery / "order_items_{a}.csv").write_text("header\n1,2,3,4,12\n")
+    (delivery / "day=1" / "order_items.csv").write_text("header\n9,9,9,9,81\n")
+    for _ in range(2):
+        loaded = deliveries.load_order_items_csv(spark, str(delivery), str(delivery / "store"))
+        assert tuples(loaded, "order_id") == [(1,)]
 
 
 def test_text_files_load_like_their_line_archive(spark, shop_dir, tmp_path):

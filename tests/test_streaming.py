@@ -146,6 +146,16 @@ def test_text_files_are_ingested_as_they_land(spark, tmp_path, store):
     assert tuples(store.read("quarantine_order_items"), "raw_line") == [("1,2,x,4,12",)]
 
 
+def test_a_partitioned_table_streams_with_its_partition_column(spark, tmp_path):
+    orders = [dict(order_id=1, order_time="2024-05-01", source=source) for source in ("ads", "web")]
+    folder = str(tmp_path / "tables [1]")
+    bronze_of(spark, orders=orders).orders.write.parquet(
+        f"{folder}/bronze_orders.parquet", partitionBy="source"
+    )
+    daily = streams.stream_daily_discount_abuse(spark, folder, f"{folder}/store")
+    assert sorted(tuples(daily, "source", "total_orders")) == [("ads", 1), ("web", 1)]
+
+
 def test_a_running_stream_alerts_once_for_a_redelivered_order(spark, data_dir, store):
     order = dict(order_id=1, subtotal_usd=10, discount_pct=0, total_usd=9)
     write_tables(data_dir, {"bronze_orders": [order, order]})

@@ -2,7 +2,8 @@
 
 A delivery folder holds each table in one of two forms:
 
-* text files named ``orders.csv`` or ``orders_<anything>.csv``, gzipped or not;
+* text files named ``orders.csv`` or ``orders_<anything>.csv``, gzipped or not, whose lines
+  end in LF or CR LF;
 * a line archive ``orders_csv.parquet`` with one row per text line, in the columns ``file_name``,
   ``line_no`` and ``raw_line``. If there is one, it is read instead of any text files.
 
@@ -15,18 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.schemas import Table
-from tillwatch.sources.files import Folder
-from tillwatch.sources.tables import FILES_PER_BATCH, as_pattern
+from tillwatch.sources.files import Folder, literal
+from tillwatch.sources.tables import FILES_PER_BATCH, stream_parquet
 
 _ARCHIVE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 
 
-def read_lines(spark: SparkSession, folder: str, table: Table, line_end: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Every line of a table's files in the delivery folder, headers and empty lines included.
 
     Raises:
@@ -34,24 +34,23 @@ def read_lines(spark: SparkSession, folder: str, table: Table, line_end: str = "
     """
     delivery, pattern = Folder(spark, folder), _text_files(table)
     if delivery.has(_archive(table)):
-        return _archived_lines(spark.read, f"{folder}/{_archive(table)}")
-    if not delivery.has_match(pattern):
+        archive = literal(f"{folder}/{_archive(table)}")
+        return _as_lines(spark.read.schema(_ARCHIVE_SCHEMA).parquet(archive))
+    files = delivery.find(pattern)
+    if not files:
         raise FileNotFoundError(f"no file like {pattern} in {delivery.path}")
-    return _with_origin(spark.read.text(folder, lineSep=line_end, pathGlobFilter=pattern))
+    return _with_origin(spark.read.text([literal(file) for file in files], lineSep="\n"))
 
 
 def stream_lines(
-    spark: SparkSession,
-    folder: str,
-    table: Table,
-    files_per_batch: int = FILES_PER_BATCH,
-    line_end: str = "\n",
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """``read_lines`` as a stream that picks up files as they land."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, folder).has(_archive(table)):
-        return _archived_lines(reader, as_pattern(folder, _archive(table)))
-    return _with_origin(reader.text(f"{folder}/{_text_files(table)}", lineSep=line_end))
+    delivery = Folder(spark, folder)
+    if delivery.has(_archive(table)):
+        return _as_lines(stream_parquet(reader.schema(_ARCHIVE_SCHEMA), delivery, _archive(table)))
+    return _with_origin(reader.text(f"{literal(folder)}/{_text_files(table)}", lineSep="\n"))
 
 
 def _archive(table: Table) -> str:
@@ -62,8 +61,8 @@ def _text_files(table: Table) -> str:
     return f"{{{table.name},{table.name}_*}}.{{csv,csv.gz}}"
 
 
-def _archived_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.schema(_ARCHIVE_SCHEMA).parquet(path).withColumnRenamed("line_no", "position")
+def _as_lines(archive: DataFrame) -> DataFrame:
+    return archive.select("file_name", F.col("line_no").alias("position"), "raw_line")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -71,11 +70,14 @@ def _with_origin(text: DataFrame) -> DataFrame:
     place_in_split = _count_within_runs(F.xxhash64("_metadata.file_path", split_start))
     # Spark reports the name in URL form, but leaves a plus sign as it is.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    # The cut is made in bytes, so that text that is not valid UTF-8 can still be recognized.
+    line = F.col("value")
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     return text.select(
         name.alias("file_name"),
         # A split of n bytes starts at most n + 1 lines, so twice its offset clears earlier ones.
         (split_start * 2 + place_in_split).alias("position"),
-        F.col("value").alias("raw_line"),
+        F.when(line.endswith("\r"), shortened).otherwise(line).alias("raw_line"),
     )
 
 

@@ -1,10 +1,16 @@
 """The few file operations that jobs need, on any file system that Spark is set up for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path escaped for Spark's readers, which take every path for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
@@ -20,9 +26,14 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._to_path(self._root, name))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether the folder holds anything whose name matches a glob pattern."""
-        return bool(self._files.globStatus(self._to_path(self._root, pattern)))
+    def has_folder(self, name: str) -> bool:
+        """Whether the folder holds a folder of this name."""
+        return self._files.isDirectory(self._to_path(self._root, name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths of the files in the folder itself whose names match a glob pattern."""
+        matches = self._files.globStatus(self._to_path(f"{literal(self.path)}/{pattern}")) or []
+        return [match.getPath().toString() for match in matches if match.isFile()]
 
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

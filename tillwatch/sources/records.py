@@ -55,9 +55,9 @@ def is_valid() -> Column:
 def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     """One row per record: where it came from, the table's typed columns, and ``reason``.
 
-    ``reason`` is null for a valid record. It is "malformed" if the quoting is broken or the number
-    of fields is wrong, and otherwise lists each fault as "rule:column", separated by commas. A
-    value that does not fit is null, as are all values of a malformed record.
+    ``reason`` is null for a valid record. It is "malformed" if the encoding or the quoting is
+    broken or the number of fields is wrong. Otherwise it lists each fault as "rule:column",
+    separated by commas. A value that does not fit is null, as are all values of a malformed record.
     """
     texts = {field: F.get("_fields", index) for index, field in enumerate(table.fields)}
     typed = (
@@ -66,7 +66,9 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
         .withColumn("_fields", F.when(F.size("_fields") == len(texts), F.col("_fields")))
         .withColumns({field.name: _value(field, text) for field, text in texts.items()})
     )
-    return typed.select(*ORIGIN, *table.columns, _reason(table, texts).alias("reason"))
+    records = typed.select(*ORIGIN, *table.columns, _reason(table, texts).alias("reason"))
+    # Other tools refuse a Parquet file in which any text is not valid UTF-8.
+    return records.withColumn("raw_line", F.make_valid_utf8("raw_line"))
 
 
 def list_faults(records: DataFrame) -> DataFrame:
@@ -77,14 +79,15 @@ def list_faults(records: DataFrame) -> DataFrame:
 
 
 def _split(line: Column) -> Column:
-    """The texts of a line's fields, or null if its quoting is broken. Cheap cases come first."""
+    """The texts of a line's fields, or null if it cannot be read. Cheap cases come first."""
 
     def consists_of(field: str) -> Column:
         return line.rlike(rf"\A(?:{field})(?:,(?:{field}))*+\z")
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return (
-        F.when(~line.contains('"'), F.split(line, ","))
+        F.when(~F.is_valid_utf8(line), None)
+        .when(~line.contains('"'), F.split(line, ","))
         .when(consists_of(_SIMPLE_FIELD), F.split(F.replace(line, F.lit('"')), ","))
         .when(consists_of(_FIELD), F.transform(fields, _unquote))
     )

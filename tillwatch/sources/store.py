@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.scale.joins import join_lookup
 from tillwatch.session import run_together
-from tillwatch.sources.files import Folder
+from tillwatch.sources.files import Folder, literal
 
 MOST_PATCHES = 16
 
@@ -109,7 +109,7 @@ class _Tables:
         return self._layouts[name]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        paths = (f"{self.path}/{folder}" for folder in folders)
+        paths = (literal(f"{self.path}/{folder}") for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _patch_rows(self, layout: _Layout) -> DataFrame:

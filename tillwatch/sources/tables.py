@@ -5,8 +5,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.schemas import BRONZE_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Table
+from tillwatch.sources.files import Folder, literal
 
 # A stream works off a backlog in steps of this many files, so that a stop costs one step at most.
 FILES_PER_BATCH = 5_000
@@ -56,7 +58,8 @@ class Bronze:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One table with its declared schema. It may be a single file or a folder of files."""
-    return spark.read.schema(table.schema).parquet(f"{folder}/{_file_name(table)}")
+    path = literal(f"{folder}/{_file_name(table)}")
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def read_bronze(spark: SparkSession, folder: str) -> Bronze:
@@ -69,12 +72,16 @@ def stream_table(
 ) -> DataFrame:
     """One table as a stream: first the files that it holds now, then those that are added."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(table.schema)
-    return reader.parquet(as_pattern(folder, _file_name(table)))
+    return stream_parquet(reader, Folder(spark, folder), _file_name(table)).select(*table.columns)
 
 
-def as_pattern(folder: str, name: str) -> str:
-    """A pattern for exactly one name. A file stream takes a single file only in this form."""
-    return f"{folder}/{{{name}}}"
+def stream_parquet(reader: DataStreamReader, folder: Folder, name: str) -> DataFrame:
+    """Stream a folder, partitioned or not, or one file, which Spark takes only as a pattern."""
+    if folder.has_folder(name):
+        reader = reader.option("basePath", f"{folder.path}/{name}")
+    elif not folder.has(name):
+        raise FileNotFoundError(f"no {name} in {folder.path}")
+    return reader.parquet(f"{literal(folder.path)}/{{{name}}}")
 
 
 def _file_name(table: Table) -> str:
