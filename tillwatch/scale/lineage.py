@@ -1,21 +1,26 @@
 """Compute a frame once, in a way that survives the loss of executors."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillwatch.session import new_folder
 from tillwatch.sources.files import Folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
+    folder = Folder(spark, new_folder(spark, purpose))
+    folder.create_for_this_run()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a new folder below ``spark.checkpoint.dir`` and read them back.
 
     This cuts lineage as ``checkpoint()`` does. Being Parquet, it also lets readers skip columns
-    and gives Spark a true size on which to base its choice of join. The folder lasts as long as
-    the application.
+    and gives Spark a true size on which to base its choice of join.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "step"))
-    folder.create_for_this_run()
+    folder = scratch_folder(spark, "step")
     rows.write.parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
