@@ -1,10 +1,10 @@
-import os
-from pathlib import Path
+import re
+from collections import Counter
 
 import pytest
 
 from tests.odd_data import odd_tables
-from tests.support import write_tables
+from tests.support import sample_tables, write_tables
 from tillwatch import build_session
 from tillwatch.scale import joins
 from tillwatch.sources.files import Folder
@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "500",
             # A zone with daylight saving shows up any arithmetic that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -32,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shop_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -90,6 +91,30 @@ def stop_at_commit(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Run an action and count the rows that its scans return, by the stored table they are of."""
+    status = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest = status.executionsList(max(status.executionsCount() - 100, 0), 100)
+        return {execution.executionId() for execution in as_java(newest)}
+
+    def measure(store, action):
+        earlier, counts = executions(), Counter()
+        action()
+        for number in executions() - earlier:
+            graph = status.planGraph(number).makeDotFile(status.executionMetrics(number))
+            scans = rf"Scan parquet.*number of output rows: ([\d,]+).*{store.path}/(\w+)/"
+            for rows, table in re.findall(scans, graph):
+                counts[table] += int(rows.replace(",", ""))
+        return counts
+
+    return measure
+
+
 @pytest.fixture(params=["shop_dir", "odd_dir"])
 def any_dir(request):
     """The shop's tables, and then the hostile ones with salted joins."""

@@ -1,5 +1,6 @@
 """Build small tables, and compare results with DuckDB."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch.schemas import BRONZE_TABLES, ORDER_CHANGES
@@ -23,6 +25,13 @@ SCHEMAS = {
 }
 
 
+def sample_tables(size):
+    """The folder of the sample tables of one size, such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 def arrow_table(name, rows):
     """Rows are dicts. Missing columns are null; amounts, dates and times may be given as text."""
     schema = SCHEMAS[name]

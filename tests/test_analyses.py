@@ -2,9 +2,13 @@
 
 from datetime import date, datetime, timedelta
 
-from tests.support import bronze_of, shown
-from tillwatch.operators import causes, channels, customers, duplicates, reconciliation
+import pytest
+
+from tests.support import assert_same_table, bronze_of, duck, shown
+from tillwatch.operators import baskets, causes, channels, customers, duplicates, reconciliation
 from tillwatch.plans.layers import Layers
+from tillwatch.queries.products import LOSS_LEADER_BASKETS_SQL
+from tillwatch.sources.tables import read_bronze
 
 
 def audited(spark, orders):
@@ -98,6 +102,9 @@ def test_each_wrong_order_total_gets_its_cause(spark):
         "-80": "sign_reversed",
         "100": "discount_ignored",
         "64": "discount_applied_twice",
+        "79.98": "rounding",
+        "86.40": "whole_percent_added",
+        "72": "further_discount",
         "75": "whole_dollars_off",
         "79.50": "unexplained",
     }
@@ -122,3 +129,17 @@ def test_wrong_and_uncheckable_lines_are_told_apart(spark):
     ]
     unaudited = causes.unaudited_revenue(layers.bronze.orders, layers.bronze.order_items)
     assert shown(unaudited) == [("bronze_order_items", "quantity", 1, "7.00")]
+
+
+def test_another_quantity_is_recognized_a_cent_either_way(spark):
+    totals = ["39.98", "39.99", "40.01", "40.02"]
+    lines = [dict(unit_price_usd=10, quantity=3, line_total_usd=billed) for billed in totals]
+    found = causes.line_error_causes(Layers(bronze_of(spark, order_items=lines)).silver_order_items)
+    assert sorted(shown(found, "cause", "row_count")) == [("other_quantity", 2), ("unexplained", 2)]
+
+
+@pytest.mark.parametrize("largest_paired", [0, 3])
+def test_large_baskets_give_the_same_companions_without_their_pairs(spark, any_dir, largest_paired):
+    bronze = read_bronze(spark, any_dir)
+    found = baskets.loss_leaders(bronze.order_items, bronze.products, largest_paired)
+    assert_same_table(found, duck(any_dir, LOSS_LEADER_BASKETS_SQL))

@@ -52,6 +52,11 @@ def test_a_query_takes_its_date_from_the_command_line(spark, shop_dir, capsys):
     assert "2026-07-04" in capsys.readouterr().out
 
 
+def test_a_summary_is_dated_today_unless_told_otherwise(spark, shop_dir):
+    summary = QUERIES["gold_revenue_leakage_summary"].run(spark, shop_dir)
+    assert summary.where("analysis_date = current_date()").count() == 1
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

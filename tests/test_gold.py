@@ -63,7 +63,7 @@ def test_repeated_catalog_rows_multiply_lines_and_unknown_products_drop(spark):
     layers = Layers(bronze_of(spark, order_items=items, products=products))
     margins = layers.gold_margin_performance
     assert shown(margins) == [(1, "Lamp", None, 6, "60.00", "20.00", "40.00", "66.67")]
-    assert shown(reports.revenue_reconciliation(margins, layers.silver_order_items)) == [
+    assert shown(reports.revenue_reconciliation(margins, layers.product_totals)) == [
         ("60.00", "55.00")
     ]
 

@@ -3,17 +3,23 @@
 The CSV records here, the broken ones too, are made up for the tests.
 """
 
+from functools import partial
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_table, bronze_of, duck, lines_of, shown, tuples
+from tests.test_specifications import SORTED
 from tillwatch.operators.quality import bronze_checks
 from tillwatch.plans import audit, checking, loading
-from tillwatch.plans.layers import VIEW_NAMES
+from tillwatch.plans.follow_up import follow_up_findings
+from tillwatch.plans.layers import VIEW_NAMES, Layers
 from tillwatch.plans.publishing import PUBLISHED_NAMES, Database
-from tillwatch.queries import deliveries, sql
-from tillwatch.queries.layers import REPORTING_DATE
+from tillwatch.queries import deliveries, periods, sql
+from tillwatch.queries.layers import REPORTING_DATE, scan_layer
 from tillwatch.queries.registry import QUERIES
 from tillwatch.schemas import BRONZE_TABLES, ORDER_ITEMS, PRODUCTS
+from tillwatch.session import run_together
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Bronze, read_bronze, read_table
 
@@ -127,23 +133,96 @@ def test_published_views_hold_the_rows_of_their_queries(spark, store, odd_dir):
         assert_same_table(database.read(name), duck(odd_dir, statement))
 
 
-def test_views_follow_the_tables_and_return_in_a_new_session(spark, store):
-    database = Database(store, "followed")
-    database.publish(bronze_of(spark, products=[{"product_id": 1}]))
-    units = "SELECT total_unit_sold FROM gold_product_revenue_leakage"
-    assert tuples(spark.sql(units)) == []
-    for sold in (1, 2):
-        spark.sql("INSERT INTO bronze_order_items VALUES (1, 1, 5, 1, 5)")
-        assert tuples(spark.sql(units)) == [(sold,)]
-    for sold in (3, 4):
-        spark.sql("INSERT INTO followed.bronze_order_items VALUES (1, 1, 5, 1, 5)")
-        assert tuples(database.read("gold_product_revenue_leakage"), "total_unit_sold") == [(sold,)]
+def assert_names_show_the_store(session, database, store):
+    store.refresh()
+    layers = Layers(Bronze(lambda table: store.read(table.bronze_name)))
+
+    def compare(name):
+        expected = getattr(layers, name) if name in VIEW_NAMES else store.read(name)
+        assert_same_table(session.sql(f"SELECT * FROM {database}.{name}"), expected)
+
+    run_together(session, (partial(compare, name) for name in PUBLISHED_NAMES))
 
+
+def test_published_names_follow_every_job_in_every_session(spark, tmp_path, odd_dir):
+    store, other = Store(spark, str(tmp_path / "it's a store [1]")), spark.newSession()
+    Database(store, "followed").publish(read_bronze(spark, odd_dir))
+    for job, table in {
+        "append_orders_delivery": "orders",
+        "merge_order_changes": "orders",
+        "upsert_product_catalog": "products",
+        "stream_order_items_csv": "order_items",
+    }.items():
+        before = other.table(f"followed.silver_{table}").count()
+        QUERIES[job].run(spark, odd_dir, store.path)
+        assert_names_show_the_store(other, "followed", store)
+        after = store.read(f"bronze_{table}").count()
+        assert spark.table(f"followed.silver_{table}").count() == after != before
+
+    with pytest.raises(AnalysisException):
+        spark.sql("INSERT INTO followed.bronze_order_items VALUES (1, 1, 5, 1, 5)")
+    assert spark.sql("SHOW TABLES IN followed").where("NOT isTemporary").count() <= 14 + 8
     spark.sql("DROP DATABASE followed CASCADE")
     later = spark.newSession()
     Database(Store(later, store.path), "followed").attach()
-    assert all(later.catalog.tableExists(name) for name in PUBLISHED_NAMES)
-    assert tuples(later.sql(units)) == [(4,)]
+    assert_names_show_the_store(spark, "followed", store)
+
+
+def test_a_scan_changes_nothing_in_an_existing_store(spark, store, odd_dir, tmp_path):
+    database = Database(store, "scanned", analysis_date=REPORTING_DATE)
+    database.publish(bronze_of(spark, order_items=[{"line_total_usd": 7}]))
+    files = set(tmp_path.rglob("*"))
+    summary = scan_layer(spark, odd_dir, "gold_revenue_leakage_summary", "scanned", store.path)
+    assert shown(summary, "analysis_date", "total_realized_revenue") == [(REPORTING_DATE, "7.00")]
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("append_orders_delivery", "bronze_orders"),
+        ("restate_monthly_leakage", "bronze_orders"),
+        ("merge_order_changes", "bronze_orders"),
+        ("stream_order_items_csv", "bronze_order_items"),
+    ],
+)
+def test_a_job_does_its_work_again_after_its_table_was_replaced(spark, store, odd_dir, job, table):
+    outcomes = []
+    for _ in range(2):
+        Database(store, "replaced").publish(read_bronze(spark, odd_dir))
+        result = QUERIES[job].run(spark, odd_dir, store.path)
+        assert_same_table(result, duck(odd_dir, QUERIES[job].sql))
+        outcomes.append(spark.table(f"replaced.{table}").toArrow())
+    assert_same_table(*outcomes)
+
+
+def test_a_closing_that_is_stopped_at_every_commit_ends_like_any_other(
+    spark, store, odd_dir, stop_at_commit, tmp_path
+):
+    def close(**settings):
+        return periods.close_billing_period(spark, odd_dir, "closed", store.path, **settings)
+
+    for took_effect in (True, True, False, True, True, True, True, True):
+        with stop_at_commit(took_effect):
+            close()
+    expected = duck(odd_dir, periods.CLOSE_BILLING_PERIOD_SQL)
+    assert_same_table(close(), expected)
+    files = set(tmp_path.rglob("*"))
+    assert_same_table(close(), expected)
+    assert set(tmp_path.rglob("*")) == files
+
+    QUERIES["stream_order_items_csv"].run(spark, odd_dir, store.path)
+    (corrected,) = (row[1:] for row in tuples(expected) if row[0] == "corrected")
+    assert [row[1:] for row in tuples(close(period="next"))] == [corrected] * 3
+
+
+def test_following_up_again_only_reads(spark, odd_dir, tmp_path):
+    first = periods.audit_findings_follow_up(spark, odd_dir, "old", "new", str(tmp_path)).toArrow()
+    files = set(tmp_path.rglob("*"))
+    again = periods.audit_findings_follow_up(spark, "nowhere", "old", "new", str(tmp_path))
+    assert_same_table(again, first)
+    assert_same_table(follow_up_findings(spark.newSession(), "old", "new"), first)
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_database_reads_its_own_latest_publication(spark, tmp_path):
@@ -180,8 +259,10 @@ def test_the_whole_audit_stores_its_checks_and_reports_after_a_stop(
             for name, query in QUERIES.items()
             if query.topic == "reports"
         },
-        "gold_margin_performance": spark.table("gold_margin_performance"),
+        "gold_margin_performance": spark.table("audited.gold_margin_performance"),
     }
     assert len(results) == 21
     for name, rows in results.items():
-        assert_same_table(rows, duck(odd_dir, f"WITH {loaded} SELECT * FROM ({QUERIES[name].sql})"))
+        expected = duck(odd_dir, f"WITH {loaded} SELECT * FROM ({QUERIES[name].sql})")
+        assert_same_table(rows, expected)
+        assert name not in SORTED or tuples(rows) == tuples(expected)

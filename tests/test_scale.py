@@ -3,20 +3,25 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, final_plan, tuples
+from tests.support import assert_same_table, bronze_of, final_plan, tuples
+from tillwatch.operators import pricing
+from tillwatch.plans.publishing import Database
 from tillwatch.queries.registry import QUERIES
 from tillwatch.scale import components
 from tillwatch.scale.copies import fold_copies, unfold_copies
 from tillwatch.scale.joins import find_hot_keys, join_lookup
-from tillwatch.scale.lineage import materialize
+from tillwatch.scale.lineage import materialize, release
 from tillwatch.scale.windows import count_peers, window_in_parts
 from tillwatch.session import run_together, shared_folder
+from tillwatch.sources.tables import read_bronze
 
 
 @pytest.fixture
@@ -109,12 +114,39 @@ def test_peers_are_counted_exactly_and_a_mass_tie_is_spread(spark, shuffled):
     assert largest_task_share(actual) < 0.3
 
 
-def test_spark_splits_the_mass_tie_of_a_lazy_ranking(spark, shuffled, configure):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = skewed(spark, 100_000).select(F.md5(F.col("id").cast("string")), "key")
-    ranked = count_peers(rows.withColumn("country", F.lit("Peru")), "country", "key", lazy=True)
-    assert "skew=true" in final_plan(ranked)
+def test_the_ranking_view_spreads_the_customers_without_leakage(spark, store, shuffled):
+    exact = dict(subtotal_usd=5, discount_pct=0, total_usd=5)
+    bronze = bronze_of(
+        spark,
+        orders=[dict(exact, customer_id=number) for number in range(2000)],
+        customers=[dict(customer_id=number, country="Peru") for number in range(2000)],
+    )
+    database = Database(store, "tied")
+    database.publish(bronze)
+    assert largest_task_share(database.read("gold_customer_leakage_ranked")) < 0.25
+
+
+def test_a_salted_join_reads_one_column_more_than_it_returns(spark, shop_dir, as_if_large):
+    orders = read_bronze(spark, shop_dir).orders
+    salted = join_lookup(orders, spark.range(10**9).toDF("customer_id"), ["customer_id"], "inner")
+    plan = salted.select("total_usd")._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert "struct<order_id:bigint,customer_id:bigint,total_usd:decimal(10,2)>" in plan
+
+
+def test_clipping_reads_only_unsettled_products_after_its_first_pass(spark, monkeypatch):
+    settled = [(product, price) for product in range(1, 50) for price in (5, 6)]
+    unsettled = [(0, price) for price in [1] * 100 + [10, 1000]]
+    lines = [dict(product_id=n, unit_price_usd=price) for n, price in settled + unsettled]
+    sizes, measure = [], pricing._price_moments
+
+    def count_and_measure(prices, deviations):
+        sizes.append(spark.read.parquet(*prices.inputFiles()).count())
+        return measure(prices, deviations)
+
+    monkeypatch.setattr(pricing, "_price_moments", count_and_measure)
+    pricing.clip_price_outliers(bronze_of(spark, order_items=lines).order_items)
+    assert sizes == [101, 2, 1]
 
 
 def test_copies_unfold_to_the_rows_they_came_from_over_many_tasks(spark):
@@ -153,6 +185,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_materialized_frame_can_be_released(spark, shop_dir):
+    stored = materialize(spark.range(3))
+    files = [Path(urlparse(name).path) for name in stored.inputFiles()]
+    release(stored)
+    assert files and not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        release(read_bronze(spark, shop_dir).orders)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

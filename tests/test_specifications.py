@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_same_table, duck, tuples
+from tillwatch.queries.layers import REPORTING_DATE
 from tillwatch.queries.registry import QUERIES
 
 SPECIFIED = [name for name, query in QUERIES.items() if query.sql]
@@ -16,7 +17,8 @@ SORTED = {
 
 
 def check(spark, name, folder):
-    result = QUERIES[name].run(spark, folder)
+    dated = {"analysis_date": REPORTING_DATE} if name == "gold_revenue_leakage_summary" else {}
+    result = QUERIES[name].run(spark, folder, **dated)
     actual, expected = result.toArrow(), duck(folder, QUERIES[name].sql)
     assert_same_table(actual, expected)
     if name in SORTED:

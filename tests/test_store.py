@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, tuples
 from tillwatch.sources import store as store_module
-from tillwatch.sources.store import MissingTableError, Store
+from tillwatch.sources.store import MissingTableError, Store, keeping_order
 
 
 @pytest.fixture
@@ -62,7 +62,7 @@ def test_upserts_and_appends_agree_with_a_list_through_compaction(store, pairs,
     chance, keys = random.Random(0), [None, *range(7)]
     expected = [(key, 0) for key in keys * 2]
     store.seed("table", pairs(*expected))
-    for step in range(1, 9):
+    for step in range(1, 10):
         rows = [(key, step) for key in chance.choices(keys, k=3)]
         removed = [(key, None) for key in chance.choices(keys, k=2)]
         appended = [(key, -step) for key in chance.choices(keys, k=2)]
@@ -94,6 +94,45 @@ def test_reading_by_key_sees_patches_and_nulls_and_narrows_the_scan(store, pairs
     assert Counter(tuples(still_zero)) == {(None, 0): 1, (3, 0): 2}
 
 
+def test_a_table_in_buckets_stays_in_few_pieces_over_many_batches(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_PATCHES", 3)
+    chance, expected = random.Random(0), dict.fromkeys([None, *range(200)], 0)
+    store.seed("table", pairs(*expected.items()), bucket_by="key")
+    untouched = store.live_folders()
+    for step in range(1, 23):
+        changed, gone = chance.sample([None, *range(5)], 2)
+        with store.commit() as commit:
+            commit.upsert("table", pairs((changed, step)), ["key"], removed=pairs((gone, None)))
+        expected[changed] = step
+        expected.pop(gone, None)
+        assert max(Counter(path.rpartition("/")[2] for path in store.live_folders()).values()) <= 4
+    assert content(store, "table") == Counter(expected.items())
+    assert len(untouched & store.live_folders()) >= store_module.FEWEST_BUCKETS - 6
+    one_key = store.read_matching("table", pairs((changed, 0)).select("key"))
+    assert tuples(one_key) == [(changed, 22)]
+    assert len({path.split("/")[-2] for path in one_key.inputFiles()}) == 1
+
+
+def test_sorted_rows_in_several_files_are_read_back_in_order(store, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store.seed("table", keeping_order(store.spark.range(5000).orderBy(F.hash("id"))))
+    assert len(store.read("table").inputFiles()) > 4
+    assert tuples(store.read("table")) == tuples(store.spark.range(5000).orderBy(F.hash("id")))
+
+
+def test_logs_outlast_compaction_but_not_replacement(store, pairs):
+    with store.commit() as commit:
+        commit.replace_all({"table": pairs((1, 1)), "log": pairs((2, 2))})
+        commit.tie("table", "log")
+    revision = store.revision("table")
+    store.ensure_buckets("table", "key")
+    store.compact("table")
+    assert "log" in store and store.revision("table") == revision
+    with store.commit() as commit:
+        commit.replace("table", pairs((1, 1)))
+    assert "log" not in store and store.revision("table") != revision
+
+
 def test_routing_gives_each_table_its_rows_and_columns_even_if_it_gets_none(store, pairs):
     route = F.when(F.col("key") == 1, "ones").otherwise("others")
     tables = {"ones": ["value"], "others": ["key", "value"], "unused": ["key"]}

@@ -1,6 +1,6 @@
 """Streams reach the batch answer whatever the order of arrival, and wherever they are stopped."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from shutil import copytree, ignore_patterns
 
 import pytest
@@ -8,12 +8,13 @@ import pytest
 from tests.odd_data import odd_tables
 from tests.support import assert_same_table, bronze_of, duck, shown, tuples, write_tables
 from tillwatch.plans import summaries
-from tillwatch.queries import corrections, sql, streams
+from tillwatch.queries import corrections, deliveries, sql, streams
 from tillwatch.queries.registry import QUERIES
-from tillwatch.schemas import CUSTOMERS, ORDER_CHANGES, ORDERS
+from tillwatch.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS
+from tillwatch.sources.delivery import read_lines
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.corrections import correct_orders
-from tillwatch.streaming.orders import DISCOUNT_ALERTS, raise_discount_alerts
+from tillwatch.streaming.orders import COUNTED_ORDERS, DISCOUNT_ALERTS, raise_discount_alerts
 
 ARRIVING = {
     "stream_order_items_csv": ["order_items_csv"],
@@ -25,6 +26,9 @@ ARRIVING = {
     "stream_discount_bursts": ["bronze_orders"],
     "stream_corrected_channel_leakage": ["order_changes"],
     "order_version_history": ["order_changes"],
+    "merge_order_changes": ["order_changes"],
+    "refresh_customer_risk": ["order_changes"],
+    "restate_monthly_leakage": ["order_changes"],
 }
 
 
@@ -129,6 +133,56 @@ def test_a_late_order_joins_two_bursts(spark, data_dir, store):
     assert bursts_after("1050", "0930", "1000") == [("0930", "1140", 8)]
 
 
+def test_a_small_batch_of_changes_reads_its_buckets_once(spark, data_dir, store, rows_read):
+    def change(*order_ids):
+        made = dict(changed_at="2025-01-01", is_deleted=False, total_usd=1)
+        rows = [dict(made, change_id=order_id, order_id=order_id) for order_id in order_ids]
+        write_tables(data_dir, {"order_changes": rows})
+        corrections.merge_order_changes(spark, data_dir, store.path)
+
+    write_tables(data_dir, {"bronze_orders": [dict(order_id=number) for number in range(16_000)]})
+    change(5)
+    assert 0 < rows_read(store, lambda: change(1, 15_998))["bronze_orders"] < 2_300
+
+
+def test_one_more_order_of_a_guest_does_not_reread_that_history(spark, data_dir, store, rows_read):
+    def place(*numbers):
+        times = {n: datetime(2024, 1, 1) + timedelta(minutes=20 * n) for n in numbers}
+        rows = [dict(order_id=n, customer_id=0, order_time=times[n], discount_pct=5) for n in times]
+        write_tables(data_dir, {"bronze_orders": rows})
+        return streams.stream_discount_bursts(spark, data_dir, store.path)
+
+    place(*range(20_000))
+    read = rows_read(store, lambda: place(20_000))
+    assert 0 < read.total() < 2_000
+    assert tuples(place(7), "total_orders") == [(20_001,)]
+
+
+def test_the_daily_job_remembers_no_payload(spark, odd_dir, store, tmp_path):
+    streams.stream_daily_discount_abuse(spark, odd_dir, store.path)
+    store.refresh()
+    assert store.read(COUNTED_ORDERS).dtypes == [("order_date", "date"), ("digest", "binary")]
+    assert not list(tmp_path.rglob("state"))
+
+
+def test_a_file_beside_an_archive_is_loaded_but_never_twice(spark, tmp_path, store):
+    # Made-up records.
+    lines = [dict(file_name="order_items_1.csv", line_no=n, raw_line="1,2,3,4,12") for n in (1, 2)]
+    folder = write_tables(tmp_path / "landing", {"order_items_csv": lines})
+    streams.stream_order_items_csv(spark, folder, store.path)
+    (tmp_path / "landing/order_items_2.csv").write_text("header\n5,6,7,1,7\n")
+    log = streams.stream_order_items_csv(spark, folder, store.path)
+    assert sorted(shown(log, "billed_usd")) == [("12.00",), ("7.00",)]
+    assert deliveries.load_order_items_csv(spark, folder).count() == 2
+    assert read_lines(spark, folder, ORDER_ITEMS, loaded=log).count() == 0
+    assert not any(".csv" in f for f in read_lines(spark, folder, ORDER_ITEMS, log).inputFiles())
+
+    (tmp_path / "landing/order_items_1.csv").write_text("header\n1,2,3,4,12\n")
+    for job in (deliveries.load_order_items_csv, streams.stream_order_items_csv):
+        with pytest.raises(ValueError, match="both as a file and in"):
+            job(spark, folder)
+
+
 def test_text_files_are_ingested_as_they_land(spark, tmp_path, store):
     landing = tmp_path / "landing"
     landing.mkdir()

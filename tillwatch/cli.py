@@ -66,6 +66,7 @@ def _sql(options: argparse.Namespace) -> None:
     """Query the bronze, silver and gold names of a store with Spark SQL."""
     store = Store(build_session(), options.store_dir)
     Database(store, options.database, options.policy, options.date).attach()
+    store.spark.catalog.setCurrentDatabase(options.database)
     _deliver(store.spark.sql(options.statement), options)
 
 

@@ -1,12 +1,17 @@
-"""Bursts: several discounted orders of one customer in quick succession."""
+"""Bursts: several discounted orders of one customer in quick succession.
+
+A *sighting* is an order of a customer at one time, and a *run* sums up sightings that follow each
+other closely. Runs merge without their sightings being read again. An order that was sent with
+several times is sighted more than once, and only those few are needed to count distinct orders.
+"""
 
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import slot_of
+from tillwatch.functions.clock import day_of, slot_of
 from tillwatch.scale.joins import join_lookup
 
 BURST_KEY = ("customer_id", "first_order_time")
@@ -29,47 +34,63 @@ def discounted_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def trace_runs(
-    discounted: DataFrame, rule: BurstRule = BurstRule(), containing: Column | None = None
-) -> DataFrame:
-    """The ``discounted_orders`` in runs long enough for a burst, with the ``first_order_time``.
+def merge_runs(runs: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
+    """Merge the runs of each customer that overlap or are at most the gap apart.
 
-    ``containing`` restricts them to the runs in which some row meets that condition.
+    A run has a ``customer_id``, ``first_order_time``, ``last_order_time``, a number of
+    ``sightings`` and a ``max_discount_pct``.
 
-    Orders within one slot as wide as the gap always belong together. Runs are therefore found
-    among a customer's slots, of which the calendar allows only so many, and not among the orders.
+    Runs that begin within one slot as wide as the gap always belong together. They are merged
+    first, so a customer's window holds only as many rows as the calendar has slots.
     """
-    keys = ["customer_id", "slot"]
-    slotted = discounted.withColumn("slot", slot_of(F.col("order_time"), rule.gap))
-    slots = slotted.groupBy(keys).agg(
-        F.min("order_time").alias("opens"),
-        F.max("order_time").alias("closes"),
-        F.count("*").alias("rows"),
-        F.bool_or(F.lit(True) if containing is None else containing).alias("wanted"),
+    summed_up = (
+        F.min("first_order_time").alias("first_order_time"),
+        F.max("last_order_time").alias("last_order_time"),
+        F.sum("sightings").alias("sightings"),
+        F.max("max_discount_pct").alias("max_discount_pct"),
     )
-
+    begins = F.col("first_order_time")
     in_time_order = Window.partitionBy("customer_id").orderBy("slot")
-    continues = F.lag("closes").over(in_time_order) >= F.col("opens") - rule.gap
-    whole_run = Window.partitionBy(*BURST_KEY)
-    long_enough = F.sum("rows").over(whole_run) >= rule.min_orders
-    runs = (
-        slots.withColumn("starts", F.when(continues, None).otherwise(F.col("opens")))
-        .withColumn("first_order_time", F.max("starts").over(in_time_order))
-        .withColumn("may_qualify", long_enough & F.max("wanted").over(whole_run))
-        .where("may_qualify")
-        .select(*keys, "first_order_time")
+    earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("last_order_time").over(earlier)
+    return (
+        runs.groupBy("customer_id", slot_of(begins, rule.gap).alias("slot"))
+        .agg(*summed_up)
+        .withColumn("after_pause", reached < begins - rule.gap)
+        .withColumn("run", F.count_if("after_pause").over(in_time_order))
+        .groupBy("customer_id", "run")
+        .agg(*summed_up)
+        .drop("run")
     )
-    return join_lookup(slotted, runs, keys, "inner").drop("slot")
 
 
-def summarize_bursts(runs: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
-    """One row for each run of ``trace_runs`` that has enough distinct orders."""
+def on_each_day(runs: DataFrame) -> DataFrame:
+    """Each run once for every ``day`` that it touches."""
+    first, last = (F.unix_date(day_of(end)) for end in ("first_order_time", "last_order_time"))
+    return runs.select(F.explode(F.sequence(first, last)).alias("day"), "*")
+
+
+def bursts_among(daily_runs: DataFrame, resent: DataFrame, rule: BurstRule) -> DataFrame:
+    """The runs with enough distinct orders.
+
+    Args:
+        daily_runs: Runs ``on_each_day``.
+        resent: Every sighting on those days, with its ``day``, of an order that has several.
+    """
+    run = [*BURST_KEY, "last_order_time", "max_discount_pct"]
+    within = F.col("order_time").between(F.col("first_order_time"), F.col("last_order_time"))
+    surplus = (
+        join_lookup(resent, daily_runs, ["day", "customer_id"], "inner")
+        .where(within)
+        .groupBy(*run, "order_id")
+        .agg((1 - F.count("*")).alias("sightings"))
+    )
     return (
-        runs.groupBy(*BURST_KEY)
-        .agg(
-            F.max("order_time").alias("last_order_time"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.max("discount_pct").alias("max_discount_pct"),
-        )
+        daily_runs.drop("day")
+        .distinct()
+        .unionByName(surplus.drop("order_id"))
+        .groupBy(run)
+        .agg(F.sum("sightings").alias("total_orders"))
         .where(F.col("total_orders") >= rule.min_orders)
+        .select(*BURST_KEY, "last_order_time", "total_orders", "max_discount_pct")
     )

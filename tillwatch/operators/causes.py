@@ -1,7 +1,7 @@
 """Why amounts are wrong, and how much of the billing the audits cannot see.
 
 A cause is a common billing mistake that would have produced the amount billed. The first that fits
-is taken, so the more specific ones come first.
+is taken, so the more specific ones come first. Every rule allows a cent either way.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,9 @@ from tillwatch.functions.rules import beyond_tolerance, first_label
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.schemas import ORDER_ITEMS, ORDERS
 
+_ROUNDING_CENTS = 3
+_COUPON_STEP_PCT = 5
+
 
 def order_error_causes(
     audited_orders: DataFrame, policy: AuditPolicy = DEFAULT_POLICY
@@ -24,6 +27,7 @@ def order_error_causes(
         "sign_reversed": -due,
         "discount_ignored": F.col("subtotal_usd"),
         "discount_applied_twice": due * (1 - fraction(F.col("discount_pct"))),
+        **_slips(due, billed, policy),
         "whole_dollars_off": due - F.round(gap),
     }
     cause = _first_fit(billed, results_of, policy)
@@ -38,7 +42,8 @@ def line_error_causes(audited_items: DataFrame, policy: AuditPolicy = DEFAULT_PO
         "not_billed": F.lit(0),
         "sign_reversed": -due,
         "quantity_ignored": price,
-        "other_quantity": billed - F.try_mod(billed, price),
+        "other_quantity": price * _nearest(billed, price),
+        **_slips(due, billed, policy),
     }
     cause = _first_fit(billed, results_of, policy)
     return _tally(audited_items, F.col("line_total_diff_usd"), policy, cause)
@@ -64,6 +69,21 @@ def unaudited_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _slips(due: Column, billed: Column, policy: AuditPolicy) -> dict[str, Column]:
+    """Mistakes that can befall any amount: rounding, a surcharge such as tax, a further coupon."""
+    percent, step = fraction(due), fraction(due) * _COUPON_STEP_PCT
+    return {
+        "rounding": F.when(F.abs(due - billed) < _ROUNDING_CENTS * policy.tolerance_usd, billed),
+        "whole_percent_added": F.when(billed > due, percent * _nearest(billed, percent)),
+        "further_discount": F.when(billed < due, step * _nearest(billed, step)),
+    }
+
+
+def _nearest(amount: Column, unit: Column) -> Column:
+    """How many whole units come closest to the amount."""
+    return F.round(F.try_divide(amount, unit)).try_cast("decimal(12,0)")
+
+
 def _first_fit(billed: Column, results_of: dict[str, Column], policy: AuditPolicy) -> Column:
     fits = {name: ~beyond_tolerance(result - billed, policy) for name, result in results_of.items()}
     return first_label(fits, "unexplained").alias("cause")

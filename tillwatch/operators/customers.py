@@ -5,28 +5,27 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import day_of, month_of, months_apart
 from tillwatch.functions.money import or_zero, percent, rounded, total
-from tillwatch.functions.rules import risk_tier
+from tillwatch.functions.rules import HIGH, LOW, MEDIUM, risk_tier
 from tillwatch.functions.text import ignoring_case_and_padding
 from tillwatch.operators import gold
 from tillwatch.operators.totals import order_totals
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.components import connected_components
 from tillwatch.scale.joins import join_lookup
-from tillwatch.scale.lineage import materialize
 from tillwatch.scale.windows import window_in_parts
 
 
 def tier_agreement(profile: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
     """The number of customers in a risk profile for each pair of fixed tier and percentile band."""
-    tiers = profile.select(
-        *gold.ACCOUNT_KEY,
-        F.col("total_dis_leakage").alias("total_leakage"),
-        F.col("risk_category").alias("threshold_tier"),
-    )
+    tiers = [HIGH, MEDIUM, LOW]
+    per_tier = [F.count_if(F.col("risk_category") == tier).alias(tier) for tier in tiers]
+    customers = profile.withColumnRenamed("total_dis_leakage", "total_leakage")
     return (
-        gold.leakage_ranking(materialize(tiers), policy)
+        gold.leakage_standings(customers, policy, per_tier)
+        .unpivot("risk_category", tiers, "threshold_tier", "customers")
+        .where(F.col("customers") > 0)
         .groupBy("threshold_tier", F.col("risk_category").alias("percentile_band"))
-        .agg(F.count("*").alias("customer_count"))
+        .agg(F.sum("customers").alias("customer_count"))
     )
 
 

@@ -7,13 +7,14 @@ streaming jobs share one definition. Leakage is signed: overcharges offset under
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import rules
 from tillwatch.functions.money import percent, quotient, rounded
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
-from tillwatch.scale.windows import count_peers
+from tillwatch.scale.lineage import materialize
+from tillwatch.scale.windows import count_peers, count_peers_of_amounts
 from tillwatch.schemas import PERCENT
 
 PRODUCT_KEY = ("product_id", "product_name", "product_category")
@@ -107,11 +108,7 @@ def customer_leakage(account_totals: DataFrame) -> DataFrame:
 
 
 def leakage_ranking(
-    customers: DataFrame,
-    policy: AuditPolicy = DEFAULT_POLICY,
-    *,
-    worst_is_high: bool = False,
-    lazy: bool = False,
+    customers: DataFrame, policy: AuditPolicy = DEFAULT_POLICY, *, worst_is_high: bool = False
 ) -> DataFrame:
     """Add a rank, a percentile and a band by ``total_leakage`` within each ``country``.
 
@@ -119,13 +116,29 @@ def leakage_ranking(
     follows the rank, so that the High band holds the *smallest* leakages: that is how the published
     table is defined. With ``worst_is_high`` the percentile runs the other way and the rank stays.
 
-    ``customers`` is read more than once, so materialize it if it is costly to compute. With
-    ``lazy`` it is not read at all until the result is, as a view requires.
+    ``customers`` is read more than once, so materialize it if it is costly to compute.
     """
+    return _place(count_peers(customers, "country", "total_leakage"), policy, worst_is_high)
+
+
+def leakage_standings(
+    customers: DataFrame, policy: AuditPolicy = DEFAULT_POLICY, counts: Sequence[Column] = ()
+) -> DataFrame:
+    """``leakage_ranking`` with one row, and a ``customer_count``, for all customers that tie.
+
+    It reads the customers once and joins nothing back to them, so reports that only count should
+    start here. ``counts`` are further aggregates over the customers of each row.
+    """
+    keys = "country", "total_leakage"
+    ties = customers.groupBy(*keys).agg(F.count("*").alias("customer_count"), *counts)
+    return _place(count_peers_of_amounts(materialize(ties), *keys, "customer_count"), policy)
+
+
+def _place(peers: DataFrame, policy: AuditPolicy, worst_is_high: bool = False) -> DataFrame:
     ahead = F.col("peers_below" if worst_is_high else "peers_above")
     others = F.greatest(F.col("peers") - 1, F.lit(1))
-    return count_peers(customers, "country", "total_leakage", lazy=lazy).select(
-        *customers.columns,
+    return peers.select(
+        *peers.drop("peers", "peers_above", "peers_below").columns,
         (F.col("peers_above") + 1).alias("leakage_rank_in_country"),
         percent(ahead, others).cast("double").alias("leakage_percentile"),
         rules.percentile_band(ahead, others, policy).alias("risk_category"),

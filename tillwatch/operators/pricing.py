@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import or_zero, quotient, total, whole_quotient
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.joins import find_hot_keys, join_lookup
-from tillwatch.scale.lineage import materialize, materialize_and_measure
+from tillwatch.scale.lineage import materialize, materialize_and_measure, release
 from tillwatch.schemas import AMOUNT
 
 
@@ -50,7 +50,7 @@ def clip_price_outliers(items: DataFrame, deviations: int = 3) -> DataFrame:
 
     A pass removes, all at once, the prices that are more than ``deviations`` population standard
     deviations from the mean of those that remain. The lines are read once, into a count per
-    product and price; each pass then works only on the products that the last one changed.
+    product and price; each pass then reads only the prices left of products that the last changed.
     """
     if deviations < 1:
         raise ValueError("less than one standard deviation could remove every price")
@@ -59,21 +59,21 @@ def clip_price_outliers(items: DataFrame, deviations: int = 3) -> DataFrame:
         .groupBy("product_id", (F.col("unit_price_usd") * 100).cast("decimal(10,0)").alias("cents"))
         .agg(F.count("*").alias("lines"))
     )
-    hot = find_hot_keys(prices, ["product_id"])
-    remaining, passes, cents = prices, [], F.col("cents")
+    hot, passes = find_hot_keys(prices, ["product_id"]), []
     for number in count():
         moments, seen = materialize_and_measure(
-            _price_moments(remaining, deviations), unsettled=F.count_if("has_outliers")
+            _price_moments(prices, deviations), unsettled=F.count_if("has_outliers")
         )
         passes.append(moments.withColumn("passes_before", F.lit(number)))
         if not seen["unsettled"]:
             break
-        remaining = (
-            join_lookup(prices, moments.where("has_outliers"), ["product_id"], "inner", hot=hot)
-            .where(cents.between(F.col("lowest"), F.col("highest")))
-            .where(~_is_outlier(cents, deviations))
-            .select(*prices.columns)
+        before = prices
+        prices = materialize(
+            join_lookup(before, moments.where("has_outliers"), ["product_id"], "inner", hot=hot)
+            .where(~_is_outlier(F.col("cents"), deviations))
+            .select(*before.columns)
         )
+        release(before)
 
     # Every pass shrinks a product's count, sum and range, so the extremes are its last pass.
     return (

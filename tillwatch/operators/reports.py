@@ -50,18 +50,21 @@ def top_profit_products(margins: DataFrame, count: int = 10) -> DataFrame:
     return best.select("product_name", "gross_profit")
 
 
-def revenue_reconciliation(margins: DataFrame, items: DataFrame) -> DataFrame:
-    """Revenue by product beside revenue by line. Missing or repeated products make them differ."""
+def revenue_reconciliation(margins: DataFrame, product_totals: DataFrame) -> DataFrame:
+    """Revenue by product beside revenue by line. Missing or repeated products make them differ.
+
+    ``product_totals`` are the ``line_totals`` of all product ids, before any met the catalog.
+    """
     by_product = margins.select(F.col("total_revenue").alias("gold_revenue"))
-    by_line = items.select(F.sum("line_total_usd").alias("silver_revenue"))
+    by_line = product_totals.select(F.col("billed").alias("silver_revenue"))
     both = by_product.unionByName(by_line, allowMissingColumns=True)
     return both.agg(*(rounded(F.sum(side)).alias(side) for side in both.columns))
 
 
-def risk_distribution_by_country(ranking: DataFrame) -> DataFrame:
-    """The number of customers in each band of each country."""
-    keys = ["country", "risk_category"]
-    return ranking.groupBy(keys).agg(F.count("*").alias("customer_count")).orderBy(keys)
+def risk_distribution_by_country(standings: DataFrame) -> DataFrame:
+    """The number of customers in each band of each country, from the ``leakage_standings``."""
+    keys, customers = ["country", "risk_category"], F.sum("customer_count")
+    return standings.groupBy(keys).agg(customers.alias("customer_count")).orderBy(keys)
 
 
 def high_revenue_high_risk_customers(
@@ -83,7 +86,7 @@ def high_revenue_high_risk_customers(
 
 
 def leakage_percentile_range(ranking: DataFrame) -> DataFrame:
-    """One row with the smallest and the largest percentile."""
+    """One row with the smallest and the largest percentile of a ranking or of its standings."""
     percentile = F.col("leakage_percentile")
     return ranking.agg(
         F.min(percentile).alias("min_percentile"), F.max(percentile).alias("max_percentile")

@@ -94,13 +94,3 @@ def match_customers(customer_totals: DataFrame, customers: DataFrame) -> DataFra
     homes = customers.groupBy("customer_id", "country").agg(F.count("*").alias("copies"))
     matched = homes.join(customer_totals, "customer_id")
     return scale_order_totals(matched, F.col("copies")).drop("copies")
-
-
-def catalog_totals(audited_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Line totals for every catalog entry that was sold."""
-    return match_catalog(line_totals(audited_items, "product_id"), products)
-
-
-def account_totals(audited_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order totals for every known customer who ordered, by home country."""
-    return match_customers(order_totals(audited_orders, "customer_id"), customers)

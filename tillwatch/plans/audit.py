@@ -10,14 +10,13 @@ from tillwatch.functions.money import rounded
 from tillwatch.operators import reports
 from tillwatch.plans.checking import run_checks
 from tillwatch.plans.layers import Layers
-from tillwatch.plans.loading import load_table, quarantine_name
+from tillwatch.plans.loading import load_delivery, quarantine_name
 from tillwatch.plans.publishing import Database
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.lineage import materialize
 from tillwatch.schemas import BRONZE_TABLES
 from tillwatch.session import run_together
-from tillwatch.sources.delivery import read_lines
-from tillwatch.sources.store import Commit, Store
+from tillwatch.sources.store import Commit, Store, keeping_order
 from tillwatch.sources.tables import Bronze
 
 CHECK_VERDICTS = "check_verdicts"
@@ -42,17 +41,11 @@ def run_audit(
     After a stop, the audit is simply run again.
     """
     spark, catalog = store.spark, Database(store, database, policy, analysis_date)
-    with store.commit() as commit:
-        loads = [
-            partial(load_table, commit, read_lines(spark, input_dir, table), table)
-            for table in BRONZE_TABLES
-        ]
-        run_together(spark, loads)
-
+    load_delivery(store, input_dir)
     bronze = Bronze(lambda table: store.read(table.bronze_name))
     verdicts, _ = run_together(spark, [partial(run_checks, store, bronze, policy), catalog.attach])
 
-    layers = Layers(bronze, policy, analysis_date)
+    layers = Layers(bronze, policy, analysis_date, share_totals=True)
     with store.commit() as commit:
         margins, _, _ = run_together(
             spark,
@@ -71,22 +64,26 @@ def _report_on_products(commit: Commit, layers: Layers) -> DataFrame:
     _store_reports(
         commit,
         loss_making_products=reports.loss_making_products(margins),
-        low_margin_products=reports.low_margin_products(margins, layers.policy),
+        low_margin_products=keeping_order(reports.low_margin_products(margins, layers.policy)),
         margin_distribution=reports.margin_distribution(margins),
-        top_profit_products=reports.top_profit_products(margins),
-        revenue_reconciliation=reports.revenue_reconciliation(margins, layers.silver_order_items),
+        top_profit_products=keeping_order(reports.top_profit_products(margins)),
+        revenue_reconciliation=reports.revenue_reconciliation(margins, layers.product_totals),
     )
     return margins
 
 
 def _report_on_customers(commit: Commit, layers: Layers) -> None:
     ranking = materialize(layers.gold_customer_leakage_ranked)
+    one_each = ranking.withColumn("customer_count", F.lit(1))
+    in_order = {
+        "high_risk_customers": reports.high_risk_customers(layers.gold_customer_risk_profile),
+        "risk_distribution_by_country": reports.risk_distribution_by_country(one_each),
+        "high_revenue_high_risk_customers": reports.high_revenue_high_risk_customers(ranking),
+    }
     _store_reports(
         commit,
-        high_risk_customers=reports.high_risk_customers(layers.gold_customer_risk_profile),
+        **{name: keeping_order(rows) for name, rows in in_order.items()},
         ranked_high_risk_customers=reports.only_high_risk(ranking),
-        risk_distribution_by_country=reports.risk_distribution_by_country(ranking),
-        high_revenue_high_risk_customers=reports.high_revenue_high_risk_customers(ranking),
         leakage_percentile_range=reports.leakage_percentile_range(ranking),
     )
 
@@ -107,7 +104,7 @@ def _headline(commit: Commit, layers: Layers, margins: DataFrame) -> DataFrame:
         layers.gold_revenue_leakage_summary.select(
             "total_expected_revenue", "total_realized_revenue", "revenue_diff"
         ),
-        layers.silver_orders.agg(rounded(F.sum("discount_diff_usd")).alias("discount_leakage_usd")),
+        layers.customer_totals.agg(rounded(F.sum("leakage")).alias("discount_leakage_usd")),
         count(report_name("high_risk_customers"), "high_risk_customers"),
         margins.agg(
             F.sum("total_revenue").alias("gold_revenue"), F.sum("total_cost").alias("total_cost")

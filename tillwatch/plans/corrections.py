@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.changes import audit_versions, latest_changes, newer_than, number_versions
 from tillwatch.plans.summaries import Summary
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
+from tillwatch.scale.lineage import materialize, release
 from tillwatch.schemas import ORDERS
 from tillwatch.session import run_together
 from tillwatch.sources.store import Commit, Store
@@ -36,6 +37,7 @@ def open_summaries(store: Store, summaries: Sequence[Summary]) -> None:
                 commit.marks[_reflects(summary)] = commit.revision(ORDERS.bronze_name)
                 if summary.opening_name not in commit:
                     commit.keep_as(summary.name, summary.opening_name)
+                    commit.tie(ORDERS.bronze_name, summary.opening_name)
 
 
 def apply_changes(commit: Commit, changes: DataFrame, summaries: Sequence[Summary] = ()) -> None:
@@ -47,7 +49,8 @@ def apply_changes(commit: Commit, changes: DataFrame, summaries: Sequence[Summar
     latest = latest_changes(changes)
     if APPLIED_CHANGES in commit:
         latest = newer_than(latest, commit.read_matching(APPLIED_CHANGES, changes.select(_KEY)))
-    effective = commit.upsert(APPLIED_CHANGES, latest, _KEY)
+    effective = commit.upsert(APPLIED_CHANGES, latest, _KEY, bucket_by=ORDERS.key)
+    commit.tie(ORDERS.bronze_name, APPLIED_CHANGES, SUPERSEDED_ORDERS)
 
     withdrawn = F.col("is_deleted")
     old = commit.read_matching(ORDERS.bronze_name, effective.select(_KEY))
@@ -72,7 +75,10 @@ def extend_history(
     if ORDER_HISTORY in commit:
         stored = commit.read_matching(ORDER_HISTORY, changes.select(_KEY))
         versions = versions.unionByName(stored.select(*versions.columns))
-    commit.upsert(ORDER_HISTORY, number_versions(versions), ["change_id"])
+    # Numbering samples its input before it reads it, which must not scan the buckets twice.
+    touched = materialize(versions)
+    commit.upsert(ORDER_HISTORY, number_versions(touched), ["change_id"], bucket_by=ORDERS.key)
+    release(touched)
 
 
 def _reflects(summary: Summary) -> str:

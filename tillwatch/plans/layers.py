@@ -4,6 +4,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.operators import gold, silver, totals
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
@@ -27,8 +28,9 @@ VIEW_NAMES = (
 class Layers:
     """The silver and gold tables over a bronze layer, as attributes named in ``VIEW_NAMES``.
 
-    The ranking reads its customer totals more than once, so they are computed and stored on first
-    use. With ``live`` nothing is stored, and every read sees the bronze tables as they are then.
+    The ranking reads its customers more than once, so they are computed and stored on first use.
+    With ``share_totals`` so are the totals per product and per customer, and however many gold
+    tables are then read, the lines and the orders are each summed once.
     """
 
     def __init__(
@@ -37,12 +39,12 @@ class Layers:
         policy: AuditPolicy = DEFAULT_POLICY,
         analysis_date: date | None = None,
         *,
-        live: bool = False,
+        share_totals: bool = False,
     ):
         self.bronze = bronze
         self.policy = policy
         self._analysis_date = analysis_date
-        self._live = live
+        self._share_totals = share_totals
 
     @cached_property
     def silver_orders(self) -> DataFrame:
@@ -63,6 +65,8 @@ class Layers:
     @cached_property
     def gold_revenue_leakage_summary(self) -> DataFrame:
         company = totals.line_totals(self.silver_order_items)
+        if self._share_totals:
+            company = self.product_totals.agg(*(F.sum(n).alias(n) for n in company.columns))
         return gold.leakage_summary(company, self._analysis_date)
 
     @cached_property
@@ -84,18 +88,34 @@ class Layers:
 
     @cached_property
     def gold_customer_leakage_ranked(self) -> DataFrame:
-        return gold.leakage_ranking(self.customer_leakage, self.policy, lazy=self._live)
+        return gold.leakage_ranking(self.customer_leakage, self.policy)
 
     @cached_property
     def customer_leakage(self) -> DataFrame:
         """Orders, revenue and leakage per customer, ready to be ranked."""
-        customers = gold.customer_leakage(self._account_totals)
-        return customers if self._live else materialize(customers)
+        return materialize(gold.customer_leakage(self._account_totals))
+
+    @cached_property
+    def leakage_standings(self) -> DataFrame:
+        """The ranking with one row for all customers that tie."""
+        return gold.leakage_standings(gold.customer_leakage(self._account_totals), self.policy)
+
+    @cached_property
+    def product_totals(self) -> DataFrame:
+        """The ``line_totals`` of every product id, unknown and null ones included."""
+        sold = totals.line_totals(self.silver_order_items, "product_id")
+        return materialize(sold) if self._share_totals else sold
+
+    @cached_property
+    def customer_totals(self) -> DataFrame:
+        """The ``order_totals`` of every customer id, unknown and null ones included."""
+        placed = totals.order_totals(self.silver_orders, "customer_id")
+        return materialize(placed) if self._share_totals else placed
 
     @cached_property
     def _catalog_totals(self) -> DataFrame:
-        return totals.catalog_totals(self.silver_order_items, self.bronze.products)
+        return totals.match_catalog(self.product_totals, self.bronze.products)
 
     @cached_property
     def _account_totals(self) -> DataFrame:
-        return totals.account_totals(self.silver_orders, self.bronze.customers)
+        return totals.match_customers(self.customer_totals, self.bronze.customers)

@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
-from tillwatch.functions.rules import first_label
+from tillwatch.functions.rules import PRICE_MISMATCH, first_label
 from tillwatch.operators.quality import repeated_keys
-from tillwatch.operators.silver import audit_products
+from tillwatch.operators.silver import audit_order_items, audit_products
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.joins import join_lookup
-from tillwatch.scale.lineage import materialize
-from tillwatch.schemas import ORDERS, PRODUCTS, Table
+from tillwatch.scale.lineage import materialize, release
+from tillwatch.schemas import BRONZE_TABLES, ORDER_ITEMS, ORDERS, PRODUCTS, Table
 from tillwatch.session import run_together
+from tillwatch.sources.delivery import read_lines
 from tillwatch.sources.records import DUPLICATE_KEY, ORIGIN, is_valid, list_faults, parse_records
 from tillwatch.sources.store import Commit, Store
 
 ORDER_LOAD_LOG = "order_load_log"
 ORDER_DELIVERY_QUARANTINE = "quarantine_order_deliveries"
 DELIVERED_ORDERS = "delivered_orders"
-DELIVERED_PRODUCTS = "delivered_products"
+ITEM_FILE_LOG = "item_file_log"
+WHOLE_ITEM_FILES = "whole_item_files"
 CATALOG_CHANGES = "catalog_changes"
 
 _PLACE = ("file_name", "position")
@@ -60,6 +62,16 @@ def load_table(commit: Commit, lines: DataFrame, table: Table) -> None:
     sort_records(commit, parse_records(lines, table), table, table.bronze_name, table.columns)
 
 
+def load_delivery(store: Store, folder: str) -> None:
+    """Make the delivery in a folder the content of all four bronze tables, in one commit."""
+    with store.commit() as commit:
+        loads = [
+            partial(load_table, commit, read_lines(store.spark, folder, table), table)
+            for table in BRONZE_TABLES
+        ]
+        run_together(store.spark, loads)
+
+
 def enforce_schema(
     store: Store, deliveries: Mapping[Table, DataFrame], strict: bool = False
 ) -> DataFrame:
@@ -70,7 +82,7 @@ def enforce_schema(
     """
 
     def check(commit: Commit, table: Table) -> DataFrame:
-        faults = _find_faults(parse_records(deliveries[table], table), table)
+        faults = _find_faults(deliveries[table], table)
         stored = commit.replace(violations_name(table), faults)
         return stored.withColumn("table_name", F.lit(table.name))
 
@@ -84,18 +96,26 @@ def enforce_schema(
     )
 
 
+def logged_files(store: Store, log: str) -> DataFrame | None:
+    """The ``file_name`` of each file in a load log, if the store has that log."""
+    store.refresh()
+    return store.read(log).select("file_name") if log in store else None
+
+
 def append_orders(store: Store, lines: DataFrame) -> DataFrame:
     """Append the orders of files that are not yet in the load log, and return the whole log.
 
     Only the first valid record of a new order id is appended, going by file name and position.
     The rest are quarantined with their outcome. Orders, quarantine and log change in one commit,
-    so a file is either loaded and logged or will be picked up by the next run.
+    so a file is either loaded and logged or will be picked up by the next run. If the stored orders
+    are ever replaced, the log goes with them, and all files are new again.
     """
-    store.refresh()
-    if ORDER_LOAD_LOG in store:
-        logged = store.read(ORDER_LOAD_LOG).select("file_name")
+    if (logged := logged_files(store, ORDER_LOAD_LOG)) is not None:
         lines = join_lookup(lines, logged, ["file_name"], "left_anti")
-    judged = materialize(_judge_order_records(store, materialize(parse_records(lines, ORDERS))))
+    if ORDERS.bronze_name in store:
+        store.ensure_buckets(ORDERS.bronze_name, ORDERS.key)
+    records = materialize(parse_records(lines, ORDERS))
+    judged = materialize(_judge_order_records(store, records))
 
     outcome = F.col("outcome")
     is_appended = outcome == "appended"
@@ -108,17 +128,59 @@ def append_orders(store: Store, lines: DataFrame) -> DataFrame:
             total(F.when(is_appended, F.col("total_usd"))).alias("appended_usd"),
         )
     )
-    additions = {
-        ORDERS.bronze_name: judged.where(is_appended).select(*ORDERS.columns),
-        DELIVERED_ORDERS: judged.where(is_appended).select("order_id", *_PLACE),
-        ORDER_DELIVERY_QUARANTINE: judged.where(~is_appended).select(*ORIGIN, outcome, "reason"),
-        ORDER_LOAD_LOG: log,
-    }
+    appended, set_aside = judged.where(is_appended), judged.where(~is_appended)
+    additions = [
+        (ORDERS.bronze_name, appended.select(*ORDERS.columns), ORDERS.key),
+        (DELIVERED_ORDERS, appended.select("order_id", *_PLACE), ORDERS.key),
+        (ORDER_DELIVERY_QUARANTINE, set_aside.select(*ORIGIN, outcome, "reason")),
+        (ORDER_LOAD_LOG, log),
+    ]
     with store.commit() as commit:
-        run_together(store.spark, (partial(commit.append, *table) for table in additions.items()))
+        run_together(store.spark, (partial(commit.append, *table) for table in additions))
+        commit.tie(ORDERS.bronze_name, DELIVERED_ORDERS, ORDER_DELIVERY_QUARANTINE, ORDER_LOAD_LOG)
+    release(records, judged)
     return store.read(ORDER_LOAD_LOG)
 
 
+def append_items(commit: Commit, records: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) -> None:
+    """Append valid records to ``bronze_order_items``, quarantine the rest and log each file."""
+    sort_records(commit, records, ORDER_ITEMS, ORDER_ITEMS.bronze_name, ORDER_ITEMS.columns)
+    mispriced = F.col("price_status") == PRICE_MISMATCH
+    log = (
+        audit_order_items(records, policy)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(is_valid()).alias("loaded_rows"),
+            F.count_if(~is_valid()).alias("rejected_rows"),
+            F.count_if(is_valid() & mispriced).alias("price_mismatches"),
+            total(F.when(is_valid(), F.col("line_total_usd"))).alias("billed_usd"),
+        )
+    )
+    if ITEM_FILE_LOG in commit:
+        # A line archive may deliver one file's lines over several batches.
+        begun = commit.read_matching(ITEM_FILE_LOG, records.select("file_name"))
+        sums = (F.sum(figure).alias(figure) for figure in log.columns[1:])
+        log = log.unionByName(begun).groupBy("file_name").agg(*sums)
+    commit.upsert(ITEM_FILE_LOG, log, ["file_name"])
+    logs = ITEM_FILE_LOG, WHOLE_ITEM_FILES, quarantine_name(ORDER_ITEMS)
+    commit.tie(ORDER_ITEMS.bronze_name, *logs)
+
+
+def append_item_files(commit: Commit, lines: DataFrame) -> None:
+    """``append_items`` for whole files, which a stream on the same store then passes over."""
+    append_items(commit, parse_records(lines, ORDER_ITEMS))
+    commit.append(WHOLE_ITEM_FILES, lines.select("file_name").distinct())
+
+
+def last_records(commit: Commit, lines: DataFrame, table: Table) -> DataFrame:
+    """The last valid record of each key in a delivery. The invalid ones are quarantined."""
+    name, records = f"delivered_{table.name}", parse_records(lines, table)
+    commit.forget(name, quarantine_name(table))
+    delivered, _ = sort_records(commit, records, table, name, [*_PLACE, *table.columns])
+    last = F.max_by(F.struct(*table.columns), F.struct(*_PLACE))
+    return delivered.groupBy(table.key).agg(last.alias("record")).select("record.*")
+
+
 def upsert_catalog(
     store: Store, lines: DataFrame, policy: AuditPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -129,16 +191,7 @@ def upsert_catalog(
     """
     key = [PRODUCTS.key]
     with store.commit() as commit:
-        commit.forget(DELIVERED_PRODUCTS, quarantine_name(PRODUCTS))
-        delivered, _ = sort_records(
-            commit,
-            parse_records(lines, PRODUCTS),
-            PRODUCTS,
-            DELIVERED_PRODUCTS,
-            [*_PLACE, *PRODUCTS.columns],
-        )
-        last = F.max_by(F.struct(*PRODUCTS.columns), F.struct(*_PLACE))
-        winners = delivered.groupBy(key).agg(last.alias("record")).select("record.*")
+        winners = last_records(commit, lines, PRODUCTS)
         known = commit.read(PRODUCTS.bronze_name).groupBy(key).count()
         origin = F.when(F.col("count").isNull(), "inserted").otherwise("replaced")
         changes = commit.replace(
@@ -155,18 +208,25 @@ def upsert_catalog(
     )
 
 
-def _find_faults(records: DataFrame, table: Table) -> DataFrame:
+def _find_faults(lines: DataFrame, table: Table) -> DataFrame:
+    """Of a valid record only the key and place are kept. Its text is fetched if the key repeats."""
+    records = parse_records(lines, table)
     if table.key is None:
         return list_faults(records)
-    keyed = materialize(records.select(*ORIGIN, table.key, "reason"))
+    faulty_text = F.when(~is_valid(), F.col("raw_line")).alias("raw_line")
+    keyed = materialize(records.select(*_PLACE, faulty_text, table.key, "reason"))
     repeated = repeated_keys(keyed, table.key, "copies")
-    copies = join_lookup(keyed, repeated, [table.key], "left_semi")
-    marked = copies.withColumn("reason", F.lit(f"{DUPLICATE_KEY}:{table.key}"))
-    return list_faults(keyed.where(~is_valid()).unionByName(marked))
+    places = join_lookup(keyed.select(*_PLACE, table.key), repeated, [table.key], "left_semi")
+    copies = lines.join(materialize(places), list(_PLACE), "left_semi").select(
+        *_PLACE,
+        F.make_valid_utf8("raw_line").alias("raw_line"),
+        F.lit(f"{DUPLICATE_KEY}:{table.key}").alias("reason"),
+    )
+    return list_faults(keyed.where(~is_valid()).drop(table.key).unionByName(copies))
 
 
 def _judge_order_records(store: Store, records: DataFrame) -> DataFrame:
-    """Add each record's ``outcome``.
+    """Add each record's ``outcome``, and keep the text only of those that are set aside.
 
     An id from an earlier run counts as repeated and not as already stored, so that it makes no
     difference how the files are divided between runs.
@@ -185,6 +245,7 @@ def _judge_order_records(store: Store, records: DataFrame) -> DataFrame:
         "already_stored": F.col("is_stored") & F.col("was_delivered").isNull(),
         "repeated": F.col("was_delivered") | (place != F.col("first_place")),
     }
-    return join_lookup(records, history, key).select(
+    judged = join_lookup(records, history, key).select(
         *records.columns, first_label(outcomes, "appended").alias("outcome")
     )
+    return judged.withColumn("raw_line", F.when(F.col("outcome") != "appended", F.col("raw_line")))

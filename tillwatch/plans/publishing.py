@@ -1,29 +1,28 @@
 """Make the stored bronze tables and the views over them available to SQL by name."""
 
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwatch.plans.layers import VIEW_NAMES, Layers
+from tillwatch.plans.layers import VIEW_NAMES
+from tillwatch.plans.views import gold_views, silver_views
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
-from tillwatch.schemas import BRONZE_TABLES, Table
+from tillwatch.schemas import BRONZE_TABLES
+from tillwatch.session import run_together
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Bronze
 
 TABLE_NAMES = tuple(table.bronze_name for table in BRONZE_TABLES)
 PUBLISHED_NAMES = (*TABLE_NAMES, *VIEW_NAMES)
 
-# A session setting that records what the published names stand for at present.
-_ATTACHED = "tillwatch.attached"
-
 
 class Database:
     """A catalog database whose four bronze tables are kept in a store.
 
-    The tables are external, so they outlive any session and any metastore. The silver and gold
-    views belong to the session, and ``attach`` brings all fourteen names into a new one.
+    All fourteen names live in the catalog, so every session that shares it can query them as
+    ``<database>.<name>``. They follow each commit to the store. The data outlives any catalog, and
+    ``attach`` brings the names into another.
     """
 
     def __init__(
@@ -36,74 +35,64 @@ class Database:
         if not (name.isascii() and name.isidentifier()):
             raise ValueError(f"not a database name: {name!r}")
         self.name = name
-        self._store = store
+        self.store = store
         self._spark = store.spark
         self._policy = policy
         self._analysis_date = analysis_date
 
     def publish(self, bronze: Bronze) -> None:
         """Store the bronze tables in place of any earlier ones, and attach to them."""
-        with self._store.commit() as commit:
+        with self.store.commit() as commit:
             commit.replace_all({table.bronze_name: rows for table, rows in bronze})
         self.attach()
 
+    def publish_missing(self, bronze: Bronze) -> None:
+        """Store only the tables that the store lacks, and define only the names that are gone."""
+        self.store.refresh()
+        if missing := [table for table in BRONZE_TABLES if table.bronze_name not in self.store]:
+            with self.store.commit() as commit:
+                commit.replace_all({table.bronze_name: bronze[table] for table in missing})
+        self.restore()
+
     def attach(self) -> None:
-        """Point the catalog at the stored tables and define the fourteen names in this session.
-
-        The views hold no data. They show an ``INSERT INTO bronze_orders`` at once, and a change
-        made from elsewhere after ``REFRESH TABLE bronze_orders`` or through ``read``.
-        """
-        home = _sql_text(f"{self._store.path}/_database")
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {home}")
-        bronze = Bronze(self._register)
-        layers = Layers(bronze, self._policy, self._analysis_date, live=True)
-        for table, rows in bronze:
-            rows.createOrReplaceTempView(table.bronze_name)
-        for view in VIEW_NAMES:
-            getattr(layers, view).createOrReplaceTempView(view)
-        self._spark.conf.set(_ATTACHED, self._definition())
+        """Create the database if need be, and define its names by this policy and date."""
+        self.store.refresh()
+        self.store.databases.add(self.name)
+        self._expose_tables()
+        for layer in (
+            silver_views(self.name, self._policy),
+            gold_views(self.name, self._policy, self._analysis_date),
+        ):
+            run_together(self._spark, (partial(self._define, *view) for view in layer.items()))
+
+    def restore(self) -> None:
+        """Attach, unless the catalog has the views already. Nothing in the store is changed."""
+        views = (f"{self.name}.{view}" for view in VIEW_NAMES)
+        if self.name in self.store.databases and all(map(self._spark.catalog.tableExists, views)):
+            # A job may have committed under another catalog, or stopped before moving the names.
+            self.store.refresh()
+            self._expose_tables()
+        else:
+            self.attach()
 
     def read(self, name: str) -> DataFrame:
         """A published table or view in full, with the latest changes to the stored tables."""
         if name not in PUBLISHED_NAMES:
             raise KeyError(f"{name} is none of {', '.join(PUBLISHED_NAMES)}")
-        self._refresh()
-        return self._spark.table(name)
+        self.restore()
+        return self._spark.table(f"{self.name}.{name}")
 
     def row_counts(self) -> DataFrame:
         """The number of rows that each published name gives when it is read."""
-        self._refresh()
         counts = (
-            self._spark.table(name).select(
-                F.lit(name).alias("object_name"), F.count("*").alias("row_count")
-            )
+            f"SELECT '{name}' AS object_name, count(*) AS row_count FROM {self.name}.{name}"
             for name in PUBLISHED_NAMES
         )
-        return reduce(DataFrame.unionByName, counts)
-
-    def _definition(self) -> str:
-        revisions = [self._store.revision(table) for table in TABLE_NAMES]
-        return repr((self.name, self._policy, self._analysis_date, revisions))
-
-    def _refresh(self) -> None:
-        """The names may be undefined, taken by another database, or behind a newer publication."""
-        self._store.refresh()
-        if self._spark.conf.get(_ATTACHED, None) != self._definition():
-            self.attach()
-        for table in TABLE_NAMES:
-            self._spark.catalog.refreshTable(table)
-
-    def _register(self, table: Table) -> DataFrame:
-        """Switching the location leaves no moment at which the table is missing or half written."""
-        name = f"{self.name}.{table.bronze_name}"
-        location = self._store.location(table.bronze_name)
-        if self._spark.catalog.tableExists(name):
-            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(location)}")
-            self._spark.catalog.refreshTable(name)
-        else:
-            self._spark.catalog.createTable(name, location, "parquet", table.schema)
-        return self._spark.table(name)
+        return self._spark.sql(" UNION ALL ".join(counts))
 
+    def _expose_tables(self) -> None:
+        steps = (partial(self.store.expose, table, self.name) for table in TABLE_NAMES)
+        run_together(self._spark, steps)
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _define(self, view: str, statement: str) -> None:
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{view} AS {statement}")

@@ -31,13 +31,15 @@ class Summary:
     """A stored table that ``publish`` derives from order totals by ``keys``.
 
     The unrounded totals are stored beside it. They add and subtract exactly, so after any series
-    of adjustments the table equals one that is built afresh.
+    of adjustments the table equals one that is built afresh. A summary that grows with the orders
+    names its first key as ``bucket_by``.
     """
 
     name: str
     keys: Mapping[str, Column]
     publish: Callable[[DataFrame], DataFrame]
     policy: AuditPolicy = DEFAULT_POLICY
+    bucket_by: str | None = None
 
     @property
     def opening_name(self) -> str:
@@ -58,10 +60,10 @@ class Summary:
         if self._totals_name in commit:
             parts = parts.unionByName(commit.read_matching(self._totals_name, parts.select(keys)))
         combined = parts.groupBy(keys).agg(*combined_order_measures())
-        totals = commit.upsert(self._totals_name, combined, keys)
+        totals = commit.upsert(self._totals_name, combined, keys, bucket_by=self.bucket_by)
         has_orders = F.col("total_orders") > 0
         published = self.publish(totals.where(has_orders))
-        commit.upsert(self.name, published, keys, removed=totals.where(~has_orders))
+        commit.upsert(self.name, published, keys, totals.where(~has_orders), self.bucket_by)
 
     @property
     def _totals_name(self) -> str:
@@ -89,7 +91,8 @@ def customer_risk(customers: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) ->
     def publish(totals: DataFrame) -> DataFrame:
         return gold.risk_profile(match_customers(totals, customers), policy)
 
-    return Summary(CUSTOMER_RISK, {"customer_id": F.col("customer_id")}, publish, policy)
+    key = "customer_id"
+    return Summary(CUSTOMER_RISK, {key: F.col(key)}, publish, policy, bucket_by=key)
 
 
 def monthly_billing() -> Summary:

@@ -13,6 +13,18 @@ _TALLY = f"""
 """
 
 
+def _is_multiple_sql(amount: str, unit: str) -> str:
+    rest = f"abs(({amount}) % nullif({unit}, 0))"
+    return f"least({rest}, abs({unit}) - {rest}) <= 0.01"
+
+
+_SLIPS = f"""
+    WHEN abs(due - billed) < 0.03 THEN 'rounding'
+    WHEN billed > due AND {_is_multiple_sql("billed", "due * 0.01")} THEN 'whole_percent_added'
+    WHEN billed < due AND {_is_multiple_sql("billed", "due * 0.05")} THEN 'further_discount'
+"""
+
+
 def order_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrong order totals by channel and likely cause, such as a discount applied twice."""
     return causes.order_error_causes(open_layers(spark, data_dir).silver_orders)
@@ -24,7 +36,8 @@ SELECT source, CASE
     WHEN abs(billed + due) <= 0.01 THEN 'sign_reversed'
     WHEN abs(billed - subtotal_usd) <= 0.01 THEN 'discount_ignored'
     WHEN abs(billed - due + due * discount_pct * 0.01) <= 0.01 THEN 'discount_applied_twice'
-    WHEN abs(due - billed - round(due - billed)) <= 0.01 THEN 'whole_dollars_off'
+    {_SLIPS}
+    WHEN {_is_multiple_sql("due - billed", "1")} THEN 'whole_dollars_off'
     ELSE 'unexplained' END AS cause, {_TALLY}
 FROM (
     SELECT *, (subtotal_usd - {sql.DISCOUNT_VALUE})::DECIMAL(20,6) AS due, total_usd AS billed
@@ -44,7 +57,8 @@ SELECT CASE
     WHEN abs(billed) <= 0.01 THEN 'not_billed'
     WHEN abs(billed + due) <= 0.01 THEN 'sign_reversed'
     WHEN abs(billed - unit_price_usd) <= 0.01 THEN 'quantity_ignored'
-    WHEN abs(billed % nullif(unit_price_usd, 0)) <= 0.01 THEN 'other_quantity'
+    WHEN {_is_multiple_sql("billed", "unit_price_usd")} THEN 'other_quantity'
+    {_SLIPS}
     ELSE 'unexplained' END AS cause, {_TALLY}
 FROM (SELECT *, {sql.LINE_VALUE} AS due, line_total_usd AS billed FROM bronze_order_items)
 WHERE abs(due - billed) > 0.01 GROUP BY ALL

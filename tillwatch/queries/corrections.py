@@ -16,7 +16,7 @@ def _corrected(
     spark: SparkSession, data_dir: str, store_dir: str | None, *kept: summaries.Summary
 ) -> Store:
     store = open_store(spark, store_dir)
-    store.seed(ORDERS.bronze_name, read_table(spark, data_dir, ORDERS))
+    store.seed(ORDERS.bronze_name, read_table(spark, data_dir, ORDERS), ORDERS.key)
     correct_orders(stream_table(spark, data_dir, ORDER_CHANGES), store, kept).catch_up()
     return store
 

@@ -98,8 +98,9 @@ def append_orders_delivery(
 ) -> DataFrame:
     """Append the delivered orders with new ids to the stored orders, and log each file."""
     store = open_store(spark, store_dir)
-    store.seed(ORDERS.bronze_name, read_table(spark, data_dir, ORDERS))
-    return loading.append_orders(store, read_lines(spark, data_dir, ORDERS))
+    store.seed(ORDERS.bronze_name, read_table(spark, data_dir, ORDERS), ORDERS.key)
+    loaded = loading.logged_files(store, loading.ORDER_LOAD_LOG)
+    return loading.append_orders(store, read_lines(spark, data_dir, ORDERS, loaded))
 
 
 APPEND_ORDERS_DELIVERY_SQL = f"""

@@ -10,7 +10,7 @@ from tillwatch.queries import sql
 from tillwatch.queries.inputs import open_layers, open_store
 from tillwatch.sources.tables import read_bronze
 
-# The ready-made summary carries a fixed date, so that its result depends on the data alone.
+# The day on which the books of 2023 and 2024 were closed.
 REPORTING_DATE = date(2025, 1, 31)
 
 
@@ -65,11 +65,11 @@ SILVER_CUSTOMERS_SQL = "SELECT * FROM bronze_customers"
 
 
 def gold_revenue_leakage_summary(
-    spark: SparkSession, data_dir: str, analysis_date: date | None = REPORTING_DATE
+    spark: SparkSession, data_dir: str, analysis_date: date | None = None
 ) -> DataFrame:
     """Expected against realized line revenue for the whole company.
 
-    ``analysis_date`` only labels the row. With ``None`` it is today.
+    ``analysis_date`` only labels the row. By default it is today.
     """
     layers = Layers(read_bronze(spark, data_dir), analysis_date=analysis_date)
     return layers.gold_revenue_leakage_summary
@@ -149,7 +149,9 @@ def publish_layers(
     spark: SparkSession, data_dir: str, database: str = "tillwatch", store_dir: str | None = None
 ) -> DataFrame:
     """Store the bronze tables in a database, define the ten views and count the rows of each."""
-    return _publish(spark, data_dir, database, store_dir).row_counts()
+    published = Database(open_store(spark, store_dir), database)
+    published.publish(read_bronze(spark, data_dir))
+    return published.row_counts()
 
 
 PUBLISH_LAYERS_SQL = " UNION ALL ".join(
@@ -177,14 +179,13 @@ def scan_layer(
     database: str = "tillwatch",
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the layers and read one table or view back in full by its name."""
-    return _publish(spark, data_dir, database, store_dir).read(name)
+    """Read one table or view of a database in full by its name.
 
-
-SCAN_LAYER_SQL = GOLD_CUSTOMER_LEAKAGE_RANKED_SQL
+    Stored tables are left as they are. Only those that the store lacks come from ``data_dir``.
+    """
+    published = Database(open_store(spark, store_dir), database)
+    published.publish_missing(read_bronze(spark, data_dir))
+    return published.read(name)
 
 
-def _publish(spark: SparkSession, data_dir: str, name: str, store_dir: str | None) -> Database:
-    database = Database(open_store(spark, store_dir), name)
-    database.publish(read_bronze(spark, data_dir))
-    return database
+SCAN_LAYER_SQL = GOLD_CUSTOMER_LEAKAGE_RANKED_SQL

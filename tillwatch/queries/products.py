@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import pricing, reconciliation, reports
+from tillwatch.operators import baskets, pricing, reconciliation, reports
 from tillwatch.queries import sql
 from tillwatch.queries.inputs import open_layers
 from tillwatch.queries.layers import GOLD_PRODUCT_REVENUE_LEAKAGE_SQL
@@ -80,3 +80,36 @@ WHERE leakage_position <= 10
 def unit_price_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's usual selling price after outlying prices are clipped away repeatedly."""
     return pricing.clip_price_outliers(read_bronze(spark, data_dir).order_items)
+
+
+def loss_leader_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each loss-making product pays for itself through the rest of its orders."""
+    bronze = read_bronze(spark, data_dir)
+    return baskets.loss_leaders(bronze.order_items, bronze.products)
+
+
+LOSS_LEADER_BASKETS_SQL = f"""
+WITH entries AS (
+    SELECT order_id, product_id, sum(line_total_usd - {sql.LINE_COST}) AS profit
+    FROM bronze_order_items
+    JOIN (SELECT product_id, max(cost_usd) AS cost_usd FROM bronze_products GROUP BY ALL)
+        USING (product_id)
+    WHERE order_id IS NOT NULL GROUP BY ALL HAVING profit IS NOT NULL
+), leaders AS (
+    SELECT product_id, sum(profit) AS own_profit_usd, count(*) AS basket_count,
+        count(*) FILTER (size = 1) AS solo_baskets
+    FROM (SELECT *, count(*) OVER (PARTITION BY order_id) AS size FROM entries)
+    GROUP BY ALL HAVING own_profit_usd < 0
+), companions AS (
+    SELECT own.product_id, other.product_id AS companion, count(*) AS shared,
+        sum(other.profit) AS profit
+    FROM entries AS own JOIN entries AS other USING (order_id)
+    WHERE own.product_id <> other.product_id AND own.product_id IN (SELECT product_id FROM leaders)
+    GROUP BY ALL
+)
+SELECT leaders.*, {sql.total("profit")} AS companion_profit_usd,
+    any_value(own_profit_usd) + companion_profit_usd > 0 AS pays_off,
+    first(companion ORDER BY shared DESC, companion) AS top_companion_id,
+    coalesce(max(shared), 0) AS shared_baskets
+FROM leaders LEFT JOIN companions USING (product_id) GROUP BY 1, 2, 3, 4
+"""

@@ -15,6 +15,7 @@ from tillwatch.queries import (
     estimates,
     layers,
     models,
+    periods,
     products,
     quality,
     reconciliation,
@@ -33,6 +34,7 @@ _TOPICS = (
     channels,
     customers,
     corrections,
+    periods,
     streams,
     estimates,
     models,

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import reports
+from tillwatch.plans.layers import Layers
 from tillwatch.queries import sql
 from tillwatch.queries.inputs import open_layers
 from tillwatch.queries.layers import GOLD_CUSTOMER_LEAKAGE_RANKED_SQL, GOLD_MARGIN_PERFORMANCE_SQL
+from tillwatch.sources.tables import read_bronze
 
 _MARGINS = f"({GOLD_MARGIN_PERFORMANCE_SQL})"
 _RANKING = f"({GOLD_CUSTOMER_LEAKAGE_RANKED_SQL})"
@@ -69,8 +71,8 @@ LIMIT 10
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue summed over products beside revenue summed over lines."""
-    layers = open_layers(spark, data_dir)
-    return reports.revenue_reconciliation(layers.gold_margin_performance, layers.silver_order_items)
+    layers = Layers(read_bronze(spark, data_dir), share_totals=True)
+    return reports.revenue_reconciliation(layers.gold_margin_performance, layers.product_totals)
 
 
 REVENUE_RECONCILIATION_SQL = """
@@ -91,8 +93,7 @@ RANKED_HIGH_RISK_CUSTOMERS_SQL = f"SELECT * FROM {_RANKING} WHERE risk_category
 
 def risk_distribution_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers in each percentile band of each country."""
-    ranking = open_layers(spark, data_dir).gold_customer_leakage_ranked
-    return reports.risk_distribution_by_country(ranking)
+    return reports.risk_distribution_by_country(open_layers(spark, data_dir).leakage_standings)
 
 
 RISK_DISTRIBUTION_BY_COUNTRY_SQL = f"""
@@ -120,8 +121,7 @@ ORDER BY total_leakage DESC NULLS LAST, customer_id, country NULLS FIRST
 
 def leakage_percentile_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest and the largest within-country percentile."""
-    ranking = open_layers(spark, data_dir).gold_customer_leakage_ranked
-    return reports.leakage_percentile_range(ranking)
+    return reports.leakage_percentile_range(open_layers(spark, data_dir).leakage_standings)
 
 
 LEAKAGE_PERCENTILE_RANGE_SQL = f"""

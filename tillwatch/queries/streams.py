@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.plans.bursts import DISCOUNT_BURSTS
+from tillwatch.plans.loading import ITEM_FILE_LOG
 from tillwatch.plans.summaries import DAILY_ABUSE
 from tillwatch.queries import sql
 from tillwatch.queries.inputs import open_store
@@ -18,7 +20,7 @@ def stream_order_items_csv(
     """Ingest order line files as they land, audit their prices and log each file."""
     store = open_store(spark, store_dir)
     order_items.ingest_item_files(stream_lines(spark, data_dir, ORDER_ITEMS), store).catch_up()
-    return store.read(order_items.ITEM_FILE_LOG)
+    return store.read(ITEM_FILE_LOG)
 
 
 STREAM_ORDER_ITEMS_CSV_SQL = f"""
@@ -122,7 +124,7 @@ def stream_discount_bursts(
     """Keep the bursts in which a customer placed three or more discounted orders in a row."""
     store = open_store(spark, store_dir)
     orders.keep_discount_bursts(stream_table(spark, data_dir, ORDERS), store).catch_up()
-    return store.read(orders.DISCOUNT_BURSTS)
+    return store.read(DISCOUNT_BURSTS)
 
 
 STREAM_DISCOUNT_BURSTS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.scale.joins import HOT_KEY_ROWS, find_hot_keys, join_lookup
-from tillwatch.scale.lineage import materialize_and_measure
+from tillwatch.scale.lineage import materialize_and_measure, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,11 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges, seen = materialize_and_measure(pairs.distinct(), edges=F.count("*"), moved=F.count("*"))
     while seen["moved"]:
+        previous = edges
         edges, seen = materialize_and_measure(
             _pull_together(edges.select("high", "low"), may_be_hot=seen["edges"] >= HOT_KEY_ROWS),
             edges=F.count("*"),
             moved=F.count_if("moved"),
         )
+        release(previous)
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centers = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centers)

@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from tillwatch.session import shuffle_partitions
 
@@ -86,9 +86,11 @@ def join_lookup(
     key_hash = _key_hash(rows, keys)
     is_hot = key_hash.isin(*hot)
     slices = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key_hash]
-    # Content spreads different rows and the partition spreads identical ones. Unlike a random
-    # number, neither changes when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices)
+    # One narrow column spreads different rows and the partition spreads identical ones. Unlike a
+    # random number, neither changes when a lost task is run again.
+    numbers = [f.name for f in rows.schema if isinstance(f.dataType, NumericType)]
+    varying = [name for name in numbers if name not in keys][:1]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *varying), slices)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
     salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(all_salts))

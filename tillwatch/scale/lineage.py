@@ -1,16 +1,12 @@
 """Compute a frame once, in a way that survives the loss of executors."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from weakref import WeakKeyDictionary
 
-from tillwatch.session import new_folder
-from tillwatch.sources.files import Folder
+from pyspark.sql import Column, DataFrame, Observation
 
+from tillwatch.sources.files import ScratchFolder
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = Folder(spark, new_folder(spark, purpose))
-    folder.create_for_this_run()
-    return folder
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,9 +16,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     and gives Spark a true size on which to base its choice of join.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = ScratchFolder(spark, "step")
     rows.write.parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the folders of frames that ``materialize`` returned and that nothing will read again."""
+    for rows in stored:
+        _folders.pop(rows).remove()
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

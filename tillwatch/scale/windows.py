@@ -14,8 +14,9 @@ from tillwatch.scale.joins import join_lookup, join_null_safe, slice_hot_keys
 from tillwatch.scale.lineage import materialize
 from tillwatch.session import shuffle_partitions
 
+RANKED_PART_USD = 100
+
 _PART = "_part"
-_RANKED_PART_USD = 100
 
 
 def window_in_parts(
@@ -44,28 +45,33 @@ def window_in_parts(
     )
 
 
-def count_peers(rows: DataFrame, group: str, amount: str, *, lazy: bool = False) -> DataFrame:
+def count_peers(rows: DataFrame, group: str, amount: str) -> DataFrame:
     """Add the size of each row's group, and how many of its rows have a larger or smaller amount.
 
     The new columns are ``peers``, ``peers_above`` and ``peers_below``. Null is the smallest amount.
+    A mass of rows that tie, as most customers do at zero, is looked for now and then salted.
+    """
+    keys = [group, amount]
+    amounts = rows.groupBy(keys).count()
+    counts = count_peers_of_amounts(amounts, group, amount, ties="count").drop("count")
+    hot = slice_hot_keys(amounts, keys, F.col("count"))
+    return join_lookup(rows, counts, keys, null_safe=True, hot=hot)
+
 
-    Only distinct amounts are windowed. They are whole cents, so a part holds 10,000 at most. A mass
-    of rows that tie, as most customers do at zero, is looked for now and then salted.
-    With ``lazy`` nothing runs now, and splitting the tie is left to Spark's adaptive join.
+def count_peers_of_amounts(amounts: DataFrame, group: str, amount: str, ties: str) -> DataFrame:
+    """``count_peers`` for one row per distinct amount, which stands for ``ties`` rows.
+
+    The amounts are whole cents, so a part holds 10,000 of them at most.
     """
-    keys, ties = [group, amount], F.col("count")
-    part = F.floor(F.col(amount) / _RANKED_PART_USD)
-    amounts = rows.groupBy(keys).count().withColumn(_PART, part)
-    counts = _window_over_parts(
-        amounts, [group], [amount], running={"up_to": ties}, overall={"peers": ties}, following={}
+    parted, size = amounts.withColumn(_PART, F.floor(F.col(amount) / RANKED_PART_USD)), F.col(ties)
+    return _window_over_parts(
+        parted, [group], [amount], running={"up_to": size}, overall={"peers": size}, following={}
     ).select(
-        *keys,
+        *amounts.columns,
         "peers",
         (F.col("peers") - F.col("up_to")).alias("peers_above"),
-        (F.col("up_to") - ties).alias("peers_below"),
+        (F.col("up_to") - size).alias("peers_below"),
     )
-    hot = {} if lazy else slice_hot_keys(amounts, keys, ties)
-    return join_lookup(rows, counts, keys, null_safe=True, hot=hot)
 
 
 def _window_over_parts(

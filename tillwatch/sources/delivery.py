@@ -1,11 +1,11 @@
 """Read a CSV delivery as text lines that know their file and their place in it.
 
-A delivery folder holds each table in one of two forms:
+A delivery folder holds each table in either of two forms, or partly in each:
 
 * text files named ``orders.csv`` or ``orders_<anything>.csv``, gzipped or not, whose lines
   end in LF or CR LF;
 * a line archive ``orders_csv.parquet`` with one row per text line, in the columns ``file_name``,
-  ``line_no`` and ``raw_line``. If there is one, it is read instead of any text files.
+  ``line_no`` and ``raw_line``.
 
 Both give ``file_name``, ``position`` and ``raw_line``. ``position`` orders the lines of a file and
 is 1 for its header. It is the line number, except that it jumps ahead where a large text file is
@@ -16,9 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tillwatch.scale.joins import join_lookup
 from tillwatch.schemas import Table
 from tillwatch.sources.files import Folder, literal
 from tillwatch.sources.tables import FILES_PER_BATCH, stream_parquet
@@ -26,31 +29,68 @@ from tillwatch.sources.tables import FILES_PER_BATCH, stream_parquet
 _ARCHIVE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 
 
-def read_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, table: Table, loaded: DataFrame | None = None
+) -> DataFrame:
     """Every line of a table's files in the delivery folder, headers and empty lines included.
 
+    Files whose ``file_name`` is in ``loaded`` are left out, and text files are then not opened.
+
     Raises:
         FileNotFoundError: If there is no such file. A lost delivery must not pass for an empty one.
+        ValueError: If a file is there both as text and in the archive, and would count twice.
     """
-    delivery, pattern = Folder(spark, folder), _text_files(table)
-    if delivery.has(_archive(table)):
-        archive = literal(f"{folder}/{_archive(table)}")
-        return _as_lines(spark.read.schema(_ARCHIVE_SCHEMA).parquet(archive))
-    files = delivery.find(pattern)
-    if not files:
-        raise FileNotFoundError(f"no file like {pattern} in {delivery.path}")
-    return _with_origin(spark.read.text([literal(file) for file in files], lineSep="\n"))
+    delivery = Folder(spark, folder)
+    archived, files = _find_files(spark, delivery, table)
+    if archived is None and not files:
+        raise FileNotFoundError(f"no file like {_text_files(table)} in {delivery.path}")
+    if loaded is not None and files:
+        listed = spark.createDataFrame(pa.table({"file_name": list(files)}))
+        new = listed.join(loaded, "file_name", "left_anti").collect()
+        files = {name: files[name] for (name,) in new}
+    if loaded is not None and archived is not None:
+        archived = _without_files(archived, loaded.select("file_name"))
+    if archived is not None and not files:
+        return archived
+    lines = _with_origin(spark.read.text([literal(file) for file in files.values()], lineSep="\n"))
+    return lines if archived is None else lines.unionByName(archived)
 
 
 def stream_lines(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """``read_lines`` as a stream that picks up files as they land."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    """``read_lines`` as a stream that picks up files of both forms as they land."""
+
+    def reader() -> DataStreamReader:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
     delivery = Folder(spark, folder)
-    if delivery.has(_archive(table)):
-        return _as_lines(stream_parquet(reader.schema(_ARCHIVE_SCHEMA), delivery, _archive(table)))
-    return _with_origin(reader.text(f"{literal(folder)}/{_text_files(table)}", lineSep="\n"))
+    _find_files(spark, delivery, table)
+    archived = stream_parquet(reader().schema(_ARCHIVE_SCHEMA), delivery, _archive(table))
+    text = reader().text(f"{literal(folder)}/{_text_files(table)}", lineSep="\n")
+    return _as_lines(archived).unionByName(_with_origin(text))
+
+
+def _find_files(
+    spark: SparkSession, delivery: Folder, table: Table
+) -> tuple[DataFrame | None, dict[str, str]]:
+    """The archive's lines if there is one, and the paths of the other files by name."""
+    files = {path.rpartition("/")[2]: path for path in delivery.find(_text_files(table))}
+    if not delivery.has(_archive(table)):
+        return None, files
+    path = f"{delivery.path}/{_archive(table)}"
+    archive = spark.read.schema(_ARCHIVE_SCHEMA).parquet(literal(path))
+    if files and (twice := archive.where(F.col("file_name").isin(*files)).first()):
+        raise ValueError(f"{twice.file_name} was delivered both as a file and in {path}")
+    return _as_lines(archive), files
+
+
+def _without_files(archived: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The range of the new names reaches the scan, which then skips the text of older files."""
+    name = F.col("file_name")
+    new = archived.select(name).distinct().join(loaded, "file_name", "left_anti")
+    recent = archived.where(name.between(*new.agg(F.min(name), F.max(name)).first()))
+    return join_lookup(recent, loaded, ["file_name"], "left_anti")
 
 
 def _archive(table: Table) -> str:

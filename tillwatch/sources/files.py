@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tillwatch.session import new_folder
+
 
 def literal(path: str) -> str:
     """A path escaped for Spark's readers, which take every path for a glob pattern."""
@@ -35,12 +37,14 @@ class Folder:
         matches = self._files.globStatus(self._to_path(f"{literal(self.path)}/{pattern}")) or []
         return [match.getPath().toString() for match in matches if match.isFile()]
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
+    def subfolders(self) -> list[str]:
+        """The names of the folders in the folder itself."""
+        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def create(self) -> None:
+        """Create the folder if it is missing."""
         self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -64,3 +68,19 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._to_path(self._root, name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+
+class ScratchFolder(Folder):
+    """A new folder below ``spark.checkpoint.dir`` that lasts at most as long as the application."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, new_folder(spark, purpose))
+        if self._files.exists(self._root):
+            raise FileExistsError(self.path)
+        self.create()
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

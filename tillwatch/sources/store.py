@@ -4,45 +4,80 @@ A job writes its output to new folders and then adds a numbered JSON manifest th
 folders of every table. Readers follow the newest manifest, so a job that stops half-way leaves
 nothing that they can see. No file is ever changed or removed. One job may write at a time.
 
-An upsert costs as much as the rows that it changes. It is kept as a patch beside the table and
-applied by a join when the table is read, until ``Store.compact`` rewrites the table.
+A table that is looked up by key is kept in buckets, so a batch reads only those that it touches.
+An upsert is written as a patch and applied when the table is read. A bucket that has gathered too
+many patches is rewritten with them folded in.
 """
 
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.scale.joins import join_lookup
-from tillwatch.session import run_together
+from tillwatch.scale.joins import find_hot_keys, join_lookup
+from tillwatch.session import run_together, shuffle_partitions
+from tillwatch.sources import catalog, patches
 from tillwatch.sources.files import Folder, literal
 
-MOST_PATCHES = 16
+MOST_PATCHES = 8
+FEWEST_BUCKETS = 16
 
-# What a row of a patch does to earlier rows with its key. An appended row has no action.
-_ACTION = "_action"
-_REPLACE, _REMOVE = "replace", "remove"
+_BUCKET = "_bucket"
+_POSITION = "_position"
 _ROUTE = "destination"
 
+# The folders of some writes, each with those of its buckets that are still in use.
+_Writes = Mapping[str, Sequence[int]]
+
 
 class MissingTableError(LookupError):
     """A store has no table of the name that was asked for."""
 
 
+def keeping_order(rows: DataFrame) -> DataFrame:
+    """Sorted rows in a form that a store reads back in the same order."""
+    return rows.withColumn(_POSITION, F.monotonically_increasing_id())
+
+
 @dataclasses.dataclass(frozen=True)
 class _Layout:
-    """Where a table's rows are: ``folders``, followed by ``patches`` from oldest to newest."""
+    """Where a table's rows are. Without ``bucket_by`` all are in bucket 0."""
 
     schema: dict
-    folders: Sequence[str] = ()
+    bucket_by: str | None = None
+    buckets: int = 1
+    hot_keys: Sequence[Sequence[int]] = ()
+    folders: _Writes = dataclasses.field(default_factory=dict)
+    patches: _Writes = dataclasses.field(default_factory=dict)
     key: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    changes: int = 0
+    logs: Sequence[str] = ()
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def bucket(self) -> Column:
+        value = F.col(self.bucket_by).cast(self.columns[self.bucket_by].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(self.buckets))
+
+    def hot(self, keys: Sequence[str]) -> dict[int, int]:
+        return dict(self.hot_keys) if list(keys) == [self.bucket_by] else {}
+
+    def only(self, buckets: Collection[int]) -> "_Layout":
+        def narrowed(writes: _Writes) -> _Writes:
+            left = {folder: [n for n in held if n in buckets] for folder, held in writes.items()}
+            return {folder: held for folder, held in left.items() if held}
+
+        folders, patched = narrowed(self.folders), narrowed(self.patches)
+        return dataclasses.replace(self, folders=folders, patches=patched)
 
 
 class _Tables:
@@ -67,91 +102,95 @@ class _Tables:
         """The names of all tables."""
         return sorted(self._layouts)
 
+    def generation(self, name: str) -> int:
+        """How often a table has been started afresh."""
+        return self.marks.get(f"{name}.generation", 0)
+
     def revision(self, name: str) -> str:
-        """A text that changes whenever the table is written."""
-        layout = self._layout(name)
-        return (layout.patches or layout.folders)[-1]
+        """A text that changes whenever the table's rows may have."""
+        return f"{self.generation(name)}.{self._layout(name).changes}"
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned frame."""
-        return self._read(self._layout(name), narrow=lambda rows: rows)
+        rows = self._read(self._layout(name))
+        return rows.orderBy(_POSITION).drop(_POSITION) if _POSITION in rows.columns else rows
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a table that agree with a row of ``keys`` in its columns, nulls included.
 
-        The range of the first column reaches the scan, so a batch that touches only recent ids or
-        days skips the files that hold older ones.
+        If the table is in buckets by the first column, only the buckets of these keys are read.
+        That column's range also reaches the scan, which then skips older ids or days.
         """
-        first = F.col(keys.columns[0])
-        bounds = keys.agg(F.min(first), F.max(first), F.bool_or(first.isNull()))
-        low, high, has_null = bounds.first()
+        layout, first = self._layout(name), F.col(keys.columns[0])
+        prunes = layout.bucket_by == keys.columns[0]
+        touched = F.collect_set(layout.bucket()) if prunes else F.lit(None)
+        bounds = keys.agg(F.min(first), F.max(first), F.bool_or(first.isNull()), touched)
+        low, high, has_null, buckets = bounds.first()
         in_range = first.between(low, high) | (first.isNull() & F.lit(bool(has_null)))
-        wanted = keys.distinct()
+        wanted, hot = keys.distinct(), layout.hot(keys.columns)
 
         def narrow(rows: DataFrame) -> DataFrame:
             nearby = rows.where(in_range)
-            return join_lookup(nearby, wanted, keys.columns, "left_semi", null_safe=True)
+            return join_lookup(nearby, wanted, keys.columns, "left_semi", null_safe=True, hot=hot)
 
-        return self._read(self._layout(name), narrow)
+        return self._read(layout.only(set(buckets)) if prunes else layout, narrow)
 
-    def _read(self, layout: _Layout, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _read(
+        self, layout: _Layout, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """Rows are narrowed before patches are applied, so that only those wanted are joined."""
-        rows = narrow(self._scan(StructType.fromJson(layout.schema), layout.folders))
+        rows = narrow(self._scan(layout.columns, self._paths(layout, layout.folders)))
         if not layout.patches:
             return rows
-        overridden = self._overridden_keys(layout)
-        unchanged = join_lookup(rows, overridden, layout.key, "left_anti", null_safe=True)
-        return unchanged.unionByName(narrow(_without_removals(self._merged_patches(layout))))
+        changes = self._scan(patches.schema_of(layout.columns), self._paths(layout, layout.patches))
+        unchanged = patches.untouched_rows(rows, changes, layout.key, layout.hot(layout.key))
+        return unchanged.unionByName(narrow(patches.current_rows(changes, layout.key)))
 
     def _layout(self, name: str) -> _Layout:
         if name not in self:
             raise MissingTableError(f"no table {name} in {self.path}")
         return self._layouts[name]
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        paths = (literal(f"{self.path}/{folder}") for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _patch_rows(self, layout: _Layout) -> DataFrame:
-        schema = StructType.fromJson(layout.schema).add(_ACTION, "string")
-        patches = (
-            self._scan(schema, [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(layout.patches)
-        )
-        return reduce(DataFrame.unionByName, patches)
-
-    def _overridden_keys(self, layout: _Layout) -> DataFrame:
-        overriding = self._patch_rows(layout).where(F.col(_ACTION).isNotNull())
-        return overriding.groupBy(*layout.key).agg(F.max("_patch").alias("_last_override"))
+    def _paths(self, layout: _Layout, writes: _Writes) -> list[str]:
+        return [
+            f"{self.path}/{folder}" + (f"/{_BUCKET}={bucket}" if layout.bucket_by else "")
+            for folder, buckets in writes.items()
+            for bucket in buckets
+        ]
 
-    def _merged_patches(self, layout: _Layout) -> DataFrame:
-        """One patch with the effect of all."""
-        rows = self._patch_rows(layout)
-        if len(layout.patches) > 1:
-            rows = join_lookup(rows, self._overridden_keys(layout), layout.key, null_safe=True)
-            rows = rows.where(F.col("_patch") >= F.coalesce("_last_override", F.lit(0)))
-        return rows.drop("_patch", "_last_override")
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*map(literal, paths), recursiveFileLookup=True)
 
 
 class Commit(_Tables):
     """Changes in progress. Its own reads see them; everyone else's do once it has ended.
 
     Each write returns its rows as read back from storage, so that later steps need not compute
-    them again. Different tables may be written from different threads.
+    them again. Different tables may be written from different threads. ``bucket_by`` names the
+    column by which a table will be looked up, and counts only for the write that creates it.
     """
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Make the rows the whole content of a table."""
         self.forget(name)
-        return self.append(name, rows)
+        return self.append(name, rows, bucket_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         run_together(self.spark, (partial(self.replace, *table) for table in tables.items()))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Add the rows to a table, which is created if it is missing."""
-        return self._add(name, rows.schema, self._write(name, rows))
+        if name not in self:
+            self._layouts[name] = self._lay_out(name, rows, bucket_by)
+            return self.read(name)
+        layout = self._matching_layout(name, rows.schema)
+        if layout.patches:
+            return self._patch(name, layout, patches.appending(rows, layout.changes))
+        written = self._write(name, rows, layout)
+        self._change(name, layout, folders={**layout.folders, **written})
+        return self._scan(rows.schema, self._paths(layout, written))
 
     def append_routed(
         self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
@@ -170,75 +209,115 @@ class Commit(_Tables):
             if names
         )
         routed = rows.withColumn(_ROUTE, route).select(_ROUTE, *taken)
-        folder = self._write(next(iter(tables)), routed, partition_by=_ROUTE)
+        folder = _new_folder(next(iter(tables)))
+        routed.write.parquet(f"{self.path}/{folder}", partitionBy=_ROUTE)
 
         def add(name: str) -> DataFrame:
-            part, no_rows = f"{folder}/{_ROUTE}={name}", rows.select(*tables[name]).limit(0)
-            if Folder(self.spark, self.path).has(part):
-                return self._add(name, no_rows.schema, part)
-            return self.append(name, no_rows)
+            part, schema = f"{folder}/{_ROUTE}={name}", rows.select(*tables[name]).schema
+            written = {part: [0]} if Folder(self.spark, self.path).has(part) else {}
+            added = self._scan(schema, [f"{self.path}/{part}" for part in written])
+            layout = self._matching_layout(name, schema)
+            if layout.patches or layout.bucket_by:
+                return self.append(name, added)
+            self._change(name, layout, folders={**layout.folders, **written})
+            return added
 
         return [add(name) for name in tables]
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        removed: DataFrame | None = None,
+        bucket_by: str | None = None,
     ) -> DataFrame:
         """Let the rows take the place of all stored rows with the same key. Null is a key too.
 
-        The keys in ``removed`` lose their stored rows, whether or not ``rows`` has new ones.
+        The keys in ``removed`` lose their stored rows, whether or not ``rows`` has new ones. Rows
+        with the same key must agree in the column by which the table is in buckets.
         """
         if name not in self:
-            return self.append(name, rows)
+            return self.append(name, rows, bucket_by)
         layout = self._matching_layout(name, rows.schema)
         if layout.patches and list(layout.key) != list(key):
             raise ValueError(f"{name} is keyed by {layout.key}, not by {key}")
-        patch = rows.withColumn(_ACTION, F.lit(_REPLACE))
         if removed is not None:
-            removals = removed.select(*key, F.lit(_REMOVE).alias(_ACTION))
-            patch = patch.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(name, patch)
-        self._add_patch(name, dataclasses.replace(layout, key=key), folder)
-        return _without_removals(self._scan(patch.schema, [folder]))
+            removed = removed.select(*dict.fromkeys([*key, layout.bucket_by or key[0]]))
+        patch = patches.upserting(rows, removed, layout.changes)
+        return self._patch(name, dataclasses.replace(layout, key=key), patch)
+
+    def rewrite(self, name: str, bucket_by: str | None = None) -> None:
+        """Store a table anew without patches. Its rows, its revision and its logs stay."""
+        old = self._layout(name)
+        new = self._lay_out(name, self._read(old), bucket_by)
+        self._layouts[name] = dataclasses.replace(new, changes=old.changes, logs=old.logs)
+
+    def tie(self, name: str, *logs: str) -> None:
+        """Declare that other tables record what was done to this one, and must go when it goes."""
+        layout = self._layout(name)
+        self._layouts[name] = dataclasses.replace(layout, logs=sorted({*layout.logs, *logs}))
 
     def keep_as(self, name: str, snapshot: str) -> None:
         """Keep a table's present content under another name, without copying it."""
         self._layouts[snapshot] = self._layout(name)
 
     def forget(self, *names: str) -> None:
-        """Start these tables afresh, if they exist. Their files stay where they are."""
+        """Start these tables and their logs afresh, if they exist. Their files stay."""
         for name in names:
-            self._layouts.pop(name, None)
+            if layout := self._layouts.pop(name, None):
+                self.marks[f"{name}.generation"] = self.generation(name) + 1
+                self.forget(*layout.logs)
 
     def to_manifest(self) -> str:
         """The JSON text that describes the store with these changes."""
         tables = {name: dataclasses.asdict(layout) for name, layout in self._layouts.items()}
         return json.dumps({"marks": self.marks, "tables": tables})
 
-    def _add(self, name: str, schema: StructType, folder: str) -> DataFrame:
-        layout = self._matching_layout(name, schema)
-        if layout.patches:
-            self._add_patch(name, layout, folder)
-        else:
-            self._layouts[name] = dataclasses.replace(layout, folders=[*layout.folders, folder])
-        return self._scan(schema, [folder])
-
-    def _add_patch(self, name: str, layout: _Layout, folder: str) -> None:
-        earlier = layout.patches
-        if len(earlier) >= MOST_PATCHES:
-            earlier = [self._write(name, self._merged_patches(layout))]
-        self._layouts[name] = dataclasses.replace(layout, patches=[*earlier, folder])
+    def _lay_out(self, name: str, rows: DataFrame, bucket_by: str | None) -> _Layout:
+        buckets = max(FEWEST_BUCKETS, shuffle_partitions(self.spark)) if bucket_by else 1
+        layout = _Layout(rows.schema.jsonValue(), bucket_by, buckets)
+        layout = dataclasses.replace(layout, folders=self._write(name, rows, layout))
+        hot = find_hot_keys(self._read(layout), [bucket_by]) if bucket_by else {}
+        return dataclasses.replace(layout, hot_keys=list(hot.items()))
+
+    def _patch(self, name: str, layout: _Layout, patch: DataFrame) -> DataFrame:
+        written = self._write(name, patch, layout)
+        self._change(name, layout, patches={**layout.patches, **written})
+        return patches.added_rows(self._scan(patch.schema, self._paths(layout, written)))
+
+    def _change(self, name: str, layout: _Layout, **writes: _Writes) -> None:
+        """Record a write, and fold the buckets that it leaves in too many pieces."""
+        layout = dataclasses.replace(layout, changes=layout.changes + 1, **writes)
+        held = [*layout.folders.values(), *layout.patches.values()]
+        pieces = Counter(bucket for buckets in held for bucket in buckets)
+        crowded = {bucket for bucket, count in pieces.items() if count > 1 + MOST_PATCHES}
+        # A table that is only ever appended to and scanned would gain nothing.
+        if crowded and (layout.patches or layout.bucket_by):
+            folded = self._write(name, self._read(layout.only(crowded)), layout)
+            layout = layout.only(pieces.keys() - crowded)
+            layout = dataclasses.replace(layout, folders={**layout.folders, **folded})
+        self._layouts[name] = layout
 
     def _matching_layout(self, name: str, schema: StructType) -> _Layout:
         layout = self._layouts.get(name) or _Layout(schema.jsonValue())
-        stored = StructType.fromJson(layout.schema)
+        stored = layout.columns
         if {f.simpleString() for f in stored} != {f.simpleString() for f in schema}:
             raise ValueError(f"{name} holds {stored.simpleString()}, not {schema.simpleString()}")
         return layout
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        return folder
+    def _write(self, name: str, rows: DataFrame, layout: _Layout) -> _Writes:
+        folder = _new_folder(name)
+        path = f"{self.path}/{folder}"
+        if not layout.bucket_by:
+            rows.write.parquet(path)
+            return {folder: [0]}
+        # Unlike repartitioning, rebalancing shares out a bucket that a hot key makes large.
+        dealt = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
+        in_order = dealt.sortWithinPartitions(_BUCKET, layout.bucket_by)
+        in_order.write.parquet(path, partitionBy=_BUCKET)
+        names = Folder(self.spark, path).subfolders()
+        return {folder: sorted(int(name.removeprefix(f"{_BUCKET}=")) for name in names)}
 
 
 class Store(_Tables):
@@ -247,6 +326,7 @@ class Store(_Tables):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, Folder(spark, path).path, layouts={}, marks={})
         self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self.databases = catalog.Databases(spark, f"{self.path}/_databases")
         self._version = 0
         self.refresh()
 
@@ -266,44 +346,64 @@ class Store(_Tables):
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Make everything that the block writes visible at once, unless the block raises."""
+        """Make everything that the block writes visible at once, unless the block raises.
+
+        Afterwards, the names that databases have for the changed tables are moved on to them.
+        """
         self.refresh()
-        version = self._version + 1
-        commit = Commit(self.spark, self.path, self._layouts, self.marks)
+        version, before = self._version + 1, self._layouts
+        commit = Commit(self.spark, self.path, before, self.marks)
         yield commit
         self._manifests.create_text(_manifest_name(version), commit.to_manifest())
         self.refresh()
+        changed = {name for name, layout in self._layouts.items() if layout != before.get(name)}
+        for database in self.databases:
+            for name in changed & catalog.pointed_names(self.spark, database):
+                self.expose(name, database)
+
+    def expose(self, name: str, database: str) -> None:
+        """Let SQL read a table as ``<database>.<name>``, in one of the store's ``databases``."""
+        layout = self._layout(name)
+        folders, patched = (self._paths(layout, each) for each in (layout.folders, layout.patches))
+        catalog.point_name(self.spark, database, name, layout.columns, layout.key, folders, patched)
 
-    def seed(self, name: str, rows: DataFrame) -> None:
+    def seed(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> None:
         """Store the rows as a table's starting point, unless an earlier run has done so."""
         self.refresh()
         if name not in self:
             with self.commit() as commit:
-                commit.replace(name, rows)
+                commit.replace(name, rows, bucket_by)
+
+    def ensure_buckets(self, name: str, column: str) -> None:
+        """Put a table in buckets by a column, unless it is so already."""
+        self.refresh()
+        if self._layout(name).bucket_by != column:
+            with self.commit() as commit:
+                commit.rewrite(name, column)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain Parquet folder, with its appends and upserts folded in."""
         with self.commit() as commit:
-            commit.replace(name, commit.read(name))
+            commit.rewrite(name)
 
     def location(self, name: str) -> str:
-        """The plain Parquet folder that holds a table, for catalogs and other tools to read."""
+        """The plain Parquet folder that holds a table, for other tools to read."""
         layout = self._layout(name)
-        if layout.patches or len(layout.folders) > 1:
-            raise ValueError(f"{name} is spread over several folders; compact it first")
-        return f"{self.path}/{layout.folders[0]}"
+        if layout.patches or layout.bucket_by or len(layout.folders) != 1:
+            raise ValueError(f"{name} is not in one folder; compact it first")
+        return self._paths(layout, layout.folders)[0]
 
     def live_folders(self) -> set[str]:
         """The data folders that current tables need, for a retention job to leave alone."""
         return {
-            f"{self.path}/{folder}"
+            path
             for layout in self._layouts.values()
-            for folder in (*layout.folders, *layout.patches)
+            for path in self._paths(layout, {**layout.folders, **layout.patches})
         }
 
 
-def _without_removals(patch: DataFrame) -> DataFrame:
-    return patch.where(~F.col(_ACTION).eqNullSafe(_REMOVE)).drop(_ACTION)
+def _new_folder(table: str) -> str:
+    return f"{table}/{uuid.uuid4().hex}"
 
 
 def _manifest_name(version: int) -> str:

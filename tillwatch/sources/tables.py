@@ -26,6 +26,9 @@ class Bronze:
     def __iter__(self) -> Iterator[tuple[Table, DataFrame]]:
         return ((table, self._read(table)) for table in BRONZE_TABLES)
 
+    def __getitem__(self, table: Table) -> DataFrame:
+        return self._read(table)
+
     def collated(self, collation: str = "UNICODE_CI_AI") -> "Bronze":
         """The same tables with text that compares by a Spark collation and not by code point.
 
@@ -72,15 +75,16 @@ def stream_table(
 ) -> DataFrame:
     """One table as a stream: first the files that it holds now, then those that are added."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(table.schema)
-    return stream_parquet(reader, Folder(spark, folder), _file_name(table)).select(*table.columns)
+    tables, name = Folder(spark, folder), _file_name(table)
+    if not tables.has(name):
+        raise FileNotFoundError(f"no {name} in {tables.path}")
+    return stream_parquet(reader, tables, name).select(*table.columns)
 
 
 def stream_parquet(reader: DataStreamReader, folder: Folder, name: str) -> DataFrame:
     """Stream a folder, partitioned or not, or one file, which Spark takes only as a pattern."""
     if folder.has_folder(name):
         reader = reader.option("basePath", f"{folder.path}/{name}")
-    elif not folder.has(name):
-        raise FileNotFoundError(f"no {name} in {folder.path}")
     return reader.parquet(f"{literal(folder.path)}/{{{name}}}")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillwatch.plans.corrections import ORDER_HISTORY, apply_changes, extend_history, open_summaries
 from tillwatch.plans.summaries import Summary
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
+from tillwatch.schemas import ORDERS
 from tillwatch.sources.store import Store
 from tillwatch.streaming.sink import StreamJob
 
@@ -16,8 +17,10 @@ def correct_orders(
     changes: DataFrame, store: Store, summaries: Sequence[Summary] = ()
 ) -> StreamJob:
     """Keep the store's ``bronze_orders`` and the given summaries in step with the changes."""
+    store.ensure_buckets(ORDERS.bronze_name, ORDERS.key)
     open_summaries(store, summaries)
-    return StreamJob(changes, store, "order_changes", partial(apply_changes, summaries=summaries))
+    apply = partial(apply_changes, summaries=summaries)
+    return StreamJob(changes, store, "order_changes", apply).writing_to(ORDERS.bronze_name)
 
 
 def keep_history(

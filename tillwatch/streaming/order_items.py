@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import rounded, total
-from tillwatch.functions.rules import PRICE_MISMATCH, first_label
+from tillwatch.functions.money import rounded
+from tillwatch.functions.rules import first_label
 from tillwatch.operators import gold
 from tillwatch.operators.silver import audit_order_items
 from tillwatch.operators.totals import line_totals, match_catalog
-from tillwatch.plans.loading import sort_records
+from tillwatch.plans.loading import ITEM_FILE_LOG, WHOLE_ITEM_FILES, append_items
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
+from tillwatch.scale.joins import join_lookup
 from tillwatch.schemas import ORDER_ITEMS
-from tillwatch.sources.records import is_valid, parse_records
+from tillwatch.sources.records import parse_records
 from tillwatch.sources.store import Commit, Store
 from tillwatch.streaming.sink import StreamJob
 
-ITEM_FILE_LOG = "item_file_log"
 LIVE_PRODUCT_LEAKAGE = "live_product_leakage"
 UNMATCHED_ORDERS = "unmatched_orders"
 
@@ -26,26 +26,13 @@ def ingest_item_files(
     """Append valid CSV records to ``bronze_order_items``, quarantine the rest and log each file."""
 
     def ingest(commit: Commit, records: DataFrame) -> None:
-        sort_records(commit, records, ORDER_ITEMS, ORDER_ITEMS.bronze_name, ORDER_ITEMS.columns)
-        mispriced = F.col("price_status") == PRICE_MISMATCH
-        log = (
-            audit_order_items(records, policy)
-            .groupBy("file_name")
-            .agg(
-                F.count_if(is_valid()).alias("loaded_rows"),
-                F.count_if(~is_valid()).alias("rejected_rows"),
-                F.count_if(is_valid() & mispriced).alias("price_mismatches"),
-                total(F.when(is_valid(), F.col("line_total_usd"))).alias("billed_usd"),
-            )
-        )
-        if ITEM_FILE_LOG in commit:
-            # A line archive may deliver one file's lines over several batches.
-            begun = commit.read_matching(ITEM_FILE_LOG, records.select("file_name"))
-            sums = (F.sum(figure).alias(figure) for figure in log.columns[1:])
-            log = log.unionByName(begun).groupBy("file_name").agg(*sums)
-        commit.upsert(ITEM_FILE_LOG, log, ["file_name"])
+        if WHOLE_ITEM_FILES in commit:
+            loaded = commit.read(WHOLE_ITEM_FILES)
+            records = join_lookup(records, loaded, ["file_name"], "left_anti")
+        append_items(commit, records, policy)
 
-    return StreamJob(parse_records(lines, ORDER_ITEMS), store, ITEM_FILE_LOG, ingest)
+    job = StreamJob(parse_records(lines, ORDER_ITEMS), store, ITEM_FILE_LOG, ingest)
+    return job.writing_to(ORDER_ITEMS.bronze_name)
 
 
 def keep_product_leakage(items: DataFrame, products: DataFrame, store: Store) -> StreamJob:
@@ -53,7 +40,7 @@ def keep_product_leakage(items: DataFrame, products: DataFrame, store: Store) ->
 
     def upsert(commit: Commit, changed_totals: DataFrame) -> None:
         leakage = gold.product_leakage(match_catalog(changed_totals, products))
-        commit.upsert(LIVE_PRODUCT_LEAKAGE, leakage, ["product_id"])
+        commit.upsert(LIVE_PRODUCT_LEAKAGE, leakage, ["product_id"], bucket_by="product_id")
 
     totals = line_totals(audit_order_items(items), "product_id")
     return StreamJob(totals, store, LIVE_PRODUCT_LEAKAGE, upsert)

@@ -1,28 +1,26 @@
 """Watch orders as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.clock import day_of
 from tillwatch.functions.rules import is_flagged
 from tillwatch.operators import gold
-from tillwatch.operators.bursts import (
-    BURST_KEY,
-    BurstRule,
-    discounted_orders,
-    summarize_bursts,
-    trace_runs,
-)
+from tillwatch.operators.bursts import BurstRule, discounted_orders
 from tillwatch.operators.silver import audit_orders
 from tillwatch.operators.totals import match_customers, order_totals
+from tillwatch.plans.bursts import DISCOUNT_BURSTS, extend_bursts
 from tillwatch.plans.summaries import DAILY_ABUSE, daily_abuse
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
+from tillwatch.scale.lineage import materialize, release
 from tillwatch.sources.store import Commit, Store
 from tillwatch.streaming.sink import StreamJob, first_arrivals
 
 DISCOUNT_ALERTS = "discount_alerts"
 LIVE_CUSTOMER_RISK = "live_customer_risk"
-DISCOUNT_BURSTS = "discount_bursts"
-DISCOUNTED_ORDERS = "discounted_orders"
+COUNTED_ORDERS = "counted_orders"
 
 
 def raise_discount_alerts(
@@ -44,9 +42,29 @@ def raise_discount_alerts(
 def keep_daily_abuse(
     orders: DataFrame, store: Store, policy: AuditPolicy = DEFAULT_POLICY
 ) -> StreamJob:
-    """Keep ``DAILY_ABUSE`` current. A late order corrects its own day; a repeat counts once."""
+    """Keep ``DAILY_ABUSE`` current. A late order corrects its own day; a repeat counts once.
+
+    All that is remembered of a row is its day and a 128-bit digest, in ``COUNTED_ORDERS``. A repeat
+    has the day of its original, so a batch looks only at its own days.
+    """
+    summary, key = daily_abuse(policy), ["order_date", "digest"]
+
+    def count_new(commit: Commit, arrived: DataFrame) -> None:
+        distinct = arrived.distinct()
+        if COUNTED_ORDERS in commit:
+            counted = commit.read_matching(COUNTED_ORDERS, arrived.select(key))
+            distinct = distinct.join(counted, key, "left_anti")
+        new = materialize(distinct)
+        commit.append(COUNTED_ORDERS, new.select(key), bucket_by="order_date")
+        summary.adjust(commit, new)
+        release(new)
+
+    # As JSON, a null differs from every text, and no text can pass for a separator.
+    content = F.to_json(F.array(*(F.col(name).cast("string") for name in orders.columns)))
+    digest = F.unhex(F.substring(F.sha2(content, 256), 1, 32))
     dated = orders.where(F.col("order_time").isNotNull())
-    return StreamJob(first_arrivals(dated), store, DAILY_ABUSE, daily_abuse(policy).adjust)
+    marked = dated.withColumns({"order_date": day_of("order_time"), "digest": digest})
+    return StreamJob(marked, store, DAILY_ABUSE, count_new)
 
 
 def keep_customer_risk(
@@ -56,7 +74,7 @@ def keep_customer_risk(
 
     def upsert(commit: Commit, changed_totals: DataFrame) -> None:
         profiles = gold.risk_profile(match_customers(changed_totals, customers), policy)
-        commit.upsert(LIVE_CUSTOMER_RISK, profiles, ["customer_id"])
+        commit.upsert(LIVE_CUSTOMER_RISK, profiles, ["customer_id"], bucket_by="customer_id")
 
     totals = order_totals(audit_orders(orders, policy), "customer_id")
     return StreamJob(totals, store, LIVE_CUSTOMER_RISK, upsert)
@@ -65,22 +83,10 @@ def keep_customer_risk(
 def keep_discount_bursts(
     orders: DataFrame, store: Store, rule: BurstRule = BurstRule()
 ) -> StreamJob:
-    """Keep ``DISCOUNT_BURSTS`` current, rewriting only the bursts that a new order falls into.
+    """Keep ``DISCOUNT_BURSTS`` current, rewriting only the bursts near a new order.
 
-    Spark's session windows either drop late rows or hold a whole customer in one task, so the
-    discounted orders are stored and the runs of the customers in each batch are traced again.
+    Spark's session windows either drop late rows or hold a whole customer in one task, so the runs
+    are kept in stored tables instead.
     """
-
-    def update(commit: Commit, arrived: DataFrame) -> None:
-        known = arrived.withColumn("is_new", F.lit(True))
-        if DISCOUNTED_ORDERS in commit:
-            earlier = commit.read_matching(DISCOUNTED_ORDERS, arrived.select("customer_id"))
-            known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        commit.append(DISCOUNTED_ORDERS, arrived)
-        runs = trace_runs(known, rule, containing=F.col("is_new"))
-        # A stored burst that has been extended or joined began at one of these earlier orders.
-        outgrown = runs.where(~F.col("is_new")).select("customer_id", "order_time").distinct()
-        bursts = summarize_bursts(runs, rule)
-        commit.upsert(DISCOUNT_BURSTS, bursts, BURST_KEY, removed=outgrown.toDF(*BURST_KEY))
-
-    return StreamJob(discounted_orders(orders), store, DISCOUNT_BURSTS, update)
+    extend = partial(extend_bursts, rule=rule)
+    return StreamJob(discounted_orders(orders), store, DISCOUNT_BURSTS, extend)

@@ -4,7 +4,7 @@ No job in this package uses a watermark: billing rows arrive weeks late and must
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,22 @@ class StreamJob:
     name: str
     apply: Callable[[Commit, DataFrame], object]
 
+    def writing_to(self, table: str) -> "StreamJob":
+        """This job for the present generation of a table that other jobs may replace.
+
+        What the job has done is lost with the table. It then begins its stream anew under another
+        checkpoint, and if it is running at that moment it fails, to be started again.
+        """
+        self.store.refresh()
+        generation = self.store.generation(table)
+
+        def apply(commit: Commit, batch: DataFrame) -> None:
+            if commit.generation(table) != generation:
+                raise RuntimeError(f"{table} was replaced while {self.name} was writing to it")
+            self.apply(commit, batch)
+
+        return replace(self, name=f"{self.name}_{generation}", apply=apply)
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``.
 
