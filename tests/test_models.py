@@ -1,14 +1,15 @@
 """The models against simple baselines on held-out data, and against leaks of their answers."""
 
-import os
+import random
 from datetime import timedelta
+from statistics import median_low
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, bronze_of, duck, tuples
+from tests.support import assert_same_table, bronze_of, duck, sample_tables, tuples, write_tables
 from tillwatch.models import anomalies, costs, effects, forecast, segments
 from tillwatch.models.flagging import FlagModel
 from tillwatch.operators.channels import daily_under_billing
@@ -21,7 +22,7 @@ CUTOFF = models.BACKTEST_CUTOFF
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
 def sized_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return sample_tables(request.param)
 
 
 def area_under_curve(labels, scores):
@@ -66,6 +67,21 @@ def test_the_stored_flag_model_scores_every_row_without_its_total(spark, odd_dir
     assert_same_table(again.select(compared), scored.select(compared))
 
 
+def test_retraining_replaces_a_model_whole_or_not_at_all(spark, odd_dir, tmp_path, stop_at_commit):
+    orders, path = audit_orders(read_bronze(spark, odd_dir).orders), str(tmp_path)
+    old, new = FlagModel.train(orders.where("customer_id = 1")), FlagModel.train(orders)
+
+    def parts(model):
+        return model.weights.intercept, model.customers.count()
+
+    old.save(path)
+    with stop_at_commit(took_effect=False):
+        new.save(path)
+    assert parts(FlagModel.load(spark, path)) == parts(old)
+    new.save(path)
+    assert parts(FlagModel.load(spark, path)) == parts(new) != parts(old)
+
+
 def test_forecasts_hold_up_against_the_recent_mean(spark, sized_dir):
     result = models.forecast_daily_leakage(spark, sized_dir).toArrow().to_pandas()
     recent = duck(
@@ -191,6 +207,22 @@ def test_a_cost_estimate_needs_just_one_other_labelled_product(spark):
     assert (pair[7], pair[8]) == pytest.approx((6, 4), rel=0.001)
 
 
+def test_cost_ratios_are_the_medians_of_all_other_products(spark):
+    chance = random.Random(0)
+    rows = [
+        (chance.choice([0, chance.randrange(25)]), chance.choice("aabbbc"), chance.randrange(9))
+        for _ in range(70)
+    ] + [(30, "alone", 5)]
+    products = [dict(product_id=n, category=kind, price_usd=10, cost_usd=c) for n, kind, c in rows]
+    result = costs.estimate_costs(bronze_of(spark, products=products).products)
+    for product, category, _, _, estimate in tuples(result):
+        others = [(kind, cost) for n, kind, cost in rows if n != product and cost]
+        alike = [cost for kind, cost in others if kind == category]
+        trust = len(alike) / (len(alike) + 0.5)
+        overall = median_low(cost for _, cost in others) ** (1 - trust)
+        assert estimate == pytest.approx(median_low(alike or [1]) ** trust * overall, rel=0.001)
+
+
 def ridge_by_least_squares(rows):
     """The effects from a design matrix with one row for each order and one for each penalty."""
     names = [list(zip(effects.FACTORS, row)) for row in rows]
@@ -215,9 +247,19 @@ def test_effects_are_the_ridge_solution(spark, any_dir):
     assert_effects(models.leakage_driver_effects(spark, any_dir), any_dir)
 
 
-def test_effects_are_the_same_when_there_are_too_many_to_solve_directly(spark, shop_dir):
-    orders = audit_orders(read_bronze(spark, shop_dir).orders)
-    assert_effects(effects.factor_effects(orders, most_direct_levels=10), shop_dir)
+def test_many_collinear_effects_are_solved_in_a_few_dozen_passes(spark, tmp_path, monkeypatch):
+    chance, paying = random.Random(0), {"app": "wallet", "desktop": "card", None: "invoice"}
+    orders = [
+        dict(source=f"s{source}", device=device, payment_method=paying[device], discount_pct=0)
+        | dict(subtotal_usd=source % 7 + chance.randrange(30 if device else 5), total_usd=0)
+        for source in [*range(1100), *chance.choices(range(5), k=1000)]
+        for device in [chance.choice(list(paying))]
+    ]
+    passes, step = [], effects._with_image
+    monkeypatch.setattr(effects, "_with_image", lambda *args: passes.append(1) or step(*args))
+    folder = write_tables(tmp_path, {"bronze_orders": orders})
+    assert_effects(models.leakage_driver_effects(spark, folder), folder)
+    assert len(passes) <= 30
 
 
 def test_a_single_factor_has_its_effects_shrunk_by_the_penalty(spark):
@@ -239,6 +281,13 @@ def test_every_order_row_gets_a_finite_anomaly_score(spark, any_dir):
     assert all(0 <= score < np.inf for (score,) in tuples(result, "anomaly_score"))
 
 
+def test_even_huge_signals_are_told_apart(spark):
+    identity = ["id AS order_id", "id AS customer_id", "id AS order_time", "id AS total_usd"]
+    signals = spark.range(4).selectExpr(*identity, "float(power(1e9, id)) AS one", "one AS other")
+    scores = tuples(anomalies.score_anomalies(signals).orderBy("order_id"), "anomaly_score")
+    assert np.exp(scores).ravel() == pytest.approx([1, 4 / 3, 2, 4])
+
+
 def test_planted_losses_that_pass_every_rule_score_near_the_top(spark, shop_dir):
     shop = read_bronze(spark, shop_dir)
     product, price = tuples(

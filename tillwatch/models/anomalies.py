@@ -19,8 +19,7 @@ from tillwatch.scale.joins import find_hot_keys, join_lookup
 from tillwatch.scale.lineage import materialize
 
 _IDENTITY = ("order_id", "customer_id", "order_time", "total_usd")
-# Signals are counted in this many bins on a logarithmic scale, whatever the number of orders.
-_BINS = 128
+# Signals are counted in bins on a logarithmic scale, so even the largest float is in bin 1,420.
 _BINS_PER_LOG_UNIT = 16
 # A customer's history counts half once it has this many other orders.
 _PRIOR_ORDERS = 2
@@ -126,9 +125,10 @@ def _departure(measure: str) -> Column:
 def _bin(signal: str) -> Column:
     """Null and negative signals share the lowest bin, which is not rare at all."""
     scaled = F.log1p(F.greatest(F.col(signal), F.lit(0.0))) * _BINS_PER_LOG_UNIT
-    return F.least(F.floor(scaled), F.lit(_BINS - 1)).cast("int")
+    return F.floor(scaled).cast("int")
 
 
 def _rarities(histogram: Counter) -> Column:
-    at_least = list(accumulate(histogram[number] for number in reversed(range(_BINS))))[::-1]
-    return F.lit([at_least[0] / orders for orders in at_least if orders] or [1.0])
+    downwards = range(max(histogram, default=-1), -1, -1)
+    at_least = list(accumulate(histogram[number] for number in downwards))[::-1]
+    return F.lit([at_least[0] / orders for orders in at_least] or [1.0])

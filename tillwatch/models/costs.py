@@ -4,68 +4,91 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import ignoring_case_and_padding
-from tillwatch.scale.joins import join_lookup
-from tillwatch.scale.lineage import materialize_and_measure
+from tillwatch.scale.joins import find_hot_keys, join_lookup
+from tillwatch.scale.lineage import materialize
 
-_FOLDS = 10
 # The log of cost over price is counted in steps this small, which bounds every histogram.
 _STEPS_PER_UNIT = 1000
 # A category with this many labelled rows counts as much as the catalog-wide median.
 _PRIOR_ROWS = 0.5
+# The whole catalog as one more kind. No category is spelled so once its padding is gone.
+_CATALOG = " "
 
 
 def estimate_costs(products: DataFrame) -> DataFrame:
     """Each priced catalog row with ``estimated_cost_usd``: its price times the usual cost ratio.
 
     The ratio is the category's median, drawn toward that of the catalog if the category is small.
-    Products are dealt into folds by id and estimated only from the other folds. So a recorded cost
-    never vouches for itself, and a wide gap between the two is worth a look.
+    Both medians leave out all rows of the product itself, and no others. So a recorded cost never
+    vouches for itself, and a wide gap between the two is worth a look.
     """
     priced = products.where(F.col("price_usd") > 0).select(
         "product_id", "category", "price_usd", "cost_usd"
     )
-    rows = priced.withColumns(
-        {
-            "kind": F.coalesce(ignoring_case_and_padding("category"), F.lit("")),
-            "fold": F.pmod(F.hash("product_id"), F.lit(_FOLDS)),
-        }
-    )
     log_ratio = F.log(F.col("cost_usd").cast("double") / F.col("price_usd").cast("double"))
-    labelled = rows.where(F.col("cost_usd") > 0).withColumn(
-        "step", F.rint(log_ratio * _STEPS_PER_UNIT).cast("int")
+    rows = materialize(
+        priced.withColumns(
+            {
+                "kind": F.coalesce(ignoring_case_and_padding("category"), F.lit("")),
+                "catalog": F.lit(_CATALOG),
+                "step": F.when(F.col("cost_usd") > 0, F.rint(log_ratio * _STEPS_PER_UNIT)),
+            }
+        )
     )
-    histogram, seen = materialize_and_measure(
-        labelled.groupBy("kind", "fold", "step").count(), one_fold=F.min("fold") == F.max("fold")
+    in_both = rows.select(F.explode(F.array("kind", "catalog")).alias("kind"), "product_id", "step")
+    medians = materialize(_medians_of_others(in_both))
+    overall = medians.where(F.col("kind") == _CATALOG).select(
+        "product_id", F.col("median").alias("overall")
     )
-    folds = F.sequence(F.lit(0), F.lit(_FOLDS - 1))
-    others = histogram.withColumn("fold", F.explode(F.array_remove(folds, F.col("fold"))))
-    by_kind = _medians(others, "kind", "fold")
-    overall = _medians(others, "fold").select("fold", F.col("median").alias("overall"))
 
-    trust = F.col("rows") / (F.col("rows") + _PRIOR_ROWS)
+    trust = F.col("others") / (F.col("others") + _PRIOR_ROWS)
     steps = F.coalesce(trust * F.col("median") + (1 - trust) * F.col("overall"), "overall")
-    if seen["one_fold"]:
-        steps = F.coalesce(steps, _step_of_another_product(labelled))
     estimate = F.col("price_usd") * F.exp(steps / _STEPS_PER_UNIT)
-    # The broadcast is one row per fold.
-    return (
-        join_lookup(rows, by_kind, ["kind", "fold"])
-        .join(F.broadcast(overall), "fold", "left")
-        .select(*priced.columns, estimate.alias("estimated_cost_usd"))
-    )
+    by_kind = join_lookup(rows, medians, ["kind", "product_id"])
+    return join_lookup(
+        by_kind, overall, ["product_id"], hot=find_hot_keys(rows, ["product_id"])
+    ).select(*priced.columns, estimate.alias("estimated_cost_usd"))
+
 
+def _medians_of_others(steps: DataFrame) -> DataFrame:
+    """Per kind and product, the ``median`` step of the kind's ``others`` rows of other products.
 
-def _step_of_another_product(labelled: DataFrame) -> Column:
-    """For a catalog with so few costs that they all fall into the same fold."""
-    first_two = labelled.groupBy("product_id").min("step").orderBy("product_id").take(2)
-    return F.coalesce(*(F.when(F.col("product_id") != other, step) for other, step in first_two))
+    Leaving out n rows moves a median by at most n places. So only the few steps around the middle
+    of a kind's histogram are candidates, and each product picks from them.
+    """
+    count, step = F.col("count"), F.col("step")
+    counts = steps.groupBy("kind", "product_id", "step").agg(F.count(step).alias("count"))
+    own = materialize(
+        counts.groupBy("kind", "product_id").agg(
+            F.collect_list(F.when(count > 0, F.struct(step, count))).alias("own_steps"),
+            F.sum(count).alias("own_rows"),
+        )
+    )
+    kind = Window.partitionBy("kind")
+    past_middle = 2 * F.col("reached") - F.col("rows")
+    middles = (
+        own.select("kind", "own_rows", F.inline("own_steps"))
+        .groupBy("kind", "step")
+        .agg(F.sum(count).alias("count"), F.max("own_rows").alias("most_own"))
+        .withColumns(
+            {
+                "rows": F.sum(count).over(kind),
+                "most_own": F.max("most_own").over(kind),
+                "reached": F.sum(count).over(kind.orderBy(step)),
+            }
+        )
+        .where(past_middle.between(-F.col("most_own"), F.col("most_own") + 2 * count))
+        .groupBy("kind", "rows")
+        .agg(F.collect_list(F.struct(step, "reached")).alias("candidates"))
+    )
+    others = F.col("rows") - F.col("own_rows")
 
+    def holds_half(candidate: Column) -> Column:
+        below = F.filter("own_steps", lambda entry: entry["step"] <= candidate["step"])
+        left = F.aggregate(below, candidate["reached"], lambda rest, entry: rest - entry["count"])
+        return (others > 0) & (2 * left >= others)
 
-def _medians(histogram: DataFrame, *keys: str) -> DataFrame:
-    counts = histogram.groupBy(*keys, "step").agg(F.sum("count").alias("count"))
-    group = Window.partitionBy(*keys)
-    running = counts.withColumns(
-        {"rows": F.sum("count").over(group), "reached": F.sum("count").over(group.orderBy("step"))}
+    median = F.array_min(F.filter("candidates", holds_half)["step"]).alias("median")
+    return join_lookup(own, middles, ["kind"], "inner").select(
+        "kind", "product_id", others.alias("others"), median
     )
-    past_half = running.where(F.col("reached") * 2 >= F.col("rows"))
-    return past_half.groupBy(*keys, "rows").agg(F.min("step").alias("median"))

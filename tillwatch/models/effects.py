@@ -1,38 +1,37 @@
-"""Ridge regression of an order's leakage on its channel, device and payment method."""
+"""Ridge regression of an order's leakage on its channel, device and payment method.
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
+The normal equations are solved by conjugate gradients with a diagonal preconditioner, in the form
+of Chronopoulos and Gear (1989) that needs one pass per step. The vectors are columns of a table
+with one row per factor value, and only a few sums reach the driver.
+"""
+
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.totals import order_totals
-from tillwatch.scale.joins import find_hot_keys, join_lookup
-from tillwatch.scale.lineage import materialize_and_measure
+from tillwatch.scale.joins import find_hot_keys, join_lookup, join_null_safe
+from tillwatch.scale.lineage import materialize, materialize_and_measure, release
 
 FACTORS = ("source", "device", "payment_method")
 
-_MOST_DIRECT_LEVELS = 1000
+_LEVEL = ("factor", "factor_value")
+# The share of the first residual at which the equations count as solved.
 _SETTLED = 1e-10
-_MOST_SWEEPS = 10_000
 
 
 def factor_effects(
-    audited_orders: DataFrame,
-    factors: Sequence[str] = FACTORS,
-    penalty: float = 0.001,
-    most_direct_levels: int = _MOST_DIRECT_LEVELS,
+    audited_orders: DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 0.001
 ) -> DataFrame:
     """What each value of each factor adds to an order's leakage when the others are held equal.
 
     The model minimizes the mean squared error plus ``penalty`` times the sum of squared effects,
     beside an intercept that is free. The orders are read once, into totals per combination of
-    values. With up to ``most_direct_levels`` values in all, the normal equations are small enough
-    to solve directly. With more, the same minimum is reached by iterating in Spark.
+    values. The penalty bounds the number of steps, however many values there are.
     """
+    if penalty <= 0:
+        raise ValueError("without a penalty the effects are not unique")
     usable = audited_orders.where(F.col("discount_diff_usd").isNotNull())
     cells, overall = materialize_and_measure(
         order_totals(usable, *factors).select(
@@ -41,16 +40,10 @@ def factor_effects(
         orders=F.sum("total_orders"),
         leakage=F.sum("leakage"),
     )
-    levels = _level_totals(cells, factors)
+    levels = _sum_by_level(cells, factors, "total_orders", "leakage")
     if not overall["orders"]:
         return levels.withColumnRenamed("leakage", "effect_usd")
-
-    ridge = penalty * overall["orders"]
-    few = levels.limit(most_direct_levels + 1).toArrow()
-    if len(few) <= most_direct_levels:
-        effects = _solve_directly(cells, factors, few, ridge, **overall)
-    else:
-        effects = _backfit(cells, factors, ridge)
+    effects = _solve(cells, factors, levels, penalty * overall["orders"], **overall)
 
     # The errors add up to zero at the minimum, which fixes the intercept.
     explained = F.sum(F.col("effect_usd") * F.col("total_orders"))
@@ -62,83 +55,65 @@ def factor_effects(
     return effects.unionByName(intercept, allowMissingColumns=True)
 
 
-def _level_totals(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    sums = ["total_orders", "leakage"]
-    return (
-        cells.unpivot(sums, list(factors), "factor", "factor_value")
-        .groupBy("factor", "factor_value")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
-
-
-def _solve_directly(
+def _solve(
     cells: DataFrame,
     factors: Sequence[str],
-    levels: pa.Table,
+    levels: DataFrame,
     ridge: float,
     orders: int,
     leakage: float,
 ) -> DataFrame:
-    """Solve the normal equations, whose size depends on the few ``levels`` and not on the orders.
-
-    Spark counts the orders that have each two values; only that matrix is collected.
-    """
-    names = zip(levels["factor"].to_pylist(), levels["factor_value"].to_pylist())
-    index = {name: number for number, name in enumerate(names)}
-    counts = levels["total_orders"].to_numpy().astype(float)
-    together = np.diag(counts)
-    pairs = [
-        F.array(F.lit(one), one, F.lit(other), other) for one, other in combinations(factors, 2)
-    ]
-    shared = cells.select(F.explode(F.array(*pairs)).alias("pair"), "total_orders")
-    for pair, count in shared.groupBy("pair").sum("total_orders").collect():
-        row, column = index[tuple(pair[:2])], index[tuple(pair[2:])]
-        together[row, column] = together[column, row] = count
-
-    centered = together - np.outer(counts, counts) / orders
-    target = levels["leakage"].to_numpy() - counts * leakage / orders
-    effects = np.linalg.solve(centered + ridge * np.eye(len(counts)), target)
-    solved = levels.drop_columns("leakage").append_column("effect_usd", pa.array(effects))
-    return cells.sparkSession.createDataFrame(solved)
-
-
-def _backfit(cells: DataFrame, factors: Sequence[str], ridge: float) -> DataFrame:
-    """Refit one factor at a time to what the others leave over, until no effect moves."""
+    """``guess`` is the preconditioned residual, and an ``image`` is a vector times the matrix."""
     hot = {factor: find_hot_keys(cells, [factor]) for factor in factors}
-    fitted = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in factors})
-    for _ in range(_MOST_SWEEPS):
-        effects, largest_move = [], 0.0
-        for factor in factors:
-            refit = _refit(fitted, factor, factors, ridge)
-            joined = join_lookup(
-                fitted, refit.drop("total_orders"), [factor], null_safe=True, hot=hot[factor]
-            )
-            moved = joined.withColumns(
-                {
-                    "move": F.abs(F.col("effect_usd") - F.col(f"{factor}_effect"))
-                    / F.greatest(F.abs("effect_usd"), F.lit(1.0)),
-                    f"{factor}_effect": F.col("effect_usd"),
-                }
-            )
-            fitted, seen = materialize_and_measure(moved.drop("effect_usd"), move=F.max("move"))
-            largest_move = max(largest_move, seen["move"])
-            named = refit.withColumnRenamed(factor, "factor_value")
-            effects.append(named.select(F.lit(factor).alias("factor"), "*"))
-        if largest_move <= _SETTLED:
-            return reduce(DataFrame.unionByName, effects)
-    raise ArithmeticError(f"the effects have not settled after {_MOST_SWEEPS} sweeps")
-
-
-def _refit(fitted: DataFrame, factor: str, factors: Sequence[str], ridge: float) -> DataFrame:
-    """The best effects for one factor, found together with the intercept so that they sum to 0."""
-    orders, left_over = F.col("total_orders"), F.col("left_over")
-    others = sum((F.col(f"{other}_effect") for other in factors if other != factor), F.lit(0.0))
-    levels, seen = materialize_and_measure(
-        fitted.groupBy(factor).agg(
-            F.sum(F.col("leakage") - orders * others).alias("left_over"),
-            F.sum(orders).alias("total_orders"),
-        ),
-        intercept=F.sum(left_over / (orders + ridge)) / F.sum(orders / (orders + ridge)),
-    )
-    effect = (left_over - orders * seen["intercept"]) / (orders + ridge)
-    return levels.select(factor, orders, effect.alias("effect_usd"))
+    size, residual, guess = F.col("total_orders"), F.col("residual"), F.col("guess")
+    zeros = dict.fromkeys(("effect_usd", "direction", "direction_image"), F.lit(0.0))
+    start = levels.withColumns({"residual": F.col("leakage") - size * leakage / orders, **zeros})
+    state = stored = materialize(start)
+    norms, step = [], 1.0
+    while True:
+        previous = stored
+        state = state.withColumn("guess", residual / (size * (1 - size / orders) + ridge))
+        stored, sums = materialize_and_measure(
+            _with_image(state, cells, factors, hot),
+            norm=F.sum(residual * guess),
+            mean=F.sum(size * guess) / orders,
+            energy=F.sum(guess * (F.col("image") + ridge * guess)),
+        )
+        release(previous)
+        norm = sums["norm"]
+        if norm <= _SETTLED**2 * (norms or [norm])[0]:
+            return stored.select(*_LEVEL, size, "effect_usd")
+
+        # The free intercept centers the matrix, which takes the mean out of image and energy.
+        carried = norm / norms[-1] if norms else 0.0
+        step = norm / (sums["energy"] - orders * sums["mean"] ** 2 - carried * norm / step)
+        direction = guess + carried * F.col("direction")
+        image = F.col("image") + ridge * guess - size * sums["mean"]
+        direction_image = image + carried * F.col("direction_image")
+        norms.append(norm)
+        state = stored.withColumns(
+            {
+                "effect_usd": F.col("effect_usd") + step * direction,
+                "residual": residual - step * direction_image,
+                "direction": direction,
+                "direction_image": direction_image,
+            }
+        ).drop("image")
+
+
+def _with_image(
+    levels: DataFrame, cells: DataFrame, factors: Sequence[str], hot: Mapping[str, dict]
+) -> DataFrame:
+    """Add to each level the leakage that the ``guess`` of all levels predicts for its orders."""
+    for factor in factors:
+        own = levels.where(F.col("factor") == factor).select("factor_value", "guess")
+        named = own.toDF(factor, f"{factor}_guess")
+        cells = join_lookup(cells, named, [factor], "inner", null_safe=True, hot=hot[factor])
+    predicted = F.col("total_orders") * sum(F.col(f"{factor}_guess") for factor in factors)
+    images = _sum_by_level(cells.withColumn("image", predicted), factors, "image")
+    return join_null_safe(levels, images, _LEVEL)
+
+
+def _sum_by_level(cells: DataFrame, factors: Sequence[str], *sums: str) -> DataFrame:
+    by_level = cells.unpivot(list(sums), list(factors), *_LEVEL).groupBy(*_LEVEL)
+    return by_level.agg(*(F.sum(name).alias(name) for name in sums))

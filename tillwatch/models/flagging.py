@@ -1,5 +1,6 @@
 """Predict at checkout, before its total is known, whether an order will be flagged."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,7 +15,9 @@ from tillwatch.functions.text import ignoring_case_and_padding
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.joins import join_lookup
 from tillwatch.scale.lineage import materialize, materialize_and_measure
+from tillwatch.sources.store import Store
 
+_WEIGHTS, _CUSTOMER_RECORDS = "flag_weights", "flag_customer_records"
 _TRAITS = ("source", "device", "payment_method")
 _FEATURES = (*(f"{trait}_kind" for trait in _TRAITS), "discount_band", "customer_excess")
 _HASH_SIZE = 2**13
@@ -82,14 +85,19 @@ class FlagModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FlagModel":
-        """Read a model that ``save`` wrote."""
-        weights = LogisticRegressionModel.read().session(spark).load(f"{path}/weights")
-        return cls(weights, spark.read.parquet(f"{path}/customers"))
+        """Read the last model that ``save`` wrote to a folder."""
+        store = Store(spark, path)
+        customers = store.read(_CUSTOMER_RECORDS)
+        weights = f"{store.path}/{store.marks[_WEIGHTS]}"
+        return cls(LogisticRegressionModel.read().session(spark).load(weights), customers)
 
     def save(self, path: str) -> None:
-        """Write the model to a folder that does not hold one yet."""
-        self.weights.write().session(self.customers.sparkSession).save(f"{path}/weights")
-        self.customers.write.parquet(f"{path}/customers")
+        """Write a new version of the model. Until it is whole, ``load`` gives the one before."""
+        store, version = Store(self.customers.sparkSession, path), f"_{_WEIGHTS}/{uuid.uuid4().hex}"
+        with store.commit() as commit:
+            self.weights.write().session(store.spark).save(f"{store.path}/{version}")
+            commit.replace(_CUSTOMER_RECORDS, self.customers)
+            commit.marks[_WEIGHTS] = version
 
     def score(self, orders: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
         """Add ``score``, the probability that each order is flagged. No amount is looked at."""
