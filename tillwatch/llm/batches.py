@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillwatch
-from tillwatch.scale.lineage import scratch_folder
+from tillwatch.sources.files import ScratchFolder
 
 # The arrays made from a slice are many times its size, and should stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -83,7 +83,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = scratch_folder(spark, "code"), "tillwatch-library.zip"
+    folder, name = ScratchFolder(spark, "code"), "tillwatch-library.zip"
     folder.create_file(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
     _contexts_with_library.add(spark.sparkContext)

@@ -27,7 +27,11 @@ RANGE_CAPTURES = 200_000
 _ORDER = ("url_key", "micros", "page", "record")
 _ADDED = ("url_key", "position", "capture_number")
 _LOWEST = -(2**63)
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
+# After any scheme and user come the groups host, port, path and query.
+_URL = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?"
+    r"([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#|\z)"
+)
 
 
 def url_key(url: Column) -> Column:

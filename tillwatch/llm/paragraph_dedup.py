@@ -155,8 +155,8 @@ def _link_paragraphs(occurrences: DataFrame, rules: PassageRules, block_chars: i
         F.count("*").alias("size"), F.max(F.struct("copies", "node"))["node"].alias("pivot")
     )
     members = materialize(join_lookup(entries, cells.where("size > 1"), ["cell"], "inner"))
-    needed = paragraphs.join(members.select("node"), "node", "left_semi")
-    texts = materialize(needed.groupBy("node").agg(F.min("paragraph").alias("paragraph")))
+    distinct = paragraphs.groupBy("node").agg(F.min("paragraph").alias("paragraph"))
+    texts = materialize(distinct.join(members.select("node"), "node", "left_semi"))
 
     def compare(hosted: DataFrame) -> DataFrame:
         placed = place_in_blocks(hosted, F.col("chars"), block_chars).join(texts, "node")

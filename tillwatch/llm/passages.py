@@ -119,7 +119,7 @@ def _bands(
 
 
 def _excerpt_starts(shingles: np.ndarray, bounds: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """The places that have the least shingle of all where an excerpt of some quotation can start."""
+    """For every possible quotation, the start of its excerpt that has the least first shingle."""
     choices = rules.quotation_words - rules.excerpt_words + 1
     fits = np.arange(len(shingles)) + rules.excerpt_words <= bounds[1:][owners(bounds)]
     # A zero wins every window that runs past the end of a text, and is never chosen.

@@ -70,7 +70,7 @@ def find_personal_data(
     if known is not None:
         listed = known.select("kind", "value").dropna().withColumn("value", F.xxhash64("value"))
         seeds = seeds.unionByName(listed)
-        recognised = recognised.unionByName(candidates.join(listed, "value", "left_semi"))
+        recognised = recognised.unionByName(join_lookup(candidates, listed, ["value"], "left_semi"))
 
     trusted = trusted_patterns(mentions, seeds, min_confidence, generations).select("pattern")
     in_context = candidates.withColumn("pattern", F.explode("patterns"))

@@ -17,8 +17,7 @@ from tillwatch.llm.quality_rules import judge_quality
 from tillwatch.llm.simhash import simhash_groups
 from tillwatch.llm.token_files import read_token_files, write_token_files
 from tillwatch.llm.warc import read_archives, write_archives
-from tillwatch.scale.lineage import scratch_folder
-from tillwatch.sources.files import literal
+from tillwatch.sources.files import ScratchFolder, literal
 
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
@@ -105,7 +104,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, read the archives back, and index their captures by URL and time."""
-    output = output or scratch_folder(spark, "archives").path
+    output = output or ScratchFolder(spark, "archives").path
     write_archives(read_corpus_table(spark, data_dir, "pages"), output)
     return index_captures(read_archives(spark, output)).select(
         *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
@@ -135,7 +134,7 @@ def stored_token_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Store all documents as bit-packed token ids, and give each one's checksum as read back."""
-    output = output or scratch_folder(spark, "tokens").path
+    output = output or ScratchFolder(spark, "tokens").path
     tokenizer = tokenizer_file(STORAGE_TOKENIZER, tokenizer_dir)
     write_token_files(read_corpus_table(spark, data_dir), output, tokenizer, STORAGE_END_ID)
     return read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

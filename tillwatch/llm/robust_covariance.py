@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_batches
 from tillwatch.scale.joins import find_hot_keys, join_lookup
-from tillwatch.scale.lineage import materialize, materialize_and_measure
+from tillwatch.scale.lineage import materialize, materialize_and_measure, release
 
 _RINGS_PER_E_FOLD = 32
 _NORMAL_INTERQUARTILE_RANGE = 1.349
@@ -45,12 +45,13 @@ def estimate_groups(
     refit = partial(_refit_batches, dimensions, support, ridge)
     estimates, gain = materialize(_starts(points, dimensions, ridge)), float("inf")
     while gain > tolerance:
-        rings = _rings(points, estimates, dimensions, hot)
+        previous, rings = estimates, _rings(points, estimates, dimensions, hot)
         schema = f"{estimates.drop('gain').schema.toDDL()}, gain double"
         estimates, seen = materialize_and_measure(
             map_batches(rings, refit, schema), gain=F.coalesce(F.max("gain"), F.lit(0.0))
         )
         gain = seen["gain"]
+        release(previous)
     best = F.min(F.struct("log_determinant", "center", "whitening")).alias("best")
     chosen = estimates.groupBy("group").agg(best).select("group", "best.center", "best.whitening")
     return materialize(chosen)
@@ -132,7 +133,8 @@ def _refit_batches(
     dimensions: int, support: float, ridge: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # The closest points of a normal distribution vary less than all of it, by this factor.
-    shrinkage = _chi_square_share(chi_square_quantile(support, dimensions), dimensions + 2) / support
+    edge = chi_square_quantile(support, dimensions)
+    shrinkage = _chi_square_share(edge, dimensions + 2) / support
     upper = np.triu_indices(dimensions + 1)
     for batch in batches:
         moments = np.zeros((len(batch), dimensions + 1, dimensions + 1))
@@ -146,7 +148,9 @@ def _refit_batches(
         scatter = moments[:, 1:, 1:] - centers[:, :, None] * centers[:, None, :]
         covariances = scatter / shrinkage + ridge * np.eye(dimensions)
         whitening = np.linalg.inv(np.linalg.cholesky(covariances))
-        log_determinants = np.linalg.slogdet(covariances).logabsdet
+        # Taking a ring in part can raise a determinant by a hair. That must not prolong the search.
+        before = batch["log_determinant"].to_numpy()
+        log_determinants = np.minimum(before, np.linalg.slogdet(covariances).logabsdet)
         yield pa.record_batch(
             {
                 "group": batch["group"],
@@ -154,6 +158,6 @@ def _refit_batches(
                 "center": list(centers),
                 "whitening": list(whitening[:, *np.tril_indices(dimensions)].copy()),
                 "log_determinant": log_determinants,
-                "gain": batch["log_determinant"].to_numpy() - log_determinants,
+                "gain": before - log_determinants,
             }
         )

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillwatch.llm import task_files
 from tillwatch.llm.batches import map_batches, slices, text_of
 from tillwatch.llm.warc_records import format_record, parse_records
+from tillwatch.scale.joins import join_lookup, slice_hot_keys
 from tillwatch.scale.lineage import materialize
 from tillwatch.sources.files import Folder
 
@@ -76,12 +77,11 @@ def write_archives(
         .groupBy(content)
         .agg(F.max(F.struct("page_id", "url", "date")).alias("original"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
-        .drop("n")
-    )
-    revisits = F.col("original").isNotNull() & ~F.col("original.page_id").eqNullSafe(rows.page_id)
-    records = rows.join(originals, content, "left").withColumn(
-        "original", F.when(revisits, F.col("original"))
     )
+    hot = slice_hot_keys(originals, content, F.col("n"))
+    matched = join_lookup(rows, originals.drop("n"), content, hot=hot)
+    revisits = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
+    records = matched.withColumn("original", F.when(revisits, F.col("original")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part].to_pylist() for batch in batches for part in slices(batch["payload"]))
