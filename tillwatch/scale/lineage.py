@@ -1,8 +1,9 @@
 """Compute a frame once, in a way that survives the loss of executors."""
 
+import gc
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillwatch.sources.files import ScratchFolder
 
@@ -29,6 +30,15 @@ def release(*stored: DataFrame) -> None:
         _folders.pop(rows).remove()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished steps now, before a large one begins.
+
+    It does so only when their plans are collected as garbage, which can take half an hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates that are taken in the same pass."""
     observation = Observation()
