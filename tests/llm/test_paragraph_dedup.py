@@ -82,6 +82,13 @@ def test_long_repeats_are_caught_and_other_documents_left_alone(spark, shop_dir)
         assert doc_id not in clean or (class_id, has_repeats, removed) == (doc_id, False, 0)
 
 
+def test_a_text_that_repeats_itself_without_pause_is_a_few_rows(spark):
+    line = prose("line", 25) + "\n"
+    docs = documents(spark, [(1, "la " * 5000), (2, line * 300)] * 2)
+    assert find_repeats(docs).where("document.doc_id = 1").count() == 2
+    assert all(len(text) <= len(line) for (text,) in tuples(remove_repeats(docs), "text"))
+
+
 def test_removal_keeps_the_first_occurrence_and_odd_rows(spark):
     paragraph, quotation = prose("paragraph", 25), prose("quotation", 50)
     first = (1, f"Title\n“{paragraph}.”\n{prose(1, 40)} {quotation} {prose(2, 40)}")

@@ -8,6 +8,7 @@
 4. The links form connected components, and in each all but the first occurrence is removed.
 """
 
+from collections import namedtuple
 from collections.abc import Iterator
 from functools import partial
 
@@ -39,6 +40,7 @@ _OCCURRENCE_FIELDS = {
     "cells": pa.list_(pa.int64()),
     "paragraph": pa.string(),
 }
+_Occurrence = namedtuple("_Occurrence", _OCCURRENCE_FIELDS)
 
 
 def find_repeats(
@@ -113,8 +115,12 @@ def _occurrences(texts: DataFrame, rules: PassageRules) -> DataFrame:
     wanted = materialize(shared.groupBy("route").agg(F.collect_set("key").alias("keys")))
 
     found = map_texts(spark, partial(_shared_passages, rules), _OCCURRENCES, "keys")
-    cut = routed.join(wanted, "route").select(DOCUMENT, found.alias("found"))
-    return materialize(cut.select(DOCUMENT, F.inline("found")).distinct())
+    # A window on the key of the join drops repeated rows without another shuffle.
+    previous = F.lag(DOCUMENT).over(Window.partitionBy("route").orderBy(DOCUMENT))
+    holders = routed.join(wanted, "route").withColumn("previous", previous)
+    once = holders.where(~F.col("previous").eqNullSafe(F.col(DOCUMENT)))
+    cut = once.select(DOCUMENT, found.alias("found"))
+    return materialize(cut.select(DOCUMENT, F.inline("found")))
 
 
 def _keys_of_texts(rules: PassageRules, texts: pa.Array) -> pa.Array:
@@ -138,10 +144,18 @@ def _shared_passages(rules: PassageRules, texts: pa.Array, shared: pa.Array) ->
             start, end = text.rfind("\n", 0, start) + 1, text.find("\n", end) + 1 or len(text)
             # An excerpt may have just the words of a paragraph, and is no copy of it for that.
             node = ~node
-        found[owner].append((start, end, node, cells, paragraph))
+        _add_occurrence(found[owner], _Occurrence(start, end, node, cells, paragraph))
     return pa.array(found, pa.list_(pa.struct(_OCCURRENCE_FIELDS)))
 
 
+def _add_occurrence(found: list[_Occurrence], new: _Occurrence) -> None:
+    """Where a text says the same over and over, all but the first time is one occurrence."""
+    if [earlier.node for earlier in found[-2:]] == [new.node] * 2 and new.start <= found[-1].end:
+        found[-1] = found[-1]._replace(end=new.end)
+    else:
+        found.append(new)
+
+
 def _link_paragraphs(occurrences: DataFrame, rules: PassageRules, block_chars: int) -> DataFrame:
     paragraphs = occurrences.where(F.col("paragraph").isNotNull())
     entries = (
