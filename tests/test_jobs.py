@@ -238,6 +238,16 @@ def test_a_database_reads_its_own_latest_publication(spark, tmp_path):
     assert tuples(first.read("silver_products"), "product_id") == [(3,)]
 
 
+def test_shared_totals_sum_the_lines_and_the_orders_once(spark, store, odd_dir, rows_read):
+    Database(store, "summed").publish(read_bronze(spark, odd_dir))
+    layers = Layers(Bronze(lambda table: store.read(table.bronze_name)), share_totals=True)
+    per_channel = "gold_discount_abuse_analysis"
+    reported = [name for name in VIEW_NAMES if name.startswith("gold") and name != per_channel]
+    read = rows_read(store, lambda: [getattr(layers, name).collect() for name in reported])
+    for table in ("bronze_orders", "bronze_order_items"):
+        assert read[table] == store.read(table).count()
+
+
 def test_a_database_name_cannot_carry_sql(store):
     with pytest.raises(ValueError):
         Database(store, "billing LOCATION 'elsewhere'")

@@ -111,6 +111,9 @@ def test_a_table_in_buckets_stays_in_few_pieces_over_many_batches(store, pairs,
     one_key = store.read_matching("table", pairs((changed, 0)).select("key"))
     assert tuples(one_key) == [(changed, 22)]
     assert len({path.split("/")[-2] for path in one_key.inputFiles()}) == 1
+    scattered = store.read_matching("table", pairs((9, 0), (190, 0)).select("key"))
+    assert "In(key, [190,9])" in final_plan(scattered)
+    assert sorted(tuples(scattered)) == [(9, 0), (190, 0)]
 
 
 def test_sorted_rows_in_several_files_are_read_back_in_order(store, configure):

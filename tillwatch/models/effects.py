@@ -2,7 +2,7 @@
 
 The normal equations are solved by conjugate gradients with a diagonal preconditioner, in the form
 of Chronopoulos and Gear (1989) that needs one pass per step. The vectors are columns of a table
-with one row per factor value, and only a few sums reach the driver.
+with one row per factor value, and only a few sums are ever collected.
 """
 
 from collections.abc import Mapping, Sequence

@@ -13,6 +13,7 @@ from tillwatch.session import shuffle_partitions
 HOT_KEY_ROWS = 20_000
 SAMPLE_SHARE = 0.002
 
+_USUAL_ROW_BYTES = 50
 _MOST_HOT_KEYS = 1_000
 # Several slices hash to the same partition, so each is kept well below a partition's fair load.
 _SLICES_PER_PARTITION = 8
@@ -29,7 +30,10 @@ def join_null_safe(
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """``slice_hot_keys`` for a sample of the key columns."""
+    """``slice_hot_keys`` for a sample of the key columns, unless one task could take all rows."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate < HOT_KEY_ROWS * _USUAL_ROW_BYTES:
+        return {}
     sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
     return slice_hot_keys(sample, keys, F.lit(1), at_least=HOT_KEY_ROWS * SAMPLE_SHARE)
 

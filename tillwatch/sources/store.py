@@ -29,6 +29,7 @@ from tillwatch.sources.files import Folder, literal
 MOST_PATCHES = 8
 FEWEST_BUCKETS = 16
 
+_MOST_LISTED_VALUES = 1_000
 _BUCKET = "_bucket"
 _POSITION = "_position"
 _ROUTE = "destination"
@@ -119,14 +120,20 @@ class _Tables:
         """The rows of a table that agree with a row of ``keys`` in its columns, nulls included.
 
         If the table is in buckets by the first column, only the buckets of these keys are read.
-        That column's range also reaches the scan, which then skips older ids or days.
+        That column's range also reaches the scan, or if they are few its very values. Buckets are
+        sorted, so the scan then skips all pages but those that may hold them.
         """
         layout, first = self._layout(name), F.col(keys.columns[0])
         prunes = layout.bucket_by == keys.columns[0]
         touched = F.collect_set(layout.bucket()) if prunes else F.lit(None)
-        bounds = keys.agg(F.min(first), F.max(first), F.bool_or(first.isNull()), touched)
-        low, high, has_null, buckets = bounds.first()
-        in_range = first.between(low, high) | (first.isNull() & F.lit(bool(has_null)))
+        extent = F.min(first), F.max(first), F.approx_count_distinct(first)
+        low, high, values, has_null, buckets = keys.agg(
+            *extent, F.bool_or(first.isNull()), touched
+        ).first()
+        in_range = first.between(low, high)
+        if prunes and 1 < values <= _MOST_LISTED_VALUES:
+            in_range = first.isin(keys.agg(F.collect_set(first)).first()[0])
+        in_range |= first.isNull() & F.lit(bool(has_null))
         wanted, hot = keys.distinct(), layout.hot(keys.columns)
 
         def narrow(rows: DataFrame) -> DataFrame:
