@@ -161,13 +161,23 @@ def test_published_names_follow_every_job_in_every_session(spark, tmp_path, odd_
 
     with pytest.raises(AnalysisException):
         spark.sql("INSERT INTO followed.bronze_order_items VALUES (1, 1, 5, 1, 5)")
-    assert spark.sql("SHOW TABLES IN followed").where("NOT isTemporary").count() <= 14 + 8
+    assert spark.sql("SHOW TABLES IN followed LIKE '_bronze_orders_*'").count() == 2
     spark.sql("DROP DATABASE followed CASCADE")
     later = spark.newSession()
     Database(Store(later, store.path), "followed").attach()
     assert_names_show_the_store(spark, "followed", store)
 
 
+def test_an_existing_database_keeps_its_place_and_a_query_outlasts_a_commit(spark, store):
+    spark.sql("CREATE DATABASE theirs")
+    place, database = spark.catalog.getDatabase("theirs"), Database(store, "theirs")
+    database.publish(bronze_of(spark, products=[{"product_id": 1}]))
+    begun = database.read("silver_products")
+    database.publish(bronze_of(spark, products=[{"product_id": 2}]))
+    assert tuples(begun, "product_id") == [(1,)]
+    assert spark.catalog.getDatabase("theirs") == place
+
+
 def test_a_scan_changes_nothing_in_an_existing_store(spark, store, odd_dir, tmp_path):
     database = Database(store, "scanned", analysis_date=REPORTING_DATE)
     database.publish(bronze_of(spark, order_items=[{"line_total_usd": 7}]))

@@ -68,7 +68,8 @@ class Database:
     def restore(self) -> None:
         """Attach, unless the catalog has the views already. Nothing in the store is changed."""
         views = (f"{self.name}.{view}" for view in VIEW_NAMES)
-        if self.name in self.store.databases and all(map(self._spark.catalog.tableExists, views)):
+        is_ours = self.store.databases.names(self.name) >= set(TABLE_NAMES)
+        if is_ours and all(map(self._spark.catalog.tableExists, views)):
             # A job may have committed under another catalog, or stopped before moving the names.
             self.store.refresh()
             self._expose_tables()

@@ -70,7 +70,7 @@ DELIVERY_DRIFT_REPORT_SQL = f"WITH {_DELIVERED} " + " UNION ALL ".join(
 def close_billing_period(
     spark: SparkSession,
     data_dir: str,
-    database: str = "tillwatch",
+    database: str = "tillwatch_books",
     store_dir: str | None = None,
     period: str = "current",
 ) -> DataFrame:

@@ -1,13 +1,12 @@
 """Names in Spark's catalog for tables whose folders change with every commit.
 
-A name is a view over external tables that list the folders of one moment. Moving on means listing
-the new folders under a new table name and replacing the view. Every session sees that at once,
-since Spark caches the files of tables but never a view, and nobody can insert past the manifest.
+A name is a view over *listings*: external tables that list the folders of one moment. Moving on
+means making new listings and replacing the view. Every session sees that at once, since Spark
+caches the files of tables but never a view, and nobody can insert past the manifest.
 """
 
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -19,87 +18,79 @@ _FILES = "_files_"
 
 
 class Databases:
-    """The catalog's databases that are at home in one folder."""
+    """The databases whose names show one store's tables. Each leaves a folder below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._homes = Folder(spark, path)
-
-    def __contains__(self, name: str) -> bool:
-        exists = self._spark.catalog.databaseExists(name)
-        return exists and _location(self._spark, name) == self._home(name)
+        self._owner = _digest([self._homes.path])
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in self._homes.subfolders() if name in self)
+        return iter(self._homes.subfolders())
 
-    def add(self, name: str) -> None:
-        """Create a database here, or take over the one that has this name."""
-        home = self._home(name)
+    def add(self, database: str) -> None:
+        """Remember a database, and create it if it is missing."""
+        home = self._home(database)
         Folder(self._spark, home).create()
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(home)}")
-        if name not in self:
-            self._spark.sql(f"ALTER DATABASE {name} SET LOCATION {_quoted(home)}")
-
-    def _home(self, name: str) -> str:
-        return f"{self._homes.path}/{name.lower()}"
-
-
-def point_name(
-    spark: SparkSession,
-    database: str,
-    name: str,
-    schema: StructType,
-    key: Sequence[str],
-    folders: Sequence[str],
-    patch_folders: Sequence[str],
-) -> None:
-    """Make a name show the rows in some folders with the patches in others, unless it does so."""
-    view, state = f"{database}.{name}", _digest([*folders, "patched by", *patch_folders])
-    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == state:
-        return
-    stem = f"{database}._{name}{_FILES}"
-    tables = [_list_folders(spark, stem, schema, folders)]
-    text = f"SELECT {', '.join(schema.names)} FROM {tables[0]}"
-    if patch_folders:
-        tables += [_list_folders(spark, stem, schema_of(schema), patch_folders)]
-        text = patched_table_sql(*tables, schema.names, key)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{state}' AS {text}")
-
-    # Dropping an external table leaves its files alone.
-    for table in _folder_lists(spark, database, name):
-        if f"{database}.{table}" not in tables:
-            spark.sql(f"DROP TABLE {database}.{table}")
-
-
-def pointed_names(spark: SparkSession, database: str) -> set[str]:
-    """The names in a database that ``point_name`` has defined."""
-    return {table[1:].rpartition(_FILES)[0] for table in _folder_lists(spark, database, "*")}
-
-
-def _folder_lists(spark: SparkSession, database: str, name: str) -> list[str]:
-    found = spark.sql(f"SHOW TABLES IN {database} LIKE '_{name}{_FILES}*'")
-    return [table.tableName for table in found.collect()]
-
-
-def _list_folders(spark: SparkSession, stem: str, schema: StructType, paths: Sequence[str]) -> str:
-    table = stem + _digest(paths)
-    home = _location(spark, stem.partition(".")[0])
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet"
-        f" PARTITIONED BY (_folder int) LOCATION {_quoted(home)}"
-    )
-    if paths:
-        listed = (f"PARTITION (_folder = {n}) LOCATION {_quoted(at)}" for n, at in enumerate(paths))
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(listed)}")
-    return table
-
-
-def _location(spark: SparkSession, database: str) -> str:
-    return unquote(spark.catalog.getDatabase(database).locationUri)
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(home)}")
+
+    def names(self, database: str) -> set[str]:
+        """The names in a database that show this store. Another may have taken them over."""
+        if not self._spark.catalog.databaseExists(database):
+            return set()
+        listings = self._find(database, f"_*{_FILES}{self._owner}_*")
+        return {listing[1:].rpartition(_FILES)[0] for listing in listings}
+
+    def point(
+        self,
+        database: str,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        folders: Sequence[str],
+        patch_folders: Sequence[str],
+    ) -> None:
+        """Make a name show the rows of some folders with the patches of others, unless it does."""
+        contents = [(schema, folders)] + [(schema_of(schema), patch_folders)] * bool(patch_folders)
+        listings = [f"_{name}{_FILES}{self._owner}_{_digest(paths)}" for _, paths in contents]
+        catalog, view = self._spark.catalog, f"{database}.{name}"
+        comment = catalog.getTable(view).description if catalog.tableExists(view) else None
+        previous = (comment or "").split()
+        if previous == listings:
+            return
+
+        tables = [f"{database}.{listing}" for listing in listings]
+        for table, content in zip(tables, contents):
+            self._list(table, self._home(database), *content)
+        text = f"SELECT {', '.join(schema.names)} FROM {tables[0]}"
+        if patch_folders:
+            text = patched_table_sql(*tables, schema.names, key)
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{' '.join(listings)}' AS {text}")
+
+        # Running queries may need the listings before these. Dropping one leaves its files alone.
+        needed = {*listings, *(listing for listing in previous if self._owner in listing)}
+        for listing in self._find(database, f"_{name}{_FILES}*") - needed:
+            self._spark.sql(f"DROP TABLE {database}.{listing}")
+
+    def _list(self, table: str, home: str, schema: StructType, paths: Sequence[str]) -> None:
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet"
+            f" PARTITIONED BY (_folder int) LOCATION {_quoted(home)}"
+        )
+        listed = [f"PARTITION (_folder = {n}) LOCATION {_quoted(at)}" for n, at in enumerate(paths)]
+        if listed:
+            self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(listed)}")
+
+    def _find(self, database: str, pattern: str) -> set[str]:
+        found = self._spark.sql(f"SHOW TABLES IN {database} LIKE '{pattern}'")
+        return {table.tableName for table in found.collect()}
+
+    def _home(self, database: str) -> str:
+        return f"{self._homes.path}/{database.lower()}"
 
 
 def _digest(texts: Sequence[str]) -> str:
-    return sha256("\n".join(texts).encode()).hexdigest()[:16]
+    return sha256("\n".join(texts).encode()).hexdigest()[:12]
 
 
 def _quoted(text: str) -> str:

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from tillwatch.scale.joins import find_hot_keys, join_lookup
 from tillwatch.session import run_together, shuffle_partitions
-from tillwatch.sources import catalog, patches
+from tillwatch.sources import patches
+from tillwatch.sources.catalog import Databases
 from tillwatch.sources.files import Folder, literal
 
 MOST_PATCHES = 8
@@ -333,7 +334,7 @@ class Store(_Tables):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, Folder(spark, path).path, layouts={}, marks={})
         self._manifests = Folder(spark, f"{self.path}/_manifests")
-        self.databases = catalog.Databases(spark, f"{self.path}/_databases")
+        self.databases = Databases(spark, f"{self.path}/_databases")
         self._version = 0
         self.refresh()
 
@@ -365,14 +366,14 @@ class Store(_Tables):
         self.refresh()
         changed = {name for name, layout in self._layouts.items() if layout != before.get(name)}
         for database in self.databases:
-            for name in changed & catalog.pointed_names(self.spark, database):
+            for name in changed & self.databases.names(database):
                 self.expose(name, database)
 
     def expose(self, name: str, database: str) -> None:
         """Let SQL read a table as ``<database>.<name>``, in one of the store's ``databases``."""
         layout = self._layout(name)
         folders, patched = (self._paths(layout, each) for each in (layout.folders, layout.patches))
-        catalog.point_name(self.spark, database, name, layout.columns, layout.key, folders, patched)
+        self.databases.point(database, name, layout.columns, layout.key, folders, patched)
 
     def seed(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> None:
         """Store the rows as a table's starting point, unless an earlier run has done so."""
