@@ -98,7 +98,7 @@ def test_a_window_in_parts_equals_a_plain_window(spark, shuffled):
     assert_same_table(actual, expected)
 
 
-def test_peers_are_counted_exactly_and_a_mass_tie_is_spread(spark, shuffled):
+def test_peers_are_counted_exactly_and_a_mass_tie_is_spread(spark, shuffled, as_if_large):
     amount = F.nullif(F.col("key") * 7 - 2000, F.lit(-1993)).cast("decimal(38,2)")
     country = F.when(F.col("id") % 11 == 0, "small")
     rows = skewed(spark, 20_000).select("id", country.alias("country"), amount.alias("amount"))
@@ -226,6 +226,14 @@ def test_orders_are_totalled_from_four_columns_before_they_are_shuffled(spark, s
     assert "partial_sum" in above_scan.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize("name", ["risk_distribution_by_country", "leakage_percentile_range"])
+def test_counting_reports_scan_orders_and_customers_once(spark, shop_dir, name):
+    plan = QUERIES[name].run(spark, shop_dir)
+    plan.collect()
+    final = plan._sc._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "formatted")
+    assert final.partition("== Initial Plan ==")[0].count("Scan parquet") == 2
+
+
 @pytest.mark.parametrize("name", ["top_leaking_products_by_category", "audit_sample_by_status"])
 def test_the_best_of_a_group_are_picked_before_the_shuffle(spark, shop_dir, name):
     assert re.search("WindowGroupLimit .* Partial", final_plan(QUERIES[name].run(spark, shop_dir)))

@@ -131,7 +131,9 @@ def leakage_standings(
     """
     keys = "country", "total_leakage"
     ties = customers.groupBy(*keys).agg(F.count("*").alias("customer_count"), *counts)
-    return _place(count_peers_of_amounts(materialize(ties), *keys, "customer_count"), policy)
+    # The ties are read twice. Spark shares their shuffle only if both reads need the same columns.
+    ties = materialize(ties) if counts else ties
+    return _place(count_peers_of_amounts(ties, *keys, "customer_count"), policy)
 
 
 def _place(peers: DataFrame, policy: AuditPolicy, worst_is_high: bool = False) -> DataFrame:

@@ -29,10 +29,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """``slice_hot_keys`` for a sample of the key columns, unless one task could take all rows."""
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark expects so few rows that no key among them is worth salting."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate < HOT_KEY_ROWS * _USUAL_ROW_BYTES:
+    return estimate < HOT_KEY_ROWS * _USUAL_ROW_BYTES
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """``slice_hot_keys`` for a sample of the key columns."""
+    if fits_one_task(rows):
         return {}
     sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
     return slice_hot_keys(sample, keys, F.lit(1), at_least=HOT_KEY_ROWS * SAMPLE_SHARE)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.scale.joins import join_lookup, join_null_safe, slice_hot_keys
+from tillwatch.scale.joins import fits_one_task, join_lookup, join_null_safe, slice_hot_keys
 from tillwatch.scale.lineage import materialize
 from tillwatch.session import shuffle_partitions
 
@@ -54,7 +54,7 @@ def count_peers(rows: DataFrame, group: str, amount: str) -> DataFrame:
     keys = [group, amount]
     amounts = rows.groupBy(keys).count()
     counts = count_peers_of_amounts(amounts, group, amount, ties="count").drop("count")
-    hot = slice_hot_keys(amounts, keys, F.col("count"))
+    hot = {} if fits_one_task(rows) else slice_hot_keys(amounts, keys, F.col("count"))
     return join_lookup(rows, counts, keys, null_safe=True, hot=hot)
 
 

@@ -19,6 +19,10 @@ _SETTINGS = {
     # Recording a Python call site for every column expression is most of the cost of
     # building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An audit runs a hundred jobs that share much of their generated code. By default Spark keeps
+    # only a hundred classes, and compiles each anew for every session's own class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
