@@ -27,7 +27,7 @@ from tillwatch.llm.passages import PassageRules, find_passages, shingle_sets
 from tillwatch.llm.spans import replace_spans
 from tillwatch.scale.components import connected_components
 from tillwatch.scale.joins import find_hot_keys, join_lookup
-from tillwatch.scale.lineage import materialize
+from tillwatch.scale.lineage import materialize, release, release_shuffles
 
 DEFAULT_RULES = PassageRules()
 BLOCK_CHARS = 1 << 19
@@ -54,7 +54,9 @@ def find_repeats(
     not repeat each other. Null, empty and short texts have no passages.
     """
     occurrences = _occurrences(docs.select(document_key(), "text"), rules)
+    release_shuffles(docs.sparkSession)
     components = connected_components(_link_paragraphs(occurrences, rules, block_chars))
+    release_shuffles(docs.sparkSession)
     places = occurrences.select("node", F.struct(DOCUMENT, "start", "end").alias("place"))
     passage_class = F.coalesce("component", "node").alias("passage_class")
     classed = materialize(join_lookup(places, components, ["node"]).select(passage_class, "place"))
@@ -105,14 +107,16 @@ def _occurrences(texts: DataFrame, rules: PassageRules) -> DataFrame:
     # A short stand-in for the document. If two share it, they merely look up each other's keys.
     routed = texts.withColumn("route", F.xxhash64(DOCUMENT))
     listed = map_texts(spark, partial(_keys_of_texts, rules), "array<long>").alias("keys")
-    keys = materialize(routed.select("route", listed))
-    keys = keys.select("route", F.explode("keys").alias("key"))
+    stored_keys = materialize(routed.select("route", listed))
+    keys = stored_keys.select("route", F.explode("keys").alias("key"))
 
     # A hot key is known to be shared, so its rows need not meet.
     is_hot = F.xxhash64("key").isin(*find_hot_keys(keys, ["key"]))
     counted = keys.where(~is_hot).withColumn("uses", F.count("*").over(Window.partitionBy("key")))
     shared = counted.where(F.col("uses") > 1).drop("uses").union(keys.where(is_hot))
     wanted = materialize(shared.groupBy("route").agg(F.collect_set("key").alias("keys")))
+    release(stored_keys)
+    release_shuffles(spark)
 
     found = map_texts(spark, partial(_shared_passages, rules), _OCCURRENCES, "keys")
     # A window on the key of the join drops repeated rows without another shuffle.
