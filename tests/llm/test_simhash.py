@@ -5,7 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import components, documents, odd_rows, same_rows, with_clashing_columns
-from tests.support import tuples
+from tests.support import final_plan, tuples
 from tillwatch.llm import queries
 from tillwatch.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
 
@@ -59,3 +59,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert same_rows(
         [doc_id for (doc_id,) in tuples(kept, "doc_id")], [900, *range(903, 909), 908, None, -911]
     )
+
+
+def test_texts_are_shuffled_once(spark, shop_dir, as_if_large):
+    plan = final_plan(drop_near_duplicates(queries.read_corpus_table(spark, shop_dir)))
+    assert plan.count("Exchange") == 2

@@ -54,9 +54,10 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def one_row_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row for each of the distinct ``DOCUMENT`` keys in ``wanted``."""
     key, rank = unused_name(), unused_name()
-    keys = materialize(wanted.select(F.col(DOCUMENT).alias(key)))
+    # Spark casts a struct to join it, and would then shuffle the texts again for the window.
+    keys = materialize(wanted.select(F.col(DOCUMENT).cast("string").alias(key)))
     repeats = Window.partitionBy(key).orderBy(key)
-    rows = docs.withColumn(key, document_key()).join(keys, key, "left_semi")
+    rows = docs.withColumn(key, document_key().cast("string")).join(keys, key, "left_semi")
     first = rows.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
     return first.drop(key, rank)
 
