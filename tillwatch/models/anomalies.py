@@ -108,7 +108,8 @@ def _line_facts(items: DataFrame) -> DataFrame:
 
 def _log_size(amount: Column | str) -> Column:
     """Like a logarithm for large amounts, but defined for zero and negative ones too."""
-    return F.asinh(amount)
+    # Spark's asinh of a large negative number is minus infinity.
+    return F.signum(amount) * F.asinh(F.abs(amount))
 
 
 def _log_gap(expected: Column | str, actual: Column | str) -> Column:
