@@ -105,6 +105,8 @@ def test_redaction_changes_only_the_spans_whatever_the_row(spark):
         "😀 ada@shop.invalid, 10.0.0.1.": "😀 [EMAIL], [IP].",
         "call +4111111111111111 or +1 (555) 010-9999": "call +[CARD] or [PHONE]",
         "4111111111111111@shop.invalid!": "[CARD]!",
+        **{f"reach me: p{number}@mail.invalid": "reach me: [EMAIL]" for number in range(6)},
+        "10.0.0.2 reach me: user_77": "[IP] reach me: [IDENTIFIER]",
     }
     private = [(doc_id, text) for text in texts for doc_id in (1, 1, None)]
     docs = with_clashing_columns(documents(spark, odd_rows() + private))

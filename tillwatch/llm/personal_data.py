@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import map_texts
 from tillwatch.llm.documents import DOCUMENT, document_key, with_findings
 from tillwatch.llm.identifiers import RULE_KINDS, SECRET, find_identifiers, lexical_patterns
-from tillwatch.llm.spans import replace_spans
+from tillwatch.llm.spans import Edit, replace_spans
 from tillwatch.scale.joins import find_hot_keys, join_lookup
 from tillwatch.scale.lineage import materialize, materialize_and_measure
 
@@ -88,9 +88,18 @@ def with_personal_data(docs: DataFrame, **settings) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, **settings) -> DataFrame:
-    """Every row, with each span of ``find_personal_data`` replaced by a tag such as [EMAIL]."""
-    tag = F.format_string("[%s]", F.upper("kind"))
-    return replace_spans(docs, find_personal_data(docs, **settings).withColumn("replacement", tag))
+    """Every row, with each span of ``find_personal_data`` replaced by a tag such as [EMAIL].
+
+    What the rules recognise is found again in place. Only the far rarer discovered spans are
+    joined, so texts are shuffled only if even those are too many for Spark to broadcast.
+    """
+
+    def recognised(text: str) -> list[Edit]:
+        return [(start, end, _tag(kind)) for kind, start, end in find_identifiers(text) if kind]
+
+    discovered = find_personal_data(docs, **settings).where(F.col("kind") == DISCOVERED)
+    tagged = discovered.withColumn("replacement", F.lit(_tag(DISCOVERED)))
+    return replace_spans(docs, tagged, recognised)
 
 
 def trusted_patterns(
@@ -124,6 +133,10 @@ def trusted_patterns(
     return trusted
 
 
+def _tag(kind: str) -> str:
+    return f"[{kind.upper()}]"
+
+
 def _strongest(rows: DataFrame, key: str, *more: Column) -> DataFrame:
     """For each key, the ``kind`` with the highest ``belief``. A tie goes to the last by name."""
     best = F.max(F.struct("belief", "kind")).alias("best")

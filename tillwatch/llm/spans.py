@@ -1,24 +1,33 @@
 """Rewrite spans of texts."""
 
+from collections.abc import Callable
+from functools import partial
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_texts
 from tillwatch.llm.documents import DOCUMENT, unused_name, with_findings
 
+Edit = tuple[int, int, str]
+
 
-def replace_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def replace_spans(
+    docs: DataFrame, spans: DataFrame, own_edits: Callable[[str], list[Edit]] = lambda text: []
+) -> DataFrame:
     """Apply rows of ``(DOCUMENT, start, end, replacement)`` to ``text``, and update ``n_chars``.
 
     Positions count code points. Spans that overlap are replaced as one, by the replacement of the
     first. A row without spans is left exactly as it is, even if its text is null.
+
+    ``own_edits`` gives further spans that follow from a text alone, and so need not be joined.
     """
     edits, edited = unused_name(), unused_name()
     listed = F.collect_list(F.struct("start", "end", "replacement")).alias(edits)
     rows = with_findings(docs, spans.groupBy(DOCUMENT).agg(listed))
-    rows = rows.withColumn(edited, map_texts(docs.sparkSession, _edit_texts, "string", edits))
+    edit = partial(_edit_texts, own_edits)
+    rows = rows.withColumn(edited, map_texts(docs.sparkSession, edit, "string", edits))
     changes = {"text": F.coalesce(edited, "text")}
     if "n_chars" in docs.columns:
         length = F.length(edited).cast(docs.schema["n_chars"].dataType)
@@ -26,16 +35,17 @@ def replace_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return rows.withColumns(changes).drop(edits, edited)
 
 
-def _edit_texts(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    touched = pc.greater(pc.list_value_length(edits), 0).fill_null(False)
-    edited = map(_edit, texts.filter(touched).to_pylist(), edits.filter(touched).to_pylist())
-    untouched = pa.nulls(len(texts), pa.string())
-    return pc.replace_with_mask(untouched, touched, pa.array(edited, pa.string()))
+def _edit_texts(own: Callable[[str], list[Edit]], texts: pa.Array, joined: pa.Array) -> pa.Array:
+    edited = []
+    for text, spans in zip(texts.to_pylist(), joined.to_pylist()):
+        edits = [*own(text), *(tuple(span.values()) for span in spans or ())]
+        edited.append(_edit(text, edits) if edits else None)
+    return pa.array(edited, pa.string())
 
 
-def _edit(text: str, edits: list[dict]) -> str:
+def _edit(text: str, edits: list[Edit]) -> str:
     parts, done = [], 0
-    for start, end, replacement in sorted(tuple(edit.values()) for edit in edits):
+    for start, end, replacement in sorted(edits):
         if start >= done:
             parts += [text[done:start], replacement]
         done = max(done, end)
