@@ -10,7 +10,8 @@ whole text, at several times the speed.
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice, pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation
@@ -99,10 +100,23 @@ class Encoder:
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
 
+@dataclass
+class _SharedTokenizer:
+    """A worker keeps this, and so its encoder, only while its tasks use the broadcast."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)
+
+
 def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Broadcast a tokenizer file. In a task, the returned function gives its encoder."""
-    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    return lambda: _task_encoder(definition.value)
+    shared = spark.sparkContext.broadcast(_SharedTokenizer(Path(path).read_text(encoding="utf-8")))
+    return lambda: shared.value.encoder
 
 
 def largest_id(path: str) -> int:
@@ -116,13 +130,6 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-@lru_cache(maxsize=1)
-def _task_encoder(definition: str) -> Encoder:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
-
-
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
