@@ -19,6 +19,8 @@ from tillwatch.sources.files import ScratchFolder
 # The arrays made from a slice are many times its size, and should stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
+# A batch is held several times outside the heap, on both sides. Spark's default is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 _contexts_with_library = WeakSet()
 
@@ -48,7 +50,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column that ``function`` computes from slices of ``text`` and of the columns ``beside``."""
-    ship_library(spark)
+    _prepare(spark)
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], slice_bytes)
@@ -64,7 +66,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -73,7 +75,14 @@ def struct_array(fields: Mapping[str, pa.Array | np.ndarray]) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session says how large they are."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed."""
     package = Path(tillwatch.__file__).parent
     # A package that is no folder was itself submitted as an archive.
