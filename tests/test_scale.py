@@ -73,6 +73,20 @@ def test_a_hot_key_under_a_collation_still_finds_its_other_spelling(spark, as_if
     assert join_lookup(rows, lookup, ["key"], "inner").count() == 100
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_hot_key_under_a_collation_is_spread(spark, shuffled, as_if_large, null_safe):
+    def spelled(spellings, rows):
+        key = F.collate(F.lit(spellings)[F.col("id") % len(spellings)], "UNICODE_CI_AI")
+        return materialize(spark.range(rows).withColumn("key", key))
+
+    rows = spelled(["Peru"] * 150 + ["PERU"] * 20 + ["Perú", "Chile", "Cuba"] + [None] * 27, 4000)
+    lookup = spelled(["peru", "CHILE", None], 3).withColumnRenamed("id", "found")
+    joined = join_lookup(rows, lookup, ["key"], null_safe=null_safe).checkpoint()
+    unnamed = {2: 540, None: 20} if null_safe else {None: 560}
+    assert dict(tuples(joined.groupBy("found").count())) == {0: 3420, 1: 20, **unnamed}
+    assert largest_task_share(joined) < 0.3
+
+
 def test_a_lookup_refuses_joins_that_would_show_its_copies(spark):
     with pytest.raises(ValueError):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")

@@ -89,7 +89,7 @@ def join_lookup(
         raise ValueError(f"a {how} join would return the copies of a lookup row")
     join = join_null_safe if null_safe else DataFrame.join
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    if not hot or any(_is_collated(rows.schema[key].dataType) for key in keys):
+    if not hot:
         return join(rows, lookup, list(keys), how)
 
     key_hash = _key_hash(rows, keys)
@@ -100,9 +100,14 @@ def join_lookup(
     numbers = [f.name for f in rows.schema if isinstance(f.dataType, NumericType)]
     varying = [name for name in numbers if name not in keys][:1]
     salt = F.pmod(F.hash(F.spark_partition_id(), *varying), slices)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
     salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    copied = lookup.withColumn(_SALT, F.explode(all_salts))
+    last_salt = F.when(is_hot, slices - 1).otherwise(0)
+    if any(_is_collated(rows.schema[key].dataType) for key in keys):
+        # The lookup may spell a hot key otherwise, so it asks the rows: one row per hot key.
+        needed = rows.where(is_hot).groupBy(*keys).agg(F.max(last_salt).alias(_SALT))
+        lookup = join_null_safe(lookup, F.broadcast(needed), keys, "left")
+        last_salt = F.coalesce(_SALT, F.lit(0))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return join(salted, copied, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -112,5 +117,5 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _is_collated(key_type: DataType) -> bool:
-    """Spellings that a collation holds equal hash differently, so such a key cannot be salted."""
+    """Spellings that a collation holds equal hash differently."""
     return isinstance(key_type, StringType) and key_type != StringType()
