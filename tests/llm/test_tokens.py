@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tests.llm.corpus import documents, odd_rows, same_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, same_rows, with_clashing_columns
 from tests.support import tuples
-from tillwatch.llm import queries
+from tillwatch.llm import queries, tokenizing
 from tillwatch.llm.bit_packing import TokenFile, pack_bits, token_file_chunks, unpack_bits
 from tillwatch.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_bins
 from tillwatch.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER, tokenizer_file
@@ -51,6 +51,25 @@ def check_packing(packed, rows, capacity):
     return len(filled) - -(-sum(filled.values()) // capacity)
 
 
+@pytest.mark.parametrize(("room", "hash_values"), [(10**6, 2**31), (10**6, 7), (50, 2**31)])
+def test_a_full_memory_and_equal_hashes_change_no_id(monkeypatch, room, hash_values):
+    hashes = tokenizing._hashes
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_CHUNKS", room)
+    monkeypatch.setattr(tokenizing, "_hashes", lambda chunks: hashes(chunks) % hash_values)
+    encoder = Encoder(tokenizer(STORAGE_TOKENIZER).to_str())
+    for text in ["", *(prose(seed % 4, 200, "south") for seed in range(8)), "z" * 99, ""]:
+        ids, _ = encoder.encode(pa.array([text]), 2)
+        assert ids.tolist() == plain_ids(STORAGE_TOKENIZER, text, 2).tolist()
+
+
+def test_known_words_do_not_reach_the_tokenizer_again(monkeypatch):
+    encoder = Encoder(tokenizer(STORAGE_TOKENIZER).to_str())
+    texts = [prose(seed, 20) for seed in range(3)]
+    first = [encoder.encode(pa.array([text]), 2)[0] for text in texts]
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    assert encoder.encode(pa.array(texts), 2)[0].tolist() == np.concatenate(first).tolist()
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER, "unsplit"])
 def test_encoding_in_chunks_gives_the_ids_of_the_whole_text(name):
     whole = Tokenizer.from_file(tokenizer_file(STORAGE_TOKENIZER if name == "unsplit" else name))

@@ -9,19 +9,21 @@ whole text, at several times the speed.
 
 import json
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillwatch.llm.arrays import python_list
+from tillwatch.llm.arrays import bounds_of, python_list
 
 ID_TYPE = np.dtype("<u4")
 TOKENIZER_SLICE_BYTES = 1 << 21
@@ -53,6 +55,37 @@ _CONTEXT_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
+class _ChunkMemory:
+    """Chunks and their ids in flat arrays, which take a third of the room of a dictionary."""
+
+    def __init__(self):
+        # Each chunk is followed by its ids. The first one is empty and has none.
+        self._content, self._bounds = bytearray(), array("q", [0, 0, 0])
+        self._hashes, self._places = _hashes([b""]), np.zeros(1, np.int32)
+
+    def recall(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, or null. A hash only suggests where to find an equal chunk."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._content)]
+        values = pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers)
+        nearest = np.searchsorted(self._hashes, _hashes(python_list(chunks)))
+        places = self._places.take(nearest, mode="clip")
+        return values.take(pc.if_else(pc.equal(values.take(places), chunks), places + 1, None))
+
+    def remember(self, chunks: list[bytes], ids: list[bytes]) -> None:
+        """Add the short ones of some new chunks, unless the memory is full."""
+        if len(self._hashes) >= _REMEMBERED_CHUNKS:
+            return
+        short = [pair for pair in zip(chunks, ids) if len(pair[0]) <= _LONGEST_REMEMBERED]
+        values = list(chain.from_iterable(short))
+        hashes = _hashes(values[::2])
+        order = np.argsort(hashes)
+        before = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, before, hashes[order])
+        self._places = np.insert(self._places, before, len(self._bounds) - 1 + 2 * order)
+        self._bounds.extend((bounds_of(list(map(len, values)))[1:] + len(self._content)).tolist())
+        self._content += b"".join(values)
+
+
 class Encoder:
     """A tokenizer with a bounded memory of the chunks that it has encoded."""
 
@@ -61,14 +94,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(json.loads(definition)).ravel()
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _ChunkMemory()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of the texts."""
         chunks, first_chunks = self._cut(texts.cast(pa.large_binary()))
         coded = chunks.dictionary_encode()
-        distinct = pa.array(self._look_up(python_list(coded.dictionary)), pa.large_binary())
-        content, offsets = _buffers(distinct.take(coded.indices))
+        content, offsets = _buffers(self._look_up(coded.dictionary).take(coded.indices))
         bounds = offsets[first_chunks] // ID_TYPE.itemsize
         return np.insert(content.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
@@ -82,19 +114,16 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return binary_array(content, cuts), np.searchsorted(cuts, bounds)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, chunks))
-        unknown = (at for at, found in enumerate(ids) if found is None)
-        while places := list(islice(unknown, _CHUNKS_PER_CALL)):
-            for at, encoded in zip(places, self._tokenize([chunks[at].decode() for at in places])):
-                ids[at] = encoded
-            if len(self._known) < _REMEMBERED_CHUNKS:
-                short = (at for at in places if len(chunks[at]) <= _LONGEST_REMEMBERED)
-                self._known.update((chunks[at], ids[at]) for at in short)
-        return ids
-
-    def _tokenize(self, chunks: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        ids = self._memory.recall(chunks)
+        unknown = python_list(chunks.filter(ids.is_null()))
+        encoded = list(chain.from_iterable(map(self._tokenize, batched(unknown, _CHUNKS_PER_CALL))))
+        self._memory.remember(unknown, encoded)
+        return pc.replace_with_mask(ids, ids.is_null(), pa.array(encoded, ids.type))
+
+    def _tokenize(self, chunks: Sequence[bytes]) -> list[bytes]:
+        texts = [chunk.decode() for chunk in chunks]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1)) * ID_TYPE.itemsize
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
@@ -130,6 +159,10 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def _hashes(chunks: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(hash, chunks), np.int64, len(chunks)).astype(np.uint32)
+
+
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
