@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import tuples
-from tillwatch.llm import queries
+from tillwatch.llm import paragraph_dedup, queries
 from tillwatch.llm.paragraph_dedup import find_repeats, remove_repeats
 from tillwatch.llm.passages import PassageRules
 from tillwatch.llm.words import split_words
@@ -41,7 +41,9 @@ def test_bands_are_tuned_to_the_recall(similarity):
     assert 1 - (1 - similarity**width) ** bands >= 0.995
 
 
-def test_classes_agree_with_all_pairs_in_small_blocks(spark, as_if_large):
+@pytest.mark.parametrize("crowded", [3, paragraph_dedup.CROWDED_BAND])
+def test_classes_agree_with_all_pairs_in_small_blocks(spark, as_if_large, monkeypatch, crowded):
+    monkeypatch.setattr(paragraph_dedup, "CROWDED_BAND", crowded)
     chance, texts = random.Random(0), []
     for family in range(6):
         variants = [prose(family, 100).split()]
@@ -63,6 +65,25 @@ def test_classes_agree_with_all_pairs_in_small_blocks(spark, as_if_large):
     assert same_rows(found, expected) and 50 < len(expected) < len(texts)
 
 
+def test_letters_from_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    pairs, gather = [], paragraph_dedup.gather_blocks
+
+    def gather_and_count(placed, item):
+        blocks = gather(placed, item)
+        pairs.append(blocks.selectExpr("sum(size(hosts) * size(members))").first()[0] or 0)
+        return blocks
+
+    def letter(number):
+        return " ".join([prose("template", 80), *(f"n{number}x{at}" for at in range(12))])
+
+    monkeypatch.setattr(paragraph_dedup, "gather_blocks", gather_and_count)
+    texts = [*map(letter, range(3000)), f"{letter(7)} regards"]
+    rules = PassageRules(excerpt_words=101, quotation_words=101)
+    repeats = find_repeats(documents(spark, list(enumerate(texts))), rules)
+    assert same_rows(tuples(repeats.select("document.doc_id", "first_doc_id")), [(7, 7), (3000, 7)])
+    assert sum(pairs) <= rules.banding[0] * len(texts)
+
+
 def test_long_repeats_are_caught_and_other_documents_left_alone(spark, shop_dir):
     texts = dict(tuples(queries.read_corpus_table(spark, shop_dir), "doc_id", "text"))
     holders = defaultdict(set)

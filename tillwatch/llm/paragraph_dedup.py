@@ -5,6 +5,7 @@
 3. Equal passages become one node. Different paragraphs that share a band are held to their exact
    Jaccard similarity: first all with the band's most copied one, which settles an ordinary family
    of near copies in linear time, and then those that are left with all the others, in blocks.
+   Before that, a crowded band rules out the pairs that have too much of their own to match.
 4. The links form connected components, and in each all but the first occurrence is removed.
 """
 
@@ -23,7 +24,7 @@ from tillwatch.llm.arrays import bounds_of, group_sums
 from tillwatch.llm.batches import SLICE_BYTES, map_batches, map_texts, weighted_slices
 from tillwatch.llm.blocks import gather_blocks, place_in_blocks
 from tillwatch.llm.documents import DOCUMENT, document_key, with_findings
-from tillwatch.llm.passages import PassageRules, find_passages, shingle_sets
+from tillwatch.llm.passages import PassageRules, find_passages, shingle_hashes, shingle_sets
 from tillwatch.llm.spans import replace_spans
 from tillwatch.scale.components import connected_components
 from tillwatch.scale.joins import find_hot_keys, join_lookup
@@ -31,6 +32,8 @@ from tillwatch.scale.lineage import materialize, release, release_shuffles
 
 DEFAULT_RULES = PassageRules()
 BLOCK_CHARS = 1 << 19
+# In a smaller band, comparing paragraphs costs less than proving that they cannot match.
+CROWDED_BAND = 100
 
 _OCCURRENCES = "array<struct<start long, end long, node long, cells array<long>, paragraph string>>"
 _OCCURRENCE_FIELDS = {
@@ -185,10 +188,54 @@ def _link_paragraphs(occurrences: DataFrame, rules: PassageRules, block_chars: i
     with_pivot = materialize(compare(members.withColumn("is_host", is_pivot)))
     others = members.where(~is_pivot & (F.col("size") > 2))
     left_over = others.join(with_pivot, ["cell", "node"], "left")
-    among_others = compare(materialize(left_over.withColumn("is_host", F.col("root").isNull())))
+    hosted = left_over.select("cell", "node", "chars", "size", F.isnull("root").alias("is_host"))
+    among_others = compare(materialize(_thin_crowded_bands(materialize(hosted), texts, rules)))
     return with_pivot.union(among_others).drop("cell")
 
 
+def _thin_crowded_bands(members: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Give crowded bands fewer members and hosts, without losing a link.
+
+    Letters from one template share bands without being similar. A shingle that only one paragraph
+    has is in the union of its every pair and in no intersection. With too many of those it matches
+    nothing. And of two that match, the one with fewer is *plain*: it could match a paragraph with
+    as many as itself. So the plain ones are enough as hosts, and are chosen if they are fewer.
+    """
+    is_crowded = F.col("size") >= CROWDED_BAND
+    crowded = members.where(is_crowded)
+    paragraphs = texts.join(crowded.select("node").distinct(), "node", "left_semi")
+    own = F.coalesce("own", F.lit(0))
+    shingles = F.coalesce("shingles", F.lit(1))
+    possible = materialize(
+        crowded.join(_count_own_shingles(paragraphs, rules), "node", "left")
+        .where((shingles - own) / shingles >= rules.min_similarity)
+        .withColumn("is_plain", (shingles - own) / (shingles + own) >= rules.min_similarity)
+    )
+    fewer = (F.count_if("is_plain") < F.count_if("is_host")).alias("fewer_plain")
+    is_host = F.when(F.col("fewer_plain"), F.col("is_plain")).otherwise(F.col("is_host"))
+    thinned = join_lookup(possible, possible.groupBy("cell").agg(fewer), ["cell"], "inner")
+    return members.where(~is_crowded).unionByName(
+        thinned.withColumn("is_host", is_host).select(members.columns)
+    )
+
+
+def _count_own_shingles(paragraphs: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each node with any, how many of its distinct ``shingles`` are its ``own`` alone."""
+    hashed = partial(shingle_hashes, shingle_words=rules.shingle_words)
+    distinct = F.array_distinct(map_texts(paragraphs.sparkSession, hashed, "array<long>"))
+    return (
+        paragraphs.withColumnRenamed("paragraph", "text")
+        .select("node", distinct.alias("set"))
+        .withColumn("shingles", F.size("set"))
+        .select("node", "shingles", F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("uses"), *(F.max(of).alias(of) for of in ("node", "shingles")))
+        .where(F.col("uses") == 1)
+        .groupBy("node", "shingles")
+        .agg(F.count("*").alias("own"))
+    )
+
+
 def _link_blocks(
     rules: PassageRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -96,13 +96,19 @@ def find_passages(texts: pa.Array, rules: PassageRules) -> Passages:
     )
 
 
-def shingle_sets(paragraphs: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each paragraph, numbered from 0, and the paragraphs' bounds."""
+def shingle_hashes(paragraphs: pa.Array, shingle_words: int) -> pa.ListArray:
+    """The hashes of each paragraph's shingles, repeats included."""
     words = split_words(paragraphs)
     counts = np.diff(words.bounds) - shingle_words + 1
     shingles = hash_windows(words.hashes, shingle_words)[ranges(words.bounds[:-1], counts)]
-    numbers = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    owned = np.sort(owners(bounds_of(counts)) << 32 | numbers)
+    return pa.ListArray.from_arrays(bounds_of(counts), shingles.view(np.int64))
+
+
+def shingle_sets(paragraphs: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each paragraph, numbered from 0, and the paragraphs' bounds."""
+    shingles = shingle_hashes(paragraphs, shingle_words)
+    numbers = shingles.values.dictionary_encode().indices.to_numpy()
+    owned = np.sort(owners(shingles.offsets.to_numpy()) << 32 | numbers)
     owned = owned[np.diff(owned, prepend=-1) != 0]
     return owned & 0xFFFFFFFF, np.searchsorted(owned, np.arange(len(paragraphs) + 1) << 32)
 
