@@ -25,6 +25,15 @@ def runs_of(text, length):
     return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
 
 
+def runs_or_whole(text, length):
+    return runs_of(text, length) or [tuple(runs_of(text, 1))]
+
+
+def wrapped(text, width, line_end="\n"):
+    words = text.split()
+    return line_end.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
 def test_words_ignore_case_and_punctuation():
     texts = ["", "Été, été!\n\n(ÉTÉ) x_1", "日本語 ab ba", "..."]
     words = split_words(pa.array(texts))
@@ -88,11 +97,12 @@ def test_long_repeats_are_caught_and_other_documents_left_alone(spark, shop_dir)
     texts = dict(tuples(queries.read_corpus_table(spark, shop_dir), "doc_id", "text"))
     holders = defaultdict(set)
     for doc_id, text in texts.items():
-        for run in runs_of(text, 50):
+        for run in runs_or_whole(text, 50):
             holders[run].add(doc_id)
     copiers = {doc_id for group in holders.values() for doc_id in group - {min(group)}}
-    short_runs = Counter(run for text in texts.values() for run in runs_of(text, 15))
-    clean = {n for n, text in texts.items() if all(short_runs[r] == 1 for r in runs_of(text, 15))}
+    runs = {doc_id: runs_or_whole(text, 15) for doc_id, text in texts.items()}
+    short_runs = Counter(run for own in runs.values() for run in own)
+    clean = {doc_id for doc_id, own in runs.items() if all(short_runs[run] == 1 for run in own)}
 
     result = queries.repeated_passages(spark, shop_dir)
     rows = tuples(result, "doc_id", "class_id", "has_repeats", "removed_chars")
@@ -103,6 +113,33 @@ def test_long_repeats_are_caught_and_other_documents_left_alone(spark, shop_dir)
         assert doc_id not in clean or (class_id, has_repeats, removed) == (doc_id, False, 0)
 
 
+def test_copies_of_short_texts_and_of_texts_in_short_lines_are_removed(spark):
+    firsts = [wrapped(prose(size, size), 8) for size in (1, 4, 5, 19, 20, 27, 49)]
+    copies = list(firsts)
+    for size, line_end in ((15, "\n"), (40, "\n\n"), (200, "\n")):
+        firsts.append(wrapped(prose(size, size), 8, line_end))
+        copies.append(wrapped(f"{prose(size, size - 1)} changed", 6, line_end))
+    docs = documents(spark, list(enumerate(firsts + copies))).coalesce(1)
+    cleaned = tuples(remove_repeats(docs), "doc_id", "text")
+    assert same_rows(cleaned, enumerate(firsts + [""] * len(copies)))
+
+
+def test_a_run_of_short_lines_is_a_paragraph_and_a_lone_heading_is_not(spark):
+    shared = wrapped(prose("shared", 24), 6) + "\n"
+    texts = [
+        f"{prose(0, 25)}\n{shared}{prose(1, 25)}",
+        f"{prose(2, 25)}\n{shared}{prose(3, 25)}",
+        f"{wrapped(prose(4, 25), 6)}\n\n{shared}\n{wrapped(prose(5, 25), 6)}",
+        *(f"Terms of use for this shop\n{prose(seed, 25)}" for seed in (6, 7)),
+        *(f"Terms of use for this shop\n{wrapped(prose(seed, 12), 6)}" for seed in (8, 9)),
+        "Terms of use for this shop",
+    ]
+    repeats = find_repeats(documents(spark, list(enumerate(texts))).coalesce(1))
+    rows = tuples(repeats.select("document.doc_id", "start", "end", "first_doc_id"))
+    found = [(n, texts[n][start:end], first) for n, start, end, first in rows]
+    assert same_rows(found, [(n, shared, 0) for n in range(3)])
+
+
 def test_a_text_that_repeats_itself_without_pause_is_a_few_rows(spark):
     line = prose("line", 25) + "\n"
     docs = documents(spark, [(1, "la " * 5000), (2, line * 300)] * 2)

@@ -54,7 +54,7 @@ def find_repeats(
     The columns are ``DOCUMENT``, ``start`` and ``end`` in code points, the ``passage_class``, the
     ``first_doc_id`` that has it, and ``is_first``. The first occurrence is that in the smallest
     ``doc_id``, and then the earliest. Rows with the same id and text are one document, and so do
-    not repeat each other. Null, empty and short texts have no passages.
+    not repeat each other. Only null texts and those without a word have no passage.
     """
     occurrences = _occurrences(docs.select(document_key(), "text"), rules)
     release_shuffles(docs.sparkSession)

@@ -1,6 +1,8 @@
 """Cut texts into passages, and give each the keys under which it meets its near copies.
 
-A passage is a paragraph, which is a line of the text, and its keys are bands of MinHash values.
+A passage is a paragraph, and its keys are bands of MinHash values. A paragraph is a long line, a
+run of short lines as in wrapped prose, lists and dialogue, or a whole text too short for either.
+
 But a quotation is often pasted into the middle of otherwise different paragraphs. So wherever a
 shingle is the MinHash of the shingles around it, the words from there on are a passage too: an
 excerpt. That choice depends on nothing but the nearby words, so all copies make the same one.
@@ -26,7 +28,8 @@ class PassageRules:
         shingle_words: The length of the word sequences by which paragraphs are compared.
         min_similarity: The Jaccard similarity from which two paragraphs are linked.
         recall: The chance that two paragraphs of just that similarity are compared.
-        min_paragraph_words: Shorter paragraphs, such as headings, may repeat freely.
+        min_paragraph_words: Shorter lines are joined. What is still shorter, such as a heading,
+            may repeat freely unless it is the whole text.
         quotation_words: A verbatim repeat of this length is always caught, wherever it stands.
         excerpt_words: The length of the excerpts that catch it. Shorter repeats are left alone.
     """
@@ -71,19 +74,19 @@ class Passages:
 def find_passages(texts: pa.Array, rules: PassageRules) -> Passages:
     """Paragraphs with one key per band, and excerpts with the hash of their words as only key."""
     words = split_words(texts)
-    shingles = hash_windows(words.hashes, rules.shingle_words)
-    is_long = np.diff(words.line_bounds) >= rules.min_paragraph_words
-    lines, line_sizes = words.line_bounds[:-1][is_long], np.diff(words.line_bounds)[is_long]
-    bands = _bands(shingles, lines, line_sizes - rules.shingle_words + 1, *rules.banding)
+    shingles = _shingles(words, rules.shingle_words)
+    paragraphs, lengths = _paragraphs(words, rules.min_paragraph_words)
+    shingle_counts = _shingle_counts(lengths, rules.shingle_words)
+    bands = _bands(shingles, paragraphs, shingle_counts, *rules.banding)
 
     excerpts = _excerpt_starts(shingles, words.bounds, rules)
     last = rules.excerpt_words - rules.shingle_words
     covering = [*range(0, last, rules.shingle_words), last]
     digests = hash_together(*(shingles[excerpts + shift] for shift in covering))
 
-    starts = np.concatenate([lines, excerpts])
-    sizes = np.concatenate([line_sizes, np.full(len(excerpts), rules.excerpt_words)])
-    is_paragraph = np.arange(len(starts)) < len(lines)
+    starts = np.concatenate([paragraphs, excerpts])
+    sizes = np.concatenate([lengths, np.full(len(excerpts), rules.excerpt_words)])
+    is_paragraph = np.arange(len(starts)) < len(paragraphs)
     counts, order = np.where(is_paragraph, bands.shape[1], 1), np.argsort(starts, kind="stable")
     keys = np.concatenate([bands.ravel(), digests]).view(np.int64)
     return Passages(
@@ -99,8 +102,8 @@ def find_passages(texts: pa.Array, rules: PassageRules) -> Passages:
 def shingle_hashes(paragraphs: pa.Array, shingle_words: int) -> pa.ListArray:
     """The hashes of each paragraph's shingles, repeats included."""
     words = split_words(paragraphs)
-    counts = np.diff(words.bounds) - shingle_words + 1
-    shingles = hash_windows(words.hashes, shingle_words)[ranges(words.bounds[:-1], counts)]
+    counts = _shingle_counts(np.diff(words.bounds), shingle_words)
+    shingles = _shingles(words, shingle_words)[ranges(words.bounds[:-1], counts)]
     return pa.ListArray.from_arrays(bounds_of(counts), shingles.view(np.int64))
 
 
@@ -113,6 +116,35 @@ def shingle_sets(paragraphs: pa.Array, shingle_words: int) -> tuple[np.ndarray,
     return owned & 0xFFFFFFFF, np.searchsorted(owned, np.arange(len(paragraphs) + 1) << 32)
 
 
+def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the length of each paragraph.
+
+    Short lines are joined up to the next blank line first, so that a wrapped paragraph stands on
+    its own. The pieces that are still short are then joined across blank lines.
+    """
+    cuts = words.line_bounds
+    for stops in (np.append(words.bounds, words.gaps), words.bounds):
+        is_long = np.diff(cuts) >= min_words
+        cuts = np.unique(np.concatenate([stops, cuts[:-1][is_long], cuts[1:][is_long]]))
+    sizes, is_edge = np.diff(cuts), np.isin(cuts, words.bounds)
+    chosen = (sizes >= min_words) | (is_edge[:-1] & is_edge[1:])
+    return cuts[:-1][chosen], sizes[chosen]
+
+
+def _shingles(words: Words, width: int) -> np.ndarray:
+    """The shingle from each word on. That of a shorter text takes no words from the next text."""
+    shingles, sizes = hash_windows(words.hashes, width), np.diff(words.bounds)
+    is_short = (sizes > 0) & (sizes < width)
+    starts, sizes = words.bounds[:-1][is_short], sizes[is_short]
+    padded = (words.hashes.take(starts + at, mode="clip") * (at < sizes) for at in range(width))
+    shingles[starts] = hash_together(*padded)
+    return shingles
+
+
+def _shingle_counts(sizes: np.ndarray, width: int) -> np.ndarray:
+    return np.maximum(sizes - width + 1, sizes > 0)
+
+
 def _bands(
     shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray, bands: int, width: int
 ) -> np.ndarray:

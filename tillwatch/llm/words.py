@@ -47,6 +47,7 @@ class Words:
         starts, ends: Where each word lies in its own text, in code points.
         bounds: Which words belong to each text.
         line_bounds: Which words belong to each line that has any.
+        gaps: The number of words before each line that has none.
     """
 
     hashes: np.ndarray
@@ -54,6 +55,7 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
     line_bounds: np.ndarray
+    gaps: np.ndarray
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of these words."""
@@ -76,7 +78,8 @@ def split_words(texts: pa.Array) -> Words:
     origins = np.repeat(text_bounds[:-1] + 1, np.diff(bounds))
     line_starts = np.searchsorted(starts, np.flatnonzero(points == ord("\n")))
     line_bounds = np.unique(np.append(line_starts, len(starts)))
-    return Words(hashes, starts - origins, ends - origins, bounds, line_bounds)
+    gaps = line_starts[np.diff(line_starts, append=len(starts)) == 0]
+    return Words(hashes, starts - origins, ends - origins, bounds, line_bounds, gaps)
 
 
 def _is_unspaced(points: np.ndarray) -> np.ndarray:
