@@ -5,11 +5,14 @@ import random
 import re
 import time
 
+import pyarrow as pa
+
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, with_clashing_columns
 from tests.support import tuples
 from tillwatch.llm import queries
 from tillwatch.llm.identifiers import RULE_KINDS, find_identifiers
 from tillwatch.llm.personal_data import redact_personal_data, with_personal_data
+from tillwatch.llm.plain_words import make_sieve, sieve_slots, sift_words
 
 
 def digits_of(value):
@@ -100,6 +103,33 @@ def test_known_values_and_credentials_are_seeds(spark):
     assert found == {**dict.fromkeys(badges, "identifier"), "kite4711": "secret"}
 
 
+def test_plain_words_are_seeds_and_are_discovered_where_a_context_stays_trusted(spark):
+    # These names, passwords and PINs are made up for the test.
+    names = [f"quill{letter}" for letter in "abcdefg"]
+    texts = [
+        *(f'password = "kite47{number:02}"' for number in range(10)),
+        *('password = "correcthorse"', 'PASSWORD = "4711"'),
+        *(f"login: {name}" for name in names),
+        *(f"ask p{number}@mail.invalid" for number in range(6)),
+        *(f"ask {word}" for word in ("user_77", "me", "us", "why", "again")),
+    ]
+    known = spark.createDataFrame([("user", name) for name in names[:6]], ["kind", "value"])
+    found = found_values(spark, texts, known=known.coalesce(1))
+    discovered = {value for value, kind in found.items() if kind == "identifier"}
+    assert discovered == {"correcthorse", "4711", *names, "user_77"}
+
+
+def test_the_sieve_passes_every_word_with_a_wanted_pattern():
+    chance, everything = random.Random(0), ~make_sieve([])
+    parts = [*"  \n.-_:é²İΣ😀日\u0301", "Ab", "12", "x" * 50, " " * 47]
+    texts = pa.array(["", *("".join(chance.choices(parts, k=12)) for _ in range(40))])
+    for number, mentions in enumerate(sift_words(everything, texts)):
+        for mention in mentions:
+            for slot in sieve_slots(pa.array(mention[-1])).to_pylist():
+                assert mention in list(sift_words(make_sieve([slot]), texts))[number]
+    assert list(sift_words(everything, texts[:1])) == [[]]
+
+
 def test_redaction_changes_only_the_spans_whatever_the_row(spark):
     texts = {
         "😀 ada@shop.invalid, 10.0.0.1.": "😀 [EMAIL], [IP].",

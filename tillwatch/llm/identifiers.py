@@ -26,7 +26,7 @@ _SHORTEST_CANDIDATE = 6
 _SECRET_CUE = re.compile(r"(?i)(?:password|passwd|secret|token|api[ _-]?key)\W?\s?[=:]\s?\W?\Z")
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}")
 
-_CONTEXT_CHARS = 48
+CONTEXT_CHARS = 48
 _BEFORE = regex.compile(r"(?r)(?:(\w+\W+))?(\w+\W*)")
 _AFTER = re.compile(r"\W*\w+")
 _RUN = re.compile(r"[^\W_]+")
@@ -52,7 +52,7 @@ def find_identifiers(text: str) -> list[tuple[str | None, int, int]]:
         value = match[0].rstrip(".%+/-")
         start, end = match.start(), match.start() + len(value)
         if len(value) >= _SHORTEST_CANDIDATE and reach[bisect_left(taken, (end,))] <= start:
-            is_cued = _SECRET_CUE.search(text, max(start - _CONTEXT_CHARS, 0), start)
+            is_cued = _SECRET_CUE.search(text, max(start - CONTEXT_CHARS, 0), start)
             found.append((SECRET if is_cued or _ACCESS_KEY.fullmatch(value) else None, start, end))
     return found
 
@@ -60,11 +60,11 @@ def find_identifiers(text: str) -> list[tuple[str | None, int, int]]:
 def lexical_patterns(text: str, start: int, end: int) -> list[str]:
     """What a mention looks like, the one and two words before it, and the word after it."""
     patterns = ["shape:" + _RUN.sub(_shape_of_run, text[start:end])]
-    if before := _BEFORE.match(text, max(start - _CONTEXT_CHARS, 0), start):
+    if before := _BEFORE.match(text, max(start - CONTEXT_CHARS, 0), start):
         patterns.append("after:" + before[2].lower())
         if before[1]:
             patterns.append("after:" + before[0].lower())
-    if after := _AFTER.match(text, end, end + _CONTEXT_CHARS):
+    if after := _AFTER.match(text, end, end + CONTEXT_CHARS):
         patterns.append("before:" + after[0].lower())
     return patterns
 

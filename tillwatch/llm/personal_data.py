@@ -11,8 +11,15 @@ two sides in turn:
 
 Values found this way lend confidence to further patterns. What a trusted pattern matches is
 reported, which finds identifiers in forms that no rule knows.
+
+A user name or a PIN looks like any other word, so it becomes a candidate by standing in a trusted
+context. The patterns are then scored again, with all the words that they match.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +27,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import map_texts
 from tillwatch.llm.documents import DOCUMENT, document_key, with_findings
 from tillwatch.llm.identifiers import RULE_KINDS, SECRET, find_identifiers, lexical_patterns
+from tillwatch.llm.plain_words import WORD, make_sieve, sieve_slots, sift_words
 from tillwatch.llm.spans import Edit, replace_spans
 from tillwatch.scale.joins import find_hot_keys, join_lookup
 from tillwatch.scale.lineage import materialize, materialize_and_measure
@@ -58,12 +66,7 @@ def find_personal_data(
             to vouch for one unknown value.
         generations: How many times patterns are scored, which is how far trust can spread.
     """
-    found = map_texts(docs.sparkSession, _mentions, _MENTIONS).alias("found")
-    mentions = materialize(
-        docs.select(document_key(), found)
-        .select(DOCUMENT, F.inline("found"))
-        .withColumn("value", F.xxhash64("value"))
-    )
+    mentions = materialize(_list_mentions(docs, _mentions))
     recognised = mentions.where(F.col("kind").isNotNull())
     candidates = mentions.where(F.col("kind").isNull()).withColumn("kind", F.lit(DISCOVERED))
     seeds = recognised.select("kind", "value")
@@ -72,9 +75,18 @@ def find_personal_data(
         seeds = seeds.unionByName(listed)
         recognised = recognised.unionByName(join_lookup(candidates, listed, ["value"], "left_semi"))
 
-    trusted = trusted_patterns(mentions, seeds, min_confidence, generations).select("pattern")
-    in_context = candidates.withColumn("pattern", F.explode("patterns"))
-    discovered = join_lookup(in_context, trusted, ["pattern"], "left_semi").drop("pattern")
+    def trust(evidence: DataFrame) -> DataFrame:
+        trusted = trusted_patterns(evidence, seeds, min_confidence, generations).select("pattern")
+        if known is None:
+            return trusted
+        values = known.select("kind", "value").dropna()
+        return trusted.union(values.select(F.concat(F.lit(WORD), "value"))).distinct()
+
+    trusted = trust(mentions)
+    # Ordinary words in a context do not speak against a value there that looks like an identifier.
+    discovered = _matching(candidates, trusted).unionByName(
+        _discover_with_words(docs, mentions, trusted, trust).withColumn("kind", F.lit(DISCOVERED))
+    )
     return recognised.unionByName(discovered).select(DOCUMENT, "kind", "start", "end").distinct()
 
 
@@ -133,6 +145,58 @@ def trusted_patterns(
     return trusted
 
 
+def _discover_with_words(
+    docs: DataFrame,
+    mentions: DataFrame,
+    trusted: DataFrame,
+    trust: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The mentions that patterns vouch for if every word of the corpus counts as a candidate.
+
+    Words are fetched as they come to matter, until each trusted context has all its words and each
+    discovered word all its mentions. No pattern is searched for twice, so this ends.
+    """
+    found, searched = mentions.limit(0), trusted.limit(0)
+    while True:
+        needed = trusted.union(found.select(F.col("patterns")[0]))
+        wanted = materialize(needed.where("pattern NOT LIKE 'shape:%'").subtract(searched))
+        if wanted.isEmpty():
+            return found
+        words = materialize(_words_matching(docs, wanted))
+        if words.isEmpty():
+            return found
+        mentions, searched = mentions.unionByName(words), searched.union(wanted)
+        trusted = trust(mentions)
+        found = materialize(_matching(mentions.where(F.col("kind").isNull()), trusted))
+
+
+def _words_matching(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    slot = map_texts(docs.sparkSession, sieve_slots, "int").alias("slot")
+    # At most one row for each bit of the sieve, however many patterns there are.
+    slots = patterns.select(F.col("pattern").alias("text")).select(slot).distinct().toArrow()
+    sifted = partial(_word_mentions, make_sieve(slots["slot"].to_numpy()))
+    return _matching(materialize(_list_mentions(docs, sifted)), patterns)
+
+
+def _matching(mentions: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each mention, once for each of these patterns that it has."""
+    in_context = mentions.withColumn("pattern", F.explode("patterns"))
+    return join_lookup(in_context, patterns, ["pattern"], "left_semi").drop("pattern")
+
+
+def _list_mentions(docs: DataFrame, find: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    found = map_texts(docs.sparkSession, find, _MENTIONS).alias("found")
+    return (
+        docs.select(document_key(), found)
+        .select(DOCUMENT, F.inline("found"))
+        .withColumn("value", F.xxhash64("value"))
+    )
+
+
+def _word_mentions(sieve: np.ndarray, texts: pa.Array) -> pa.Array:
+    return pa.array(list(sift_words(sieve, texts)), pa.list_(pa.struct(_MENTION_FIELDS)))
+
+
 def _tag(kind: str) -> str:
     return f"[{kind.upper()}]"
 
