@@ -8,6 +8,7 @@ from tests.llm.corpus import components, documents, odd_rows, same_rows, with_cl
 from tests.support import final_plan, tuples
 from tillwatch.llm import queries
 from tillwatch.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
+from tillwatch.scale.lineage import materialize
 
 
 def plain_fingerprint(text):
@@ -49,6 +50,17 @@ def test_the_grid_loses_no_link(spark, as_if_large, distance, block_points):
     assert found == components(prints, lambda a, b: (a ^ b).bit_count() <= distance)
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_the_grid_is_not_broadcast_even_if_its_fingerprints_fit(spark, configure, request, salted):
+    if salted:
+        request.getfixturevalue("as_if_large")
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    distinct = materialize(spark.range(64).selectExpr("shiftleft(1L, int(id)) AS fingerprint"))
+    plan = final_plan(link_fingerprints(distinct, 3))
+    assert "BroadcastExchange" not in plan
+    assert ("_salt" in plan) == salted
+
+
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     expected = plain_groups(odd_rows())

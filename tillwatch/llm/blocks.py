@@ -12,10 +12,16 @@ from tillwatch.scale.joins import join_lookup
 from tillwatch.session import shuffle_partitions
 
 
-def place_in_blocks(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+def place_in_blocks(
+    members: DataFrame, weight: Column, block_weight: int, *, may_broadcast: bool = True
+) -> DataFrame:
     """Copy rows of ``(cell, node, is_host)`` to each ``block`` of their cell that needs them.
 
     Either side of a block weighs about ``block_weight``. Cells with nobody to meet are left out.
+
+    Args:
+        may_broadcast: Whether Spark may broadcast the members or their cells if they look small.
+            Turn it off for exploded rows, which Spark counts as if they had not multiplied.
     """
     sizes = (
         members.groupBy("cell")
@@ -39,7 +45,8 @@ def place_in_blocks(members: DataFrame, weight: Column, block_weight: int) -> Da
 
     as_member = seats("member_parts", "host_parts", as_host=False)
     as_both = F.concat(as_member, seats("host_parts", "member_parts", as_host=True))
-    return join_lookup(members, sizes, ["cell"], "inner").select(
+    lookup = sizes if may_broadcast else sizes.hint("merge")
+    return join_lookup(members, lookup, ["cell"], "inner").select(
         "cell", "node", F.inline(F.when(F.col("is_host"), as_both).otherwise(as_member))
     )
 

@@ -73,7 +73,8 @@ def link_fingerprints(
     """
     if not 0 <= max_distance < _SEGMENTS:
         raise ValueError(f"max_distance must be from 0 to {_SEGMENTS - 1}")
-    placed = place_in_blocks(_grid_cells(distinct, max_distance), F.lit(1), block_points)
+    cells = _grid_cells(distinct, max_distance)
+    placed = place_in_blocks(cells, F.lit(1), block_points, may_broadcast=False)
     blocks = gather_blocks(placed, F.col("node")).drop("cell")
     return map_batches(blocks, partial(_link_blocks, max_distance), "node long, root long")
 
