@@ -3,7 +3,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, with_clashing_columns
-from tests.support import tuples
+from tests.support import final_plan, tuples
 from tillwatch.llm import queries
 from tillwatch.scale.lineage import materialize
 
@@ -58,3 +58,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, shop_dir):
     assert dict(tuples(docs, "doc_id", "text"))[4] == f"{prose(4, 200)} [EMAIL]"
     firsts = tuples(pack(spark, docs, shop_dir).where("piece = 0"), "doc_id")
     assert same_rows([doc_id for (doc_id,) in firsts], clean)
+
+
+def test_near_dedup_does_not_broadcast_the_keys_of_the_corpus(spark, shop_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    docs = materialize(documents(spark, [(n, prose(n % 20, 60)) for n in [*range(30), 0]]))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, shop_dir)
+    plan = final_plan(kept)
+    assert "BroadcastExchange" not in plan
+    assert plan.count("Exchange") == 2
+    assert same_rows([doc_id for (doc_id,) in tuples(kept, "doc_id")], range(20))

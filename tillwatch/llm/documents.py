@@ -57,7 +57,9 @@ def one_row_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     # Spark casts a struct to join it, and would then shuffle the texts again for the window.
     keys = materialize(wanted.select(F.col(DOCUMENT).cast("string").alias(key)))
     repeats = Window.partitionBy(key).orderBy(key)
-    rows = docs.withColumn(key, document_key().cast("string")).join(keys, key, "left_semi")
+    keyed = docs.withColumn(key, document_key().cast("string"))
+    # The window shuffles the texts anyway, so broadcasting the keys would only burden the driver.
+    rows = keyed.join(keys.hint("merge"), key, "left_semi")
     first = rows.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
     return first.drop(key, rank)
 
