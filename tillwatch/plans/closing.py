@@ -2,8 +2,9 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from tillwatch.functions.money import REPORTED
 from tillwatch.functions.rules import HIGH
 from tillwatch.plans import loading
 from tillwatch.plans.corrections import apply_changes
@@ -38,11 +39,16 @@ def close_period(
     }
     database.restore()
     done = {row.stage for row in store.read(figures).collect()} if figures in store else set()
+    sales = {}
     for stage, advance in stages.items():
         if stage not in done:
             advance()
+            # Revenue and cost rest on these two tables alone, which corrections do not change.
+            revisions = tuple(store.revision(t.bronze_name) for t in (ORDER_ITEMS, PRODUCTS))
+            if revisions not in sales:
+                sales[revisions] = _revenue_and_cost(database)
             with store.commit() as commit:
-                commit.append(figures, _figures(database, stage))
+                commit.append(figures, _figures(database, stage, sales[revisions]))
                 for table in TABLE_NAMES:
                     commit.tie(table, figures)
     return store.read(figures)
@@ -68,17 +74,28 @@ def _take_changes(store: Store, changes: DataFrame) -> None:
         apply_changes(commit, changes)
 
 
-def _figures(database: Database, stage: str) -> DataFrame:
-    def amount(value: str, name: str) -> str:
-        return f"(SELECT CAST(round(sum({value}), 2) AS decimal(38,2)) FROM {database.name}.{name})"
-
+def _revenue_and_cost(database: Database) -> Row:
     return database.store.spark.sql(f"""
-        SELECT '{stage}' AS stage,
-            (SELECT count(*) FROM {database.name}.bronze_orders) AS total_orders,
-            {amount("discount_diff_usd", "silver_orders")} AS discount_leakage_usd,
-            {amount("total_realized_revenue", "gold_revenue_leakage_summary")}
-                AS total_realized_revenue,
-            {amount("total_cost", "gold_margin_performance")} AS total_cost,
+        SELECT
+            (SELECT {_amount("total_realized_revenue")}
+                FROM {database.name}.gold_revenue_leakage_summary) AS revenue,
+            (SELECT {_amount("total_cost")} FROM {database.name}.gold_margin_performance) AS cost
+    """).first()
+
+
+def _figures(database: Database, stage: str, sales: Row) -> DataFrame:
+    """Silver has a row for each bronze order, so one pass gives their number and their leakage."""
+    statement = f"""
+        SELECT '{stage}' AS stage, count(*) AS total_orders,
+            {_amount("discount_diff_usd")} AS discount_leakage_usd,
+            CAST(:revenue AS {REPORTED}) AS total_realized_revenue,
+            CAST(:cost AS {REPORTED}) AS total_cost,
             (SELECT count(*) FROM {database.name}.gold_customer_risk_profile
                 WHERE risk_category = '{HIGH}') AS high_risk_customers
-    """)
+        FROM {database.name}.silver_orders
+    """
+    return database.store.spark.sql(statement, args=sales.asDict())
+
+
+def _amount(column: str) -> str:
+    return f"CAST(round(sum({column}), 2) AS {REPORTED})"

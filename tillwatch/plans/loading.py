@@ -1,6 +1,6 @@
 """Load CSV deliveries into stored bronze tables. Every record is loaded or quarantined."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -45,15 +45,21 @@ def violations_name(table: Table) -> str:
 
 
 def sort_records(
-    commit: Commit, records: DataFrame, table: Table, into: str, columns: list[str]
+    commit: Commit,
+    records: DataFrame,
+    table: Table,
+    into: str,
+    columns: list[str],
+    carried: Sequence[str] = (),
 ) -> list[DataFrame]:
     """Append ``columns`` of the valid records to ``into``, and quarantine the others.
 
-    Returns the rows added to each of the two tables.
+    Returns the rows added to each of the two tables, with the ``carried`` columns of their records.
     """
     quarantine = quarantine_name(table)
     route = F.when(is_valid(), into).otherwise(quarantine)
-    return commit.append_routed(records, route, {into: columns, quarantine: [*ORIGIN, "reason"]})
+    tables = {into: columns, quarantine: [*ORIGIN, "reason"]}
+    return commit.append_routed(records, route, tables, carried)
 
 
 def load_table(commit: Commit, lines: DataFrame, table: Table) -> None:
@@ -144,10 +150,14 @@ def append_orders(store: Store, lines: DataFrame) -> DataFrame:
 
 def append_items(commit: Commit, records: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) -> None:
     """Append valid records to ``bronze_order_items``, quarantine the rest and log each file."""
-    sort_records(commit, records, ORDER_ITEMS, ORDER_ITEMS.bronze_name, ORDER_ITEMS.columns)
+    loaded, rejected = sort_records(
+        commit, records, ORDER_ITEMS, ORDER_ITEMS.bronze_name, ORDER_ITEMS.columns, ["file_name"]
+    )
+    # The log is made from the rows as written, since reading the records again parses them again.
+    written = loaded.unionByName(rejected, allowMissingColumns=True)
     mispriced = F.col("price_status") == PRICE_MISMATCH
     log = (
-        audit_order_items(records, policy)
+        audit_order_items(written, policy)
         .groupBy("file_name")
         .agg(
             F.count_if(is_valid()).alias("loaded_rows"),
@@ -158,7 +168,7 @@ def append_items(commit: Commit, records: DataFrame, policy: AuditPolicy = DEFAU
     )
     if ITEM_FILE_LOG in commit:
         # A line archive may deliver one file's lines over several batches.
-        begun = commit.read_matching(ITEM_FILE_LOG, records.select("file_name"))
+        begun = commit.read_matching(ITEM_FILE_LOG, written.select("file_name"))
         sums = (F.sum(figure).alias(figure) for figure in log.columns[1:])
         log = log.unionByName(begun).groupBy("file_name").agg(*sums)
     commit.upsert(ITEM_FILE_LOG, log, ["file_name"])

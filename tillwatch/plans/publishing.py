@@ -1,5 +1,6 @@
 """Make the stored bronze tables and the views over them available to SQL by name."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillwatch.plans.layers import VIEW_NAMES
 from tillwatch.plans.views import gold_views, silver_views
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
-from tillwatch.schemas import BRONZE_TABLES
+from tillwatch.schemas import BRONZE_TABLES, Table
 from tillwatch.session import run_together
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import Bronze
@@ -46,12 +47,19 @@ class Database:
             commit.replace_all({table.bronze_name: rows for table, rows in bronze})
         self.attach()
 
-    def publish_missing(self, bronze: Bronze) -> None:
-        """Store only the tables that the store lacks, and define only the names that are gone."""
+    def publish_missing(self, bronze: Bronze, bucketed: Sequence[Table] = ()) -> None:
+        """Store only the tables that the store lacks, and define only the names that are gone.
+
+        Those in ``bucketed`` go straight into buckets by their key, so that a job which looks rows
+        up in them need not rewrite them first.
+        """
         self.store.refresh()
         if missing := [table for table in BRONZE_TABLES if table.bronze_name not in self.store]:
             with self.store.commit() as commit:
-                commit.replace_all({table.bronze_name: bronze[table] for table in missing})
+                commit.replace_all(
+                    {table.bronze_name: bronze[table] for table in missing},
+                    bucket_by={table.bronze_name: table.key for table in bucketed},
+                )
         self.restore()
 
     def attach(self) -> None:

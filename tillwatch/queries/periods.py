@@ -76,7 +76,7 @@ def close_billing_period(
 ) -> DataFrame:
     """Take a delivery and all corrections into a database, with the figures after each stage."""
     published = Database(open_store(spark, store_dir), database)
-    published.publish_missing(read_bronze(spark, data_dir))
+    published.publish_missing(read_bronze(spark, data_dir), bucketed=[ORDERS])
     return close_period(published, data_dir, read_table(spark, data_dir, ORDER_CHANGES), period)
 
 

@@ -184,9 +184,13 @@ class Commit(_Tables):
         self.forget(name)
         return self.append(name, rows, bucket_by)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, writing them side by side."""
-        run_together(self.spark, (partial(self.replace, *table) for table in tables.items()))
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], bucket_by: Mapping[str, str] | None = None
+    ) -> None:
+        """Replace several tables, writing them side by side. ``bucket_by`` goes by table name."""
+        keys = bucket_by or {}
+        writes = (partial(self.replace, name, tables[name], keys.get(name)) for name in tables)
+        run_together(self.spark, writes)
 
     def append(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Add the rows to a table, which is created if it is missing."""
@@ -201,14 +205,20 @@ class Commit(_Tables):
         return self._scan(rows.schema, self._paths(layout, written))
 
     def append_routed(
-        self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        route: Column,
+        tables: Mapping[str, Sequence[str]],
+        carried: Sequence[str] = (),
     ) -> list[DataFrame]:
         """Add each row to the table that ``route`` names, in one pass over the rows.
 
-        ``tables`` gives the columns that each table takes.
+        ``tables`` gives the columns that each table takes. The returned rows have the ``carried``
+        columns too, even if their table does not take them.
         """
+        returned = {name: dict.fromkeys([*columns, *carried]) for name, columns in tables.items()}
         takers = {
-            column: [name for name, columns in tables.items() if column in columns]
+            column: [name for name, columns in returned.items() if column in columns]
             for column in rows.columns
         }
         taken = (
@@ -221,13 +231,15 @@ class Commit(_Tables):
         routed.write.parquet(f"{self.path}/{folder}", partitionBy=_ROUTE)
 
         def add(name: str) -> DataFrame:
-            part, schema = f"{folder}/{_ROUTE}={name}", rows.select(*tables[name]).schema
+            part, schema = f"{folder}/{_ROUTE}={name}", rows.select(*returned[name]).schema
             written = {part: [0]} if Folder(self.spark, self.path).has(part) else {}
             added = self._scan(schema, [f"{self.path}/{part}" for part in written])
-            layout = self._matching_layout(name, schema)
+            own = added.select(*tables[name])
+            layout = self._matching_layout(name, own.schema)
             if layout.patches or layout.bucket_by:
-                return self.append(name, added)
-            self._change(name, layout, folders={**layout.folders, **written})
+                self.append(name, own)
+            else:
+                self._change(name, layout, folders={**layout.folders, **written})
             return added
 
         return [add(name) for name in tables]
