delivery_drift_report: count values with less work per row

Symptom: Comparing a delivery with the stored tables took 725 CPU seconds a GB.
Evidence: On 0.10 GB the stage that counts values took 62 of 67 JVM CPU seconds. Spark copied the CSV parsing into the validity filter once for every use of a field, and each value was hashed together with its table and column name.
Fix: Values are counted per table under a column number, and named afterwards. That count leaves out invalid records itself, so each line is split once. Results do not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 534 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 37 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4374 -> 1179 s, shuffle 0.29 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 106 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1061 -> 531 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -26,23 +26,20 @@ def compared_fields(table: Table) -> list[Field]:
     ]
 
 
-def column_drift(stored: Bronze, delivered: Bronze) -> DataFrame:
+def column_drift(stored: Bronze, delivered: Bronze, accepted: Column | None = None) -> DataFrame:
     """Per compared column: each side's values and nulls, the unseen values and a ``distance``.
 
     The distance is the Kolmogorov-Smirnov statistic for numbers and the total variation for text
     and booleans. It runs from 0 to 1, and is null if a side has no values. Each table is read once,
     into a count per distinct value.
+
+    With ``accepted``, only the delivered rows that meet it count. For parsed records this is much
+    cheaper than a filter, into which Spark copies the parsing once for every use of a field.
     """
-    values = (
-        _values(side[table], table, name)
-        for name, side in zip(_SIDES, (stored, delivered))
-        for table in BRONZE_TABLES
-    )
-    counts = materialize(
-        reduce(DataFrame.unionByName, values)
-        .groupBy(*_COLUMN, "number", "text")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES))
+    per_table = (
+        _value_counts(stored[table], delivered[table], table, accepted) for table in BRONZE_TABLES
     )
+    counts = materialize(reduce(DataFrame.unionByName, per_table))
     is_number = F.col("number").isNotNull()
     is_value = is_number | F.col("text").isNotNull()
     present = {side: F.when(is_value, F.col(side)).otherwise(0) for side in _SIDES}
@@ -73,18 +70,41 @@ def column_drift(stored: Bronze, delivered: Bronze) -> DataFrame:
     )
 
 
-def _values(rows: DataFrame, table: Table, side: str) -> DataFrame:
+def _value_counts(
+    stored: DataFrame, delivered: DataFrame, table: Table, accepted: Column | None
+) -> DataFrame:
+    """How often each side has each value. Names are added to the counts, not to every value."""
+    fields = compared_fields(table)
+    names = [field.name for field in fields]
+    old, new = (rows.withColumn("side", F.lit(n)) for n, rows in enumerate((stored, delivered)))
+    if accepted is not None:
+        new = new.withColumns({name: F.when(accepted, F.col(name)) for name in ("side", *names)})
+    sides = old.select("side", *names).unionByName(new.select("side", *names))
+    return (
+        _values(sides, fields)
+        .groupBy("field", "number", "text")
+        .agg(*(F.count_if(F.col("side") == n).alias(side) for n, side in enumerate(_SIDES)))
+        .select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(names)[F.col("field")].alias("column_name"),
+            "number",
+            "text",
+            *_SIDES,
+        )
+    )
+
+
+def _values(rows: DataFrame, fields: list[Field]) -> DataFrame:
     """One row per compared value, and one of no side per column, so that none goes unreported."""
 
-    def entry(field: Field) -> Column:
+    def entry(index: int, field: Field) -> Column:
         is_number = isinstance(field.data_type, NumericType)
         return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
+            F.lit(index).alias("field"),
             (F.col(field.name) if is_number else F.lit(None)).cast("decimal(12,2)").alias("number"),
             (F.lit(None) if is_number else F.col(field.name)).cast("string").alias("text"),
         )
 
     blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
-    padded = rows.withColumn("side", F.lit(side)).unionByName(blank, allowMissingColumns=True)
-    return padded.select("side", F.inline(F.array(*map(entry, compared_fields(table)))))
+    padded = rows.unionByName(blank, allowMissingColumns=True)
+    return padded.select("side", F.inline(F.array(*(entry(*each) for each in enumerate(fields)))))

@@ -31,10 +31,10 @@ _DELIVERED = ", ".join(f"delivered_{t.name} AS {sql.valid_rows(t)}" for t in BRO
 def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each column of a delivery's valid records has shifted from the stored tables."""
 
-    def valid_records(table: Table) -> DataFrame:
-        return parse_records(read_lines(spark, data_dir, table), table).where(is_valid())
+    def records(table: Table) -> DataFrame:
+        return parse_records(read_lines(spark, data_dir, table), table)
 
-    return drift.column_drift(read_bronze(spark, data_dir), Bronze(valid_records))
+    return drift.column_drift(read_bronze(spark, data_dir), Bronze(records), accepted=is_valid())
 
 
 def _column_drift_sql(table: Table, field: Field) -> str:
