bronze_column_profile: hold one count per distinct value

Symptom: Profiling large tables filled a task's memory and spilled to disk.
Evidence: With a distinct count per column, Spark held a slot and the null and blank counters of every column for each distinct value. On only 0.07 GB, a task that scans orders already held 168 MB.
Fix: Count the rows of each column and value under a narrow key, and derive all four figures from those counts. Each table is still scanned once, and results do not change.
Effect: at 1 GB of input CPU 590 -> 419 s, shuffle 0.74 -> 0.80 GB, spill 0.28 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 2467 -> 2292 s, shuffle 4.40 -> 4.18 GB, spill 3.02 -> 1.50 GB, read 4.42 -> 4.42 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 1443 -> 885 MB; with hot keys, at 1 GB of input CPU 540 -> 535 s, shuffle 0.72 -> 0.78 GB, spill 0.27 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 885 -> 436 MB.

@@ -4,9 +4,9 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.scale.joins import join_lookup
@@ -67,21 +67,39 @@ def bronze_checks(
 
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
-    """Per column, the exact number of rows, nulls, blank texts and distinct values, in one scan."""
-    profiles = [
-        F.struct(
+    """Per column, the exact number of rows, nulls, blank texts and distinct values, in one scan.
+
+    All four follow from one count per distinct value. With a ``count_distinct`` per column, a task
+    would hold a slot and the counters of every column for each distinct value, and soon spill.
+    """
+    # Columns of one type share a slot, so that values are compared without any conversion.
+    types = dict.fromkeys(field.dataType for field in rows.schema)
+    slots = {data_type: f"value_{n}" for n, data_type in enumerate(types)}
+
+    def cell(index: int, field: StructField) -> Column:
+        values = (
+            (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
+            for kind, slot in slots.items()
+        )
+        return F.struct(F.lit(index).alias("field"), *values)
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    def profile(index: int, field: StructField) -> Column:
+        is_own, value = F.col("field") == index, F.col(slots[field.dataType])
+        is_blank = F.trim(value) == "" if field.dataType == StringType() else F.lit(False)
+        return F.struct(
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(field.name)).alias("null_count"),
-            (
-                F.count_if(F.trim(field.name) == "")
-                if field.dataType == StringType()
-                else F.lit(0).cast("long")
-            ).alias("blank_count"),
-            F.count_distinct(field.name).alias("distinct_count"),
+            rows_where(is_own).alias("row_count"),
+            rows_where(is_own & value.isNull()).alias("null_count"),
+            rows_where(is_own & is_blank).alias("blank_count"),
+            F.count_if(is_own & value.isNotNull()).alias("distinct_count"),
         )
-        for field in rows.schema
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(
+
+    cells = rows.select(F.inline(F.array(*(cell(*each) for each in enumerate(rows.schema)))))
+    counts = cells.groupBy(*cells.columns).count()
+    profiles = (profile(*each) for each in enumerate(rows.schema))
+    return counts.agg(F.array(*profiles).alias("profiles")).select(
         F.lit(table_name).alias("table_name"), F.inline("profiles")
     )
